@@ -58,9 +58,9 @@ def lookup(
         return facts.join(dimension, key, how)
 
     width = shuffle_width(facts.sparkSession)
-    is_hot = F.col(key).isin(_hot_keys(facts, key, spread_by, width))
+    is_hot = F.xxhash64(key).isin(_hot_key_hashes(facts, key, spread_by, width))
     # A hash rather than a random number, so that a retried task sends each row the same way.
-    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(width))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(width))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
@@ -69,12 +69,12 @@ def lookup(
     )
 
 
-def _hot_keys(facts: DataFrame, key: str, spread_by: str, width: int) -> list:
-    """The keys that may fill half a task on their own: at most ``2 * width`` of them.
+def _hot_key_hashes(facts: DataFrame, key: str, spread_by: str, width: int) -> list[int]:
+    """Hashes of the keys, null included, that may fill half a task: at most ``2 * width`` of them.
 
     They only steer the shuffle, so a miss costs time and never a row. The probe is a filter because
     Spark can push a filter, unlike a sample, below the removal of repeated sales.
     """
     probe = facts.where(F.pmod(F.xxhash64(spread_by), F.lit(_PROBE_ONE_IN)) == 0)
     share = max(1 / (2 * width), _SMALLEST_HOT_SHARE)
-    return [value for value in probe.freqItems([key], share).first()[0] if value is not None]
+    return probe.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], share).first()[0]
