@@ -16,7 +16,9 @@ from tillhouse.operators.rfm import FEATURES
 from tillhouse.storage.scratch import checkpointed
 
 RANK_ERROR = 0.0001
-CUSTOMERS_PER_TASK = 100_000
+
+_CUSTOMERS_PER_TASK = 100_000
+_FEWEST_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Population:
         """Split and sort by id alone, so that a seeded fit does not depend on the input's layout."""
         complete = features.dropna(subset=FEATURES)
         count = complete.count()
-        tasks = max(1, math.ceil(count / CUSTOMERS_PER_TASK))
+        tasks = max(_FEWEST_TASKS, math.ceil(count / _CUSTOMERS_PER_TASK))
         arranged = complete.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
         return cls(checkpointed(arranged), count)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +25,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     This bounds any result that is no larger than its inputs, such as a dimension. Spark's own
     estimate multiplies the sizes of joined tables and so rules out even a tiny one.
     """
-    paths = rows.inputFiles()
-    allowance = broadcast_limit(rows.sparkSession)
-    for path in paths:
-        allowance -= files.size(rows.sparkSession, unquote(path))
-        if allowance < 0:
-            return False
-    return bool(paths)
+    return files.reads_at_most(rows, broadcast_limit(rows.sparkSession))
 
 
 def lookup(

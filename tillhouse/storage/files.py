@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -21,10 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()
+def reads_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether a DataFrame reads files, and these hold no more than ``limit`` bytes in all."""
+    # The Java array is walked only until the limit is passed; the Python method would copy it all.
+    paths = rows._jdf.inputFiles()
+    for path in paths:
+        file_system, hadoop_path = locate(rows.sparkSession, unquote(path))
+        limit -= file_system.getFileStatus(hadoop_path).getLen()
+        if limit < 0:
+            return False
+    return len(paths) > 0
 
 
 def names_in(spark: SparkSession, folder: str) -> set[str]:

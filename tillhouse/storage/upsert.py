@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage import files
-from tillhouse.storage.scratch import checkpointed
+from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Table, Warehouse
 
 # Changing this moves rows to other partitions, so bucketed tables would have to be rebuilt.
@@ -52,6 +52,7 @@ def upsert(
     table: Table,
     batch: DataFrame,
     *,
+    within: list | None = None,
     delete_where: Column | None = None,
     follower: Follower | None = None,
 ) -> None:
@@ -62,6 +63,8 @@ def upsert(
 
     Args:
         batch: At most one row per key. It is read more than once.
+        within: All partitions that the batch's rows may enter or leave, if the caller knows them.
+            Otherwise the stored keys are scanned to find out.
         delete_where: Marks the rows of ``batch`` that remove their key instead of setting it.
         follower: Brings derived tables up to date. It counts as part of the upsert and runs again
             after an interruption, so it must be safe to repeat.
@@ -75,7 +78,7 @@ def upsert(
     complete_pending(warehouse, table, follower)
 
     stored = warehouse.read(table)
-    candidates = _candidate_partitions(table, stored, batch)
+    candidates = within or _candidate_partitions(table, stored, batch)
     if not candidates:
         return
     merged = _merge(table, stored.where(F.col(table.partition).isin(candidates)), batch, deleted)
@@ -104,7 +107,7 @@ def complete_pending(warehouse: Warehouse, table: Table, follower: Follower | No
 
 def rewrite_partitions(warehouse: Warehouse, table: Table, partitions: list, rows: DataFrame) -> None:
     """Make ``rows`` the whole content of the given partitions, dropping those that get none."""
-    rows = checkpointed(rows)
+    rows = materialized(rows)
     filled = rows.agg(F.collect_set(table.partition)).first()[0]
     warehouse.replace_partitions(table, rows)
     warehouse.drop_partitions(table, set(partitions) - set(filled))

@@ -15,6 +15,10 @@ RAW, SILVER, GOLD = "raw", "silver", "gold"
 
 _COMPLETE_MARKER = "_COMPLETE"
 
+# Up to this much input, no partition can be too large for one task and one file.
+_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_TASKS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -162,14 +166,17 @@ class Warehouse:
 
 
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    """Sort rows for writing, if the table asks for it.
+    """Distribute and sort the rows of a keyed table for writing.
 
     Ranges over partition, cluster and key columns give every task an equal share, however large one
     day or one customer is, and give each file a narrow range of values for readers to skip by.
+    Finding the ranges takes a pass of its own, which a small write is spared.
     """
-    if not (table.cluster or table.key):
+    if not table.key:
         return rows
-    order = list(dict.fromkeys(filter(None, (table.partition, *table.cluster, *table.key))))
+    order = list(dict.fromkeys([table.partition, *table.cluster, *table.key]))
+    if files.reads_at_most(rows, _SMALL_WRITE_BYTES):
+        return rows.repartition(_SMALL_WRITE_TASKS, table.partition).sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -5,12 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillhouse.session import default_settings
 from tillhouse.sources.schemas import STANDARD
 from tillhouse.storage.scratch import materialized, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# State grows with the data, so it belongs in RocksDB and not on the executors' heaps.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time."""
@@ -65,4 +75,5 @@ def start_stateful(
     def write_once_computed(batch: DataFrame, batch_id: int) -> None:
         write(materialized(batch, warehouse.spark), batch_id)
 
-    return start(warehouse, name, rows, write_once_computed, interval)
+    with default_settings(rows.sparkSession, _STATE_STORE):
+        return start(warehouse, name, rows, write_once_computed, interval)

@@ -1,8 +1,8 @@
 """Live tables fed by a stream of raw sales.
 
 They use the same operators as their batch counterparts. No watermark is set, because a sale must
-count once however late or often it arrives; the state therefore holds one key per sale, and a large
-stream needs Spark's RocksDB state store. The dimensions must have been published.
+count once however late or often it arrives; the state therefore holds one key per sale. The
+dimensions must have been published.
 """
 
 from pyspark.sql import DataFrame
