@@ -23,8 +23,8 @@ Centres = Sequence[Sequence[Point]]
 SEED = 42
 MAX_ITERATIONS = 20
 
-# Below this a squared distance is rounding noise.
-_NEGLIGIBLE = 1e-18
+# Distances below this share of a centre's length are floating-point noise.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -36,32 +36,39 @@ class Cluster:
     mean: Point
     cost: float
 
+    @property
+    def gain(self) -> float:
+        """The cost that moving the centre to the mean would save."""
+        return self.size * math.dist(self.centre, self.mean) ** 2
+
+    @property
+    def noise(self) -> float:
+        """The cost or gain that floating-point error alone can cause."""
+        return self.size * (_NOISE * math.hypot(*self.centre)) ** 2
+
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add each point's nearest ``cluster``, the lower one in a tie, and its squared ``distance``."""
-    most = max(map(len, centres))
-    width = len(max(centres, key=len)[0])
+    """Add each point's nearest ``cluster``, the lower in a tie, and its squared ``distance``."""
+    axes = _axes(centres)
+    clusters = range(max(map(len, centres)))
+    flat = [[value for centre in model for value in centre] for model in centres]
 
-    def squared_distance(index: int) -> str:
-        gaps = [f"(point[{axis}] - get(_centres, {index})[{axis}])" for axis in range(width)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    def distance_to(cluster: int) -> str:
+        gaps = [f"get(point, {axis}) - get(_flat, {cluster * len(axes) + axis})" for axis in axes]
+        return " + ".join(f"pow({gap}, 2)" for gap in gaps) + f" AS _to_{cluster}"
 
-    table = nested_literal(centres, "array<array<array<double>>>")
+    nearest = " ".join(f"WHEN _to_{cluster} THEN {cluster}" for cluster in clusters)
     return (
-        points.withColumn("_centres", table[F.col("model")])
-        .withColumn("_all", F.expr(f"array({', '.join(map(squared_distance, range(most)))})"))
-        .selectExpr(
-            *points.columns,
-            "int(array_position(_all, array_min(_all)) - 1) AS cluster",
-            "array_min(_all) AS distance",
-        )
+        points.withColumn("_flat", F.get(nested_literal(flat, "array<array<double>>"), "model"))
+        .selectExpr("*", *map(distance_to, clusters))
+        .withColumn("distance", F.least(F.lit(None), *[f"_to_{cluster}" for cluster in clusters]))
+        .selectExpr(*points.columns, f"CASE distance {nearest} END AS cluster", "distance")
     )
 
 
 def measure(points: DataFrame, centres: Centres) -> list[list[Cluster]]:
     """Every model's clusters, from one pass. An empty cluster's mean is its centre."""
-    width = len(max(centres, key=len)[0])
-    means = ", ".join(f"avg(point[{axis}])" for axis in range(width))
+    means = ", ".join(f"avg(point[{axis}])" for axis in _axes(centres))
     summary = F.expr(f"struct(count(*), array({means}), sum(distance))")
     rows = assign(points, centres).groupBy("model", "cluster").agg(summary).collect()
     found = {(model, index): figures for model, index, figures in rows}
@@ -71,13 +78,17 @@ def measure(points: DataFrame, centres: Centres) -> list[list[Cluster]]:
     ]
 
 
+def _axes(centres: Centres) -> range:
+    return range(len(centres[0][0]))
+
+
 def iterate(
     points: DataFrame, centres: Centres, iterations: int = MAX_ITERATIONS
 ) -> tuple[Centres, list[list[Cluster]]]:
     """Run Lloyd's algorithm from given centres; return those of the last assignment, and its result."""
     clusters = measure(points, centres)
     for _ in range(iterations - 1):
-        if all(_gain(model) < _NEGLIGIBLE for model in clusters):
+        if all(cluster.gain <= cluster.noise for model in clusters for cluster in model):
             break
         centres = [[cluster.mean for cluster in model] for model in clusters]
         clusters = measure(points, centres)
@@ -119,18 +130,14 @@ def _improve(points: DataFrame, clusters: list[Cluster], k: int, max_gain: float
     """The next centres of a model, which are its present ones if it is finished."""
     filled = [cluster for cluster in clusters if cluster.size]
     centres = [cluster.centre for cluster in filled]
-    cost = sum(cluster.cost for cluster in filled)
-    if cost < _NEGLIGIBLE * sum(c.size * (1 + math.hypot(*c.centre) ** 2) for c in filled):
+    spread = {index: c for index, c in enumerate(filled) if c.cost > c.noise}
+    if not spread:
         return centres
     if len(filled) < k:
         # A huge outlier draws nearly all of MLlib's random starts, which can leave it short.
         placed = assign(points.withColumn("model", F.lit(0)), [centres])
-        return [*centres, placed.orderBy(F.desc("distance"), "point").first()["point"]]
-    if _gain(filled) >= max_gain * cost:
+        outliers = placed.where(F.col("cluster").isin(*spread)).orderBy(F.desc("distance"), "point")
+        return [*centres, outliers.first()["point"]]
+    if sum(c.gain for c in spread.values()) >= max_gain * sum(c.cost for c in spread.values()):
         return [cluster.mean for cluster in filled]
     return centres
-
-
-def _gain(clusters: list[Cluster]) -> float:
-    """The cost saved by moving every centre to its members' mean."""
-    return sum(cluster.size * math.dist(cluster.centre, cluster.mean) ** 2 for cluster in clusters)

@@ -69,7 +69,7 @@ def upsert(
         follower: Brings derived tables up to date. It counts as part of the upsert and runs again
             after an interruption, so it must be safe to repeat.
     """
-    deleted = F.lit(False) if delete_where is None else delete_where
+    deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
     if not warehouse.exists(table):
         if follower is None:
             warehouse.overwrite(table, batch.where(~deleted))
