@@ -15,7 +15,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in STANDARD:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -42,7 +43,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
 def _same(actual, wanted) -> bool:
     if type(actual) is not type(wanted):
         return False
-    return math.isclose(actual, wanted, rel_tol=1e-14) if type(actual) is float else actual == wanted
+    if isinstance(actual, float):
+        return math.isclose(actual, wanted, rel_tol=1e-14)
+    return actual == wanted
 
 
 @contextmanager

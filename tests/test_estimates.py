@@ -6,13 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from tests.support import settings
 from tillhouse.operators.estimates import heavy_hitters
 from tillhouse.plans import dashboard, quality
 from tillhouse.plans.dataset import Dataset
 
 
 def test_active_customers_are_within_a_few_percent(spark, medium_dir):
-    lines = Dataset(spark, medium_dir).priced_lines.select("sales_day", "category_name", "customer_id")
+    lines = Dataset(spark, medium_dir).priced_lines
+    lines = lines.select("sales_day", "category_name", "customer_id")
     exact = defaultdict(set)
     for day, category, customer in lines.dropna().collect():
         exact["day", day, category].add(customer)
@@ -67,6 +69,11 @@ def test_heavy_hitters_stand_out_from_more_values_than_a_sketch_tracks(spark):
     rows = spark.range(0, 200_000, 1, 5).select(
         F.expr(value).alias("busy"), F.lit(None).cast("bigint").alias("empty")
     )
-    result = heavy_hitters(rows, rows.columns).collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = heavy_hitters(rows, rows.columns).collect()
     assert [row.entity_id for row in result] == [-1]
     assert_heavy_hitters(rows, rows.columns, result)
+
+
+def test_an_empty_table_has_no_heavy_hitters(spark):
+    assert heavy_hitters(spark.range(9).where("id < 0"), ["id"]).collect() == []

@@ -30,18 +30,26 @@ def stop(*args, **kwargs):
     raise InterruptedError
 
 
+def repeated(*args, **kwargs):
+    raise AssertionError("a finished stage ran again")
+
+
 def restarted(warehouse: Warehouse) -> Warehouse:
     """The same files under a catalog that knows nothing of them, as in a new application."""
-    name = f"{warehouse.name}_restarted"
-    return Warehouse(warehouse.spark, warehouse.location, name=name, raw_location=warehouse.raw_location)
+    return Warehouse(
+        warehouse.spark,
+        warehouse.location,
+        name=f"{warehouse.name}_restarted",
+        raw_location=warehouse.raw_location,
+    )
 
 
 def test_daily_job_builds_everything_and_a_rerun_changes_nothing(spark, warehouse, tmp_path):
     export = edge_cases.write_export(tmp_path / "export")
     for _ in range(2):
         cli.main(["daily", "--source", export, "--warehouse", warehouse.location])
-        totals = daily.table_totals(warehouse).selectExpr("table_name", "row_count", "double(revenue)")
-        assert rows_of(totals) == [
+        totals = daily.table_totals(warehouse)
+        assert rows_of(totals.selectExpr("table_name", "row_count", "double(revenue)")) == [
             ("customer_behavior", 6, None),
             ("dim_customers", 3, None),
             ("dim_employees", 2, None),
@@ -52,7 +60,8 @@ def test_daily_job_builds_everything_and_a_rerun_changes_nothing(spark, warehous
             ("stg_sales", 12, None),
         ]
         for name in ("raw_sales", "raw_customers", "countries"):
-            assert rows_of(warehouse.read(tables.raw(name))) == rows_of(edge_cases.table(spark, name))
+            stored = warehouse.read(tables.raw(name))
+            assert rows_of(stored) == rows_of(edge_cases.table(spark, name))
     assert not warehouse.read(tables.RECOMMENDATION_MART).isEmpty()
 
 
@@ -82,12 +91,13 @@ def test_a_stopped_delivery_run_resumes_without_repeating_stages(spark, edge_dir
     assert not warehouse.exists(tables.SALES_SUMMARY)
 
     warehouse = restarted(warehouse)
+    monkeypatch.setattr(sales, "accept_deliveries", repeated)
     monkeypatch.setattr(warehouse, "overwrite", stop)
     with pytest.raises(InterruptedError):
         daily.delivery_refresh(warehouse, deliveries, OPTIONS, "monday")
 
     warehouse = restarted(warehouse)
-    monkeypatch.setattr(daily, "apply_deliveries", stop)
+    monkeypatch.setattr(sales, "upsert_loads", repeated)
     daily.delivery_refresh(warehouse, deliveries, OPTIONS, "monday")
     assert rows_of(daily.day_totals(warehouse)) == rows_of(daily.day_totals(unbroken))
     assert rows_of(warehouse.read(tables.STG_SALES)) == rows_of(unbroken.read(tables.STG_SALES))
@@ -112,8 +122,8 @@ def test_a_stopped_weekly_run_does_not_refit_finished_models(spark, small_dir, m
         weekly.weekly_refresh(warehouse, OPTIONS, "week 14")
 
     warehouse = restarted(warehouse)
-    monkeypatch.setattr(weekly, "store_segments", stop)
-    monkeypatch.setattr(weekly, "store_recommendations", stop)
+    monkeypatch.setattr(weekly, "store_segments", repeated)
+    monkeypatch.setattr(weekly, "store_recommendations", repeated)
     weekly.weekly_refresh(warehouse, OPTIONS, "week 14")
 
     outlook, mart = weekly.customer_outlook(warehouse), warehouse.read(tables.RECOMMENDATION_MART)
@@ -135,13 +145,13 @@ def test_test_mode_keeps_at_most_a_hundred_rows_of_every_model(spark, medium_dir
 
 def test_drops_load_whole_files_once_and_a_mended_file_later(spark, warehouse, tmp_path):
     drops = edge_cases.write_drops(tmp_path / "raw")
-    columns = ["drop_id", "status", "rows_appended", "table_rows"]
-    first = loads.append_drops(warehouse, drops, ["raw_sales"])
-    assert rows_of(first, *columns) == [(1, "loaded", 14, 14), (2, "failed", 0, 14), (10, "loaded", 2, 16)]
 
+    def load():
+        return rows_of(loads.append_drops(warehouse, drops, ["raw_sales"]).drop("file_name"))
+
+    assert load() == [(1, "loaded", 14, 14), (2, "failed", 0, 14), (10, "loaded", 2, 16)]
     write_file(tmp_path / "raw" / "2" / "sales.csv", "header", edge_cases.CSV_LINES["raw_sales"][0])
-    second = loads.append_drops(warehouse, drops, ["raw_sales"])
-    assert rows_of(second, *columns) == [(1, "skipped", 0, 14), (2, "loaded", 1, 15), (10, "skipped", 0, 17)]
+    assert load() == [(1, "skipped", 0, 14), (2, "loaded", 1, 15), (10, "skipped", 0, 17)]
 
 
 def test_quarantine_of_a_folder_equals_that_of_its_archive(spark, warehouse, edge_dir, tmp_path):

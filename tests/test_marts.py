@@ -42,7 +42,8 @@ def test_customer_mart_scales_two_measures_unless_fixed(spark, edge_dir):
 
     rest = (0.26, "Fruit", 1.5, 15.25, date(2024, 1, 6), date(2024, 1, 8), True)
     assert ada(models.customer_behavior(spark, edge_dir)) == (3, 122, 10.17, 2.33, 1.33, *rest)
-    assert ada(models.customer_behavior(spark, edge_dir, True)) == (3, 30.5, 10.17, 2.33, 0.33, *rest)
+    fixed = models.customer_behavior_fixed(spark, edge_dir)
+    assert ada(fixed) == (3, 30.5, 10.17, 2.33, 0.33, *rest)
 
 
 def test_the_factor_equals_joining_lines_to_their_categories_and_weeks(spark, small_dir):
@@ -70,7 +71,8 @@ def test_monetary_is_money_saved_unless_fixed(spark, edge_dir):
     def first_three(features):
         return rows_of(features.where("customer_id <= 3"))
 
-    saved, spent = segments.rfm_features(spark, edge_dir), segments.rfm_features_fixed(spark, edge_dir)
+    saved = segments.rfm_features(spark, edge_dir)
+    spent = segments.rfm_features_fixed(spark, edge_dir)
     assert first_three(saved) == [(1, 54, 2, 2.0), (2, 53, 1, None), (3, 52, 1, -2.9)]
     assert [row[3] for row in first_three(spent)] == [10.5, None, 13.9]
 

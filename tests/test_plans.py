@@ -22,7 +22,8 @@ from tillhouse.plans import customers, dashboard, models, quality
     ],
 )
 def test_reports_stay_in_the_jvm_and_join_on_keys(spark, small_dir, query):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(query(spark, small_dir)))
+    plan = physical_plan(query(spark, small_dir))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_a_report_reads_only_its_columns_and_shuffles_sales_once(spark, small_dir):
@@ -34,8 +35,8 @@ def test_a_report_reads_only_its_columns_and_shuffles_sales_once(spark, small_di
 
 
 def test_a_date_range_lists_only_its_days(spark, small_dir):
-    in_range = models.sales_in_range(spark, small_dir)
-    assert {re.search(r"sales_day=(\d+-\d+)", path)[1] for path in in_range.inputFiles()} == {"2024-02"}
+    paths = models.sales_in_range(spark, small_dir).inputFiles()
+    assert {re.search(r"sales_day=(\d+-\d+)", path)[1] for path in paths} == {"2024-02"}
 
 
 def test_rankings_per_group_are_limited_before_their_shuffle(spark, small_dir):

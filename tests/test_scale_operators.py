@@ -92,7 +92,8 @@ def test_pair_counts_do_not_depend_on_the_tiling(spark, products_per_block, entr
     rng = random.Random(2)
     catalogue = [-5, *range(28), 2**40]
     baskets = [catalogue, *(rng.sample(catalogue, rng.randint(1, 6)) for _ in range(150))]
-    sets = cooccurrence.product_sets(sales_of(spark, baskets), "transaction_number", products_per_block)
+    sales = sales_of(spark, baskets)
+    sets = cooccurrence.product_sets(sales, "transaction_number", products_per_block)
 
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert sets.groups == len(baskets)

@@ -57,8 +57,10 @@ def test_repeatable_centres_equal_twenty_plain_iterations(spark, medium_dir, fea
     centres = [points[math.ceil(len(points) * eighths / 8) - 1] for eighths in (1, 3, 5, 7)]
     for _ in range(20):
         nearest = squared_distances(points, centres).argmin(axis=1)
-        centres = [points[nearest == j].mean(axis=0) if j in nearest else centres[j] for j in range(4)]
-    expected = [(j, sum(nearest == j), *features[nearest == j].mean(axis=0)) for j in np.unique(nearest)]
+        members = {j: nearest == j for j in np.unique(nearest)}
+        for j, chosen in members.items():
+            centres[j] = points[chosen].mean(axis=0)
+    expected = [(j, chosen.sum(), *features[chosen].mean(axis=0)) for j, chosen in members.items()]
     np.testing.assert_allclose(rows_of(plans.rfm_kmeans_centres(spark, medium_dir)), expected)
 
 
@@ -86,7 +88,7 @@ def test_planted_groups_are_found_however_the_input_is_split(spark):
         for n in (2, 5)
     )
     assert first == second
-    assert [row[-1] for row in first[:-1]] == [n for n in segments.NAMES_BY_WORTH for _ in range(25)]
+    assert [row[-1] for row in first[:-1]] == list(np.repeat(segments.NAMES_BY_WORTH, 25))
     assert first[-1][-2:] == (None, "Unknown")
 
 
@@ -107,8 +109,10 @@ def test_every_segment_count_is_settled_and_measured(spark, medium_dir, features
         distances = squared_distances(points, model[[f"centre_{name}" for name in FEATURES]])
         nearest = distances.argmin(axis=1)
         assert list(np.bincount(nearest)) == list(model.customers)
-        np.testing.assert_allclose(np.bincount(nearest, distances.min(axis=1)), model.cost, atol=1e-9)
-        settled = sum(points[nearest == j].var(axis=0).sum() * sum(nearest == j) for j in model.cluster)
+        costs = np.bincount(nearest, distances.min(axis=1))
+        np.testing.assert_allclose(costs, model.cost, atol=1e-9)
+        clusters = [points[nearest == j] for j in model.cluster]
+        settled = sum(members.var(axis=0).sum() * len(members) for members in clusters)
         assert settled > 0.95 * model.cost.sum()
 
 

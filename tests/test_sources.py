@@ -36,8 +36,12 @@ def test_bad_lines_are_numbered_and_explained(spark, drops):
 
 @pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
 def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path, broadcast_limit):
-    lines = ["" if n % 50 == 0 else "oops" if n % 97 == 0 else f"{n},A,,B,1,X" for n in range(1, 500)]
-    write_file(tmp_path / "7" / "customers.csv", *lines)
+    def line(number: int) -> str:
+        if number % 50 == 0:
+            return ""
+        return "oops" if number % 97 == 0 else f"{number},A,,B,1,X"
+
+    write_file(tmp_path / "7" / "customers.csv", *map(line, range(1, 500)))
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "700",
         "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
@@ -59,7 +63,8 @@ def test_files_outside_a_drop_are_ignored(spark, tmp_path):
 
 
 def test_text_comes_back_exactly(spark, tmp_path):
-    write_file(tmp_path / "c.csv", "header\r", '1, é ,"",NA,,"a ""b"", c\\"\r', f"2,#,,,,{'x' * 9999}")
+    lines = ["header\r", '1, é ,"",NA,,"a ""b"", c\\"\r', f"2,#,,,,{'x' * 9999}"]
+    write_file(tmp_path / "c.csv", *lines)
     assert rows_of(read_csv(spark, str(tmp_path / "c.csv"), STANDARD["raw_customers"])) == [
         (1, " é ", None, "NA", None, 'a "b", c\\'),
         (2, "#", None, None, None, "x" * 9999),

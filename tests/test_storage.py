@@ -102,7 +102,8 @@ def test_upserts_and_their_changes_match_a_dictionary(spark, warehouse):
         mirror.update(rows_of(change.after))
 
     for _ in range(5):
-        batch = [(i, rng.randint(1, 6), rng.choice(["a", None, "gone"])) for i in rng.sample(range(9), 5)]
+        items = rng.sample(range(9), 5)
+        batch = [(item, rng.randint(1, 6), rng.choice(["a", None, "gone"])) for item in items]
         expected.update((row[0], row) for row in batch)
         gone = F.col("label") == "gone"
         upsert(warehouse, STOCK, stock(spark, *batch), delete_where=gone, follower=follow)
@@ -116,7 +117,9 @@ def test_first_upsert_keeps_rows_for_which_the_delete_condition_is_null(spark, w
     assert rows_of(warehouse.read(STOCK)) == [(1, 1, None)]
 
 
-@pytest.mark.parametrize("point", ["before writing", "between delete and rename", "before dropping"])
+@pytest.mark.parametrize(
+    "point", ["before writing", "between delete and rename", "before dropping"]
+)
 def test_the_next_upsert_completes_an_interrupted_one(spark, warehouse, monkeypatch, point):
     upsert(warehouse, STOCK, stock(spark, (1, 1, "moves"), (2, 2, "stays")))
     replace_partitions = warehouse.replace_partitions

@@ -88,7 +88,8 @@ def test_hot_products(shop, tmp_path):
 def test_a_late_old_version_does_not_undo_a_correction(spark, edge_dir, tmp_path):
     warehouse = staged_warehouse(spark, edge_dir)
     replay(warehouse, tmp_path, "sales_deliveries", deliveries.start_sales_upsert)
-    staged = warehouse.read(tables.STG_SALES).selectExpr("sales_id", "quantity", "string(sales_day)")
+    staged = warehouse.read(tables.STG_SALES)
+    staged = staged.selectExpr("sales_id", "quantity", "string(sales_day)")
     assert staged.count() == 14
     assert rows_of(staged.where("sales_id IN (1, 3, 7, 20)")) == [
         (1, 1, "2024-01-09"),

@@ -46,6 +46,7 @@ _OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--warehouse", "--name")
+_PACE = ("--interval", "--files-per-batch")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
 
     add("daily", _daily, "--source", *_WAREHOUSE, "--run-id", "--as-of", "--fixed", "--test-mode")
+    add("build", _build, *_WAREHOUSE, "--raw", "--as-of", "--fixed", "--test-mode")
     add("deliver", _deliver, "--source", *_WAREHOUSE, "--raw", "--run-id", "--as-of", "--fixed")
     add("weekly", _weekly, *_WAREHOUSE, "--raw", "--run-id", "--fixed")
     add("segment", _segment, *_WAREHOUSE, "--raw", "--fixed")
@@ -78,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check-drops", _check_drops, "--source")
     add("load-drops", _load_drops, "--source", *_WAREHOUSE)
     add("quarantine", _quarantine, "--source", *_WAREHOUSE)
-    add("stream", _stream, "stream", "--source", *_WAREHOUSE, "--raw", "--interval", "--files-per-batch")
+    add("stream", _stream, "stream", "--source", *_WAREHOUSE, "--raw", *_PACE)
     add("query", _query, "query", "--source", "--output")
     return parser
 
@@ -98,6 +100,11 @@ def _daily(args: Namespace) -> None:
     daily.table_totals(warehouse).show(truncate=False)
 
 
+def _build(args: Namespace) -> None:
+    """Build the staged sales, dimensions and marts from the raw layer as it stands."""
+    models.build_models(_warehouse(args), _options(args))
+
+
 def _deliver(args: Namespace) -> None:
     """Upsert a Parquet delivery of changed sales and rebuild the marts."""
     deliveries = args.spark.read.schema(STANDARD["sales_deliveries"]).parquet(args.source)

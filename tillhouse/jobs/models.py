@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.sales import upsert_sales
+from tillhouse.jobs.sales import settled_sales, upsert_sales
 from tillhouse.operators import dimensions, lines, marts
 from tillhouse.operators.staging import stage_sales
 from tillhouse.session import map_concurrently
 from tillhouse.storage import tables
 from tillhouse.storage.progress import Run
+from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Table, Warehouse
 
 TEST_MODE_ROWS = 100
@@ -41,25 +42,32 @@ class BuildOptions:
         return f"{query} ORDER BY ALL LIMIT {TEST_MODE_ROWS}" if self.test_mode else query
 
 
-def build_models(warehouse: Warehouse, options: BuildOptions, run: Run | None = None) -> None:
-    """Build all seven models, as stages of the given run or of a new one."""
-    run = run or Run(warehouse, "models")
-    run.stage("staged_sales", lambda: build_staged_sales(warehouse, options))
-    # Not a stage: views hold no rows, and a catalog that lives in memory forgets them at a restart.
+def build_models(warehouse: Warehouse, options: BuildOptions) -> None:
+    """Build all seven models from a raw layer that is already loaded."""
+    run = Run(warehouse, "models")
     publish_dimensions(warehouse, options)
+    run.stage("staged_sales", lambda: build_staged_sales(warehouse, options))
     build_marts(warehouse, options, run)
 
 
 def build_staged_sales(warehouse: Warehouse, options: BuildOptions) -> None:
-    """Upsert all of the raw sales into the staged table, which picks up late and corrected rows."""
-    upsert_sales(warehouse, options.cut(stage_sales(warehouse.read(tables.raw("raw_sales")))))
+    """Upsert the raw sales into the staged table.
+
+    All of them are compared, so that late and corrected rows are picked up wherever they lie, but
+    only the days on which something differs are rewritten.
+    """
+    rows = options.cut(stage_sales(warehouse.read(tables.raw("raw_sales"))))
+    if warehouse.exists(tables.STG_SALES):
+        rows = materialized(rows.subtract(settled_sales(warehouse)))
+    upsert_sales(warehouse, rows)
 
 
 def publish_dimensions(warehouse: Warehouse, options: BuildOptions, *views: Table) -> None:
     """Publish the given dimensions, or all three, as views over the raw layer."""
+    employees_query = dimensions.employees_query(options.as_of)
     definitions = {
         tables.DIM_CUSTOMERS: (dimensions.CUSTOMERS_QUERY, "raw_customers", *_PLACES),
-        tables.DIM_EMPLOYEES: (dimensions.employees_query(options.as_of), "raw_employees", *_PLACES),
+        tables.DIM_EMPLOYEES: (employees_query, "raw_employees", *_PLACES),
         tables.DIM_PRODUCTS: (dimensions.PRODUCTS_QUERY, "raw_products", "categories"),
     }
     for view in views or definitions:

@@ -85,7 +85,7 @@ def _axes(centres: Centres) -> range:
 def iterate(
     points: DataFrame, centres: Centres, iterations: int = MAX_ITERATIONS
 ) -> tuple[Centres, list[list[Cluster]]]:
-    """Run Lloyd's algorithm from given centres; return those of the last assignment, and its result."""
+    """Run Lloyd's algorithm. Returns the centres of the last assignment, and its clusters."""
     clusters = measure(points, centres)
     for _ in range(iterations - 1):
         if all(cluster.gain <= cluster.noise for model in clusters for cluster in model):

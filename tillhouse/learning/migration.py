@@ -15,7 +15,7 @@ NEW = "New"
 
 
 def weekly_features(complete_lines: DataFrame) -> DataFrame:
-    """Each customer's features as they stood at the end of every ``week`` since they first bought."""
+    """Each customer's features at the end of every ``week`` since their first purchase."""
     totals = checkpointed(rfm_totals(complete_lines, week_start("sales_day").alias("week")))
     last_week = totals.select(F.max("week")).scalar()
     history = Window.partitionBy("customer_id").orderBy("week")
@@ -80,7 +80,7 @@ def weekly_segments(features: DataFrame) -> DataFrame:
 
 
 def segment_migration(complete_lines: DataFrame) -> DataFrame:
-    """Per week, the ``customers`` going ``from_segment`` ``to_segment``; newcomers are from ``New``."""
+    """Per week, the customers who go ``from_segment`` ``to_segment``. Newcomers leave ``New``."""
     before = F.lag("segmentation", 1, NEW).over(Window.partitionBy("customer_id").orderBy("week"))
     return (
         weekly_segments(weekly_features(complete_lines))

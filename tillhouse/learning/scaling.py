@@ -30,7 +30,7 @@ class Population:
 
     @classmethod
     def of(cls, features: DataFrame) -> "Population":
-        """Split and sort by id alone, so that a seeded fit does not depend on the input's layout."""
+        """Split and sort by id alone, so that the input's layout cannot sway a seeded fit."""
         complete = features.dropna(subset=FEATURES)
         count = complete.count()
         tasks = max(_FEWEST_TASKS, math.ceil(count / _CUSTOMERS_PER_TASK))
@@ -73,7 +73,7 @@ def scale_values(values: Sequence, ranges: Sequence[float]) -> list[float]:
 
 
 def robust_scale(features: DataFrame) -> DataFrame:
-    """The features, followed by ``scaled_recency``, ``scaled_frequency`` and ``scaled_monetary``."""
+    """The features, followed by a ``scaled_<feature>`` column for each."""
     population = Population.of(features)
     scaled = [F.col("point")[axis].alias(f"scaled_{name}") for axis, name in enumerate(FEATURES)]
     return population.points(population.estimated_ranges()).select(*features.columns, *scaled)

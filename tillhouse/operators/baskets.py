@@ -87,7 +87,7 @@ def frequent_sets(
 
 
 def _whole_baskets(baskets: ProductSets, singles: DataFrame) -> DataFrame:
-    """Each basket as the empty set, with all its frequent products, a bounded number, as the tail."""
+    """Each basket as the empty set, with all its frequent products as the tail."""
     entries = baskets.stripes.select("group", F.explode("products").alias("product_id"))
     wanted = singles.selectExpr("members[0] AS product_id")
     return (

@@ -40,7 +40,7 @@ def sales_cube(summary_lines: DataFrame) -> DataFrame:
         .agg(total_revenue())
         .repartition(*members)
     )
-    kept = [f"if(getbit(subset, {bit}) = 1, {axis}, NULL) AS {axis}" for bit, axis in enumerate(axes)]
+    kept = [f"if(getbit(subset, {n}) = 1, {axis}, NULL) AS {axis}" for n, axis in enumerate(axes)]
     return (
         cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(axes))))))
         .selectExpr(*members, *kept, "revenue")

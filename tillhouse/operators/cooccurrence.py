@@ -62,7 +62,7 @@ def product_counts(sets: ProductSets) -> DataFrame:
 
 
 def pair_counts(sets: ProductSets, entries_per_tile: int = ENTRIES_PER_TILE) -> DataFrame:
-    """Each pair of product ids, ``low`` and ``high``, with the number of ``groups`` holding both."""
+    """Each pair of product ids, ``low`` and ``high``, with the number of ``groups`` it is in."""
     stripes = sets.stripes
     operands = stripes.selectExpr(
         "group", "block", "products", "block AS other_block", "products AS other_products"

@@ -29,7 +29,7 @@ def screen_deliveries(deliveries: DataFrame) -> ScreenedDeliveries:
     dated = deliveries.where("sales_date IS NOT NULL")
     key = [LOAD, "sales_id"]
     values = F.struct(*dated.drop(*key).columns)
-    # Grouped, not windowed: an id that a broken export repeats endlessly shrinks before the shuffle.
+    # Grouped, not windowed, so that an id with very many rows shrinks before the shuffle.
     by_id = materialized(
         dated.where("sales_id IS NOT NULL")
         .groupBy(*key)
@@ -48,9 +48,9 @@ def screen_deliveries(deliveries: DataFrame) -> ScreenedDeliveries:
 def change_audit(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What each load, applied in turn to the staged ``sales``, does with the rows it brings.
 
-    ``received`` splits into ``undated``, ``repeated``, ``rejected``, ``inserted``, ``unchanged`` and
-    ``updated``; ``moved`` counts the updates that change the day. Nothing is replayed: each sale's
-    versions, at most one per load, are compared side by side.
+    ``received`` splits into ``undated``, ``repeated``, ``rejected``, ``inserted``, ``unchanged``
+    and ``updated``; ``moved`` counts the updates that change the day. Nothing is replayed: each
+    sale's versions, at most one per load, are compared side by side.
     """
     screened = screen_deliveries(deliveries)
     originals = sales.join(screened.accepted, "sales_id", "left_semi")

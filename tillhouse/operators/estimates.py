@@ -77,7 +77,9 @@ def heavy_hitters(
         for name in columns
     ]
     return (
-        partial.selectExpr("sum(_rows) AS _rows", *candidates)
+        # Without a group, tasks that get no sketch would have to merge nothing, which Spark cannot.
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *map(F.expr, candidates))
         .unpivot("_rows", list(columns), "column_name", "candidates")
         .select("*", F.inline("candidates").alias("entity_id", "line_count"))
         .where(F.col("line_count") >= F.col("_rows") * (share - tolerance / 2))

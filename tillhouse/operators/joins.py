@@ -1,4 +1,4 @@
-"""Joins from a large table to a dimension, whatever the size of the one or the skew of the other."""
+"""Combining tables, whatever the size of a dimension or the skew of the facts joined to it."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -12,6 +12,7 @@ from tillhouse.storage import files
 # Hot keys are looked for in one row out of this many.
 _PROBE_ONE_IN = 100
 _SMALLEST_HOT_SHARE = 1e-4
+_STREAM_SALTS = 16
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -39,7 +40,7 @@ def lookup(
 
     A dimension that fits is broadcast. A larger one is joined by a shuffle in which the facts of
     hot keys, such as a walk-in customer account, are spread over all tasks. A stream cannot be
-    probed for hot keys and is shuffled as it is.
+    probed for hot keys, so there every key is spread over a few tasks.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -47,11 +48,12 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    if facts.isStreaming:
-        return facts.join(dimension, key, how)
 
-    width = shuffle_width(facts.sparkSession)
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(facts, key, spread_by, width))
+    if facts.isStreaming:
+        width, is_hot = _STREAM_SALTS, F.lit(True)
+    else:
+        width = shuffle_width(facts.sparkSession)
+        is_hot = F.xxhash64(key).isin(_hot_key_hashes(facts, key, spread_by, width))
     # A hash rather than a random number, so that a retried task sends each row the same way.
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(width))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))

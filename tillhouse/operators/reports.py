@@ -27,7 +27,7 @@ def total_units() -> Column:
 
 
 def in_date_range(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Rows from ``first_day`` through ``last_day``. Of a table stored by day, only these are read."""
+    """Rows from ``first_day`` through ``last_day``. A table stored by day reads no others."""
     return rows.where(F.col("sales_day").between(first_day, last_day))
 
 

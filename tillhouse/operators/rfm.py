@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import rank_at, rows_at_ranks
+from tillhouse.operators.staging import one_row_per_sale
 from tillhouse.storage.scratch import checkpointed
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -23,7 +24,7 @@ _PRICE_TYPE, _GROSS_TYPE, _SHARE_TYPE = "decimal(18,9)", "decimal(25,9)", "decim
 def complete_lines(raw_sales: DataFrame, raw_products: DataFrame, *, fixed: bool) -> DataFrame:
     """Each null-free sale of a listed product, with its ``sales_day`` and monetary ``amount``."""
     prices = raw_products.selectExpr("product_id", f"CAST(price AS {_PRICE_TYPE}) AS price")
-    sales = raw_sales.dropna().dropDuplicates(["sales_id"])
+    sales = one_row_per_sale(raw_sales.dropna())
     discount = F.col("discount").cast(_SHARE_TYPE)
     gross = (F.col("price") * F.col("quantity").cast("decimal(19,0)")).cast(_GROSS_TYPE)
     return lookup(sales, prices.distinct(), "product_id").select(
@@ -52,7 +53,9 @@ def features_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def rfm_features(raw_sales: DataFrame, raw_products: DataFrame, *, fixed: bool = False) -> DataFrame:
+def rfm_features(
+    raw_sales: DataFrame, raw_products: DataFrame, *, fixed: bool = False
+) -> DataFrame:
     """One row per customer with a positive quantity.
 
     Recency is in days and frequency in sales; returns count only towards ``monetary``, which is

@@ -1,5 +1,6 @@
 """From raw sales to the staged fact table."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import DISCOUNT_TYPE
@@ -7,14 +8,31 @@ from tillhouse.functions.money import DISCOUNT_TYPE
 _IS_DATED = "sales_date IS NOT NULL"
 
 
+def one_row_per_sale(raw_sales: DataFrame) -> DataFrame:
+    """Drop the copies among raw sales, which are the rows that share a ``sales_id``.
+
+    On a stream, the ids seen so far are kept in the state store. Spark thins out copies ahead of
+    the shuffle only for batches, so for streams that is done here: otherwise all copies of a sale
+    that a faulty till repeats endlessly would go to one task.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            ids = batch["sales_id"].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids, return_index=True)[1])
+
+    if raw_sales.isStreaming:
+        raw_sales = raw_sales.mapInArrow(thin_out, raw_sales.schema)
+    return raw_sales.dropDuplicates(["sales_id"])
+
+
 def stage_sales(raw_sales: DataFrame) -> DataFrame:
-    """One cleaned row per dated sale. Raw rows that share a ``sales_id`` are copies.
+    """One cleaned row per dated sale.
 
     A missing quantity or discount becomes 0, and the discount is rounded to two places. The till's
-    ``total_price`` is unreliable and is dropped. On a stream, the ids seen so far are kept in the
-    state store.
+    ``total_price`` is unreliable and is dropped.
     """
-    return _staged_layout(raw_sales.where(_IS_DATED).dropDuplicates(["sales_id"]))
+    return _staged_layout(one_row_per_sale(raw_sales.where(_IS_DATED)))
 
 
 def clean_sales(sales: DataFrame, *carry: str) -> DataFrame:

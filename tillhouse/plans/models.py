@@ -51,7 +51,9 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, tables.DIM_PRODUCTS)
 
 
-def _published(spark: SparkSession, data_dir: str, view: Table, as_of: date = RUN_DATE) -> DataFrame:
+def _published(
+    spark: SparkSession, data_dir: str, view: Table, as_of: date = RUN_DATE
+) -> DataFrame:
     warehouse = Warehouse.scratch(spark, raw_location=data_dir)
     publish_dimensions(warehouse, replace(OPTIONS, as_of=as_of), view)
     return amounts_as_double(warehouse.read(view))

@@ -67,3 +67,8 @@ def map_concurrently(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent branches of a job side by side."""
+    map_concurrently(spark, lambda action: action(), actions)

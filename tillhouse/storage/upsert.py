@@ -88,15 +88,19 @@ def upsert(
     merged.write.parquet(staging)
     files.touch(spark, staging + _STAGED)
     _publish(warehouse, table, spark.read.schema(merged.schema).parquet(staging), follower)
-    files.touch(spark, staging + _PUBLISHED)
 
-    # The staged copy was made a few lines above and has served its purpose.
-    file_system, own_folder = files.locate(spark, staging)
-    file_system.delete(own_folder, True)
+    # Both were made just above. The marker goes first, so a half-removed copy is never published.
+    for own_path in (staging + _STAGED, staging):
+        file_system, hadoop_path = files.locate(spark, own_path)
+        if not file_system.delete(hadoop_path, True):
+            raise OSError(f"could not remove {own_path}")
 
 
 def complete_pending(warehouse: Warehouse, table: Table, follower: Follower | None = None) -> None:
-    """Publish the upsert that an earlier run staged but did not finish, if there is one."""
+    """Publish the upsert that an earlier run staged but did not finish, if there is one.
+
+    That run's staged files are marked as published and left where they are.
+    """
     root = _staging_root(warehouse, table)
     names = files.names_in(warehouse.spark, root)
     for name in names:
@@ -105,7 +109,9 @@ def complete_pending(warehouse: Warehouse, table: Table, follower: Follower | No
             files.touch(warehouse.spark, f"{root}/{name}{_PUBLISHED}")
 
 
-def rewrite_partitions(warehouse: Warehouse, table: Table, partitions: list, rows: DataFrame) -> None:
+def rewrite_partitions(
+    warehouse: Warehouse, table: Table, partitions: list, rows: DataFrame
+) -> None:
     """Make ``rows`` the whole content of the given partitions, dropping those that get none."""
     rows = materialized(rows)
     filled = rows.agg(F.collect_set(table.partition)).first()[0]

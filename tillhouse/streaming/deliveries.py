@@ -23,7 +23,8 @@ from tillhouse.streaming import runner
 DELIVERED_SALES = Table(
     SILVER,
     "delivered_sales",
-    f"sales_id bigint, product_id bigint, quantity bigint, discount {DISCOUNT_TYPE}, sales_day date",
+    f"""sales_id bigint, product_id bigint, quantity bigint, discount {DISCOUNT_TYPE},
+        sales_day date""",
     key=("sales_id",),
     partition="sales_day",
 )
@@ -40,7 +41,7 @@ _SALE_TIE_BREAK = ("quantity", "discount", "sales_date", "customer_id", "product
 _REVENUE_TIE_BREAK = ("quantity", "discount", "sales_date", "product_id", "customer_id")
 
 
-def current_versions(deliveries: DataFrame, tie_break: Sequence[str] = _SALE_TIE_BREAK) -> DataFrame:
+def current_versions(deliveries: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Each sale's latest delivered row, in the staged layout. Rows need an id and a date to count.
 
     Within a load the greatest raw values win, null being lowest: those of ``tie_break``, then the
@@ -62,7 +63,7 @@ def start_sales_upsert(
     return runner.start_stateful(
         warehouse,
         tables.STG_SALES.name,
-        current_versions(deliveries),
+        current_versions(deliveries, _SALE_TIE_BREAK),
         lambda versions, _: upsert_sales(warehouse, versions),
         interval,
     )

@@ -31,19 +31,16 @@ def start_landing_load(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the good lines of each drop's sales file to a raw table and quarantine the bad ones.
-
-    A batch fills its own partition of both tables, so a batch that is run again replaces itself.
-    """
+    """Append the good lines of each drop's sales file to a raw table; quarantine the bad ones."""
     spark = warehouse.spark
     reader = runner.file_reader(spark, files_per_batch)
     lines = landing.drop_lines(spark, reader, landing_dir, "raw_sales")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = check_files(batch, STANDARD["raw_sales"])
-        for table, rows in ((STREAMED_SALES, checked.rows), (STREAMED_BAD_LINES, checked.bad_lines)):
-            stamped = landing.by_drop(rows).withColumn("batch_id", F.lit(batch_id))
-            warehouse.replace_partitions(table, stamped)
+        runner.append_batch(warehouse, STREAMED_SALES, landing.by_drop(checked.rows), batch_id)
+        bad_lines = landing.by_drop(checked.bad_lines)
+        runner.append_batch(warehouse, STREAMED_BAD_LINES, bad_lines, batch_id)
 
     return runner.start(warehouse, "landing_load", lines, write, interval)
 

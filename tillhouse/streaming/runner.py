@@ -3,12 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.session import default_settings
 from tillhouse.sources.schemas import STANDARD
 from tillhouse.storage.scratch import materialized, scratch_scope
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Table, Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -77,3 +78,8 @@ def start_stateful(
 
     with default_settings(rows.sparkSession, _STATE_STORE):
         return start(warehouse, name, rows, write_once_computed, interval)
+
+
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append exactly once: a batch fills its own partition, and replaces it if it runs again."""
+    warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))

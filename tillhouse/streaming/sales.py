@@ -63,7 +63,7 @@ def start_sales_summary(
 
     def write(sales: DataFrame, batch_id: int) -> None:
         rows = sales_summary(lines.summary_lines(sales, *read_dimensions(warehouse)))
-        warehouse.replace_partitions(LIVE_SALES_SUMMARY, rows.withColumn("batch_id", F.lit(batch_id)))
+        runner.append_batch(warehouse, LIVE_SALES_SUMMARY, rows, batch_id)
 
     name = LIVE_SALES_SUMMARY.name
     return runner.start_stateful(warehouse, name, stage_sales(raw_sales), write, interval)
@@ -81,7 +81,8 @@ def start_rfm_totals(
     warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None, *, fixed: bool = False
 ) -> StreamingQuery:
     """Keep the running totals from which :func:`live_rfm_features` are read."""
-    complete = rfm.complete_lines(raw_sales, warehouse.read(tables.raw("raw_products")), fixed=fixed)
+    raw_products = warehouse.read(tables.raw("raw_products"))
+    complete = rfm.complete_lines(raw_sales, raw_products, fixed=fixed)
     totals = with_bucket(rfm.rfm_totals(complete), "customer_id")
     return _start_upserting(warehouse, LIVE_RFM_TOTALS, totals, interval)
 
@@ -121,6 +122,8 @@ def _start_upserting(
     warehouse: Warehouse, table: Table, totals: DataFrame, interval: str | None
 ) -> StreamingQuery:
     """Each batch gives the new totals of the groups it touched, which replace the stored ones."""
-    return runner.start_stateful(
-        warehouse, table.name, totals, lambda changed, _: upsert(warehouse, table, changed), interval
-    )
+
+    def write(changed: DataFrame, _: int) -> None:
+        upsert(warehouse, table, changed)
+
+    return runner.start_stateful(warehouse, table.name, totals, write, interval)
