@@ -88,7 +88,7 @@ def test_a_stopped_delivery_run_resumes_without_repeating_stages(spark, edge_dir
     monkeypatch.setattr(warehouse, "drop_partitions", stop)
     with pytest.raises(InterruptedError):
         daily.delivery_refresh(warehouse, deliveries, OPTIONS, "monday")
-    assert not warehouse.exists(tables.SALES_SUMMARY)
+    assert not local_path(warehouse.path(tables.SALES_SUMMARY)).exists()
 
     warehouse = restarted(warehouse)
     monkeypatch.setattr(sales, "accept_deliveries", repeated)
@@ -151,7 +151,9 @@ def test_drops_load_whole_files_once_and_a_mended_file_later(spark, warehouse, t
 
     assert load() == [(1, "loaded", 14, 14), (2, "failed", 0, 14), (10, "loaded", 2, 16)]
     write_file(tmp_path / "raw" / "2" / "sales.csv", "header", edge_cases.CSV_LINES["raw_sales"][0])
-    assert load() == [(1, "skipped", 0, 14), (2, "loaded", 1, 15), (10, "skipped", 0, 17)]
+    assert load() == [(2, "loaded", 1, 15)]
+    assert load() == []
+    assert warehouse.read(tables.landed("raw_sales")).count() == 17
 
 
 def test_quarantine_of_a_folder_equals_that_of_its_archive(spark, warehouse, edge_dir, tmp_path):

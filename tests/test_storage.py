@@ -56,6 +56,13 @@ def test_a_view_stores_nothing_and_follows_its_source(spark, warehouse):
     assert not local_path(warehouse.path(view)).exists()
 
 
+def test_reading_a_table_that_was_never_made_fails(warehouse):
+    with pytest.raises(FileNotFoundError, match="no silver table stock"):
+        warehouse.read(STOCK)
+    warehouse.create(STOCK)
+    assert warehouse.read(STOCK).isEmpty()
+
+
 def test_a_borrowed_raw_layer_is_read_only(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "own"), raw_location=str(tmp_path / "theirs"))
     with pytest.raises(PermissionError):
@@ -111,6 +118,12 @@ def test_upserts_and_their_changes_match_a_dictionary(spark, warehouse):
         assert rows_of(warehouse.read(STOCK)) == in_order(mirror) == remaining
 
 
+def test_upsert_keeps_rows_that_were_appended(spark, warehouse):
+    warehouse.append(STOCK, stock(spark, (1, 1, "a")))
+    upsert(warehouse, STOCK, stock(spark, (2, 2, "b")))
+    assert rows_of(warehouse.read(STOCK)) == [(1, 1, "a"), (2, 2, "b")]
+
+
 def test_first_upsert_keeps_rows_for_which_the_delete_condition_is_null(spark, warehouse):
     batch = stock(spark, (1, 1, None), (2, 1, "gone"))
     upsert(warehouse, STOCK, batch, delete_where=F.col("label") == "gone")

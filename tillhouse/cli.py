@@ -38,7 +38,7 @@ _OPTIONS = {
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
     "--as-of": {"type": date.fromisoformat, "help": "the run date; today by default"},
     "--fixed": {"action": "store_true", "help": "use the corrected marts and segments"},
-    "--test-mode": {"action": "store_true", "help": "keep at most 100 rows of each model"},
+    "--test-mode": {"action": "store_true", "help": "for a trial warehouse: 100 rows per model"},
     "--tune": {"action": "store_true", "help": "first choose settings on held-out purchases"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that a batch takes"},

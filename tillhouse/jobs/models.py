@@ -57,8 +57,9 @@ def build_staged_sales(warehouse: Warehouse, options: BuildOptions) -> None:
     only the days on which something differs are rewritten.
     """
     rows = options.cut(stage_sales(warehouse.read(tables.raw("raw_sales"))))
-    if warehouse.exists(tables.STG_SALES):
-        rows = materialized(rows.subtract(settled_sales(warehouse)))
+    stored = settled_sales(warehouse)
+    if warehouse.partitions(tables.STG_SALES):
+        rows = materialized(rows.subtract(stored))
     upsert_sales(warehouse, rows)
 
 

@@ -95,14 +95,13 @@ def repeat_customers(fixed_customer_mart: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rankings(summary: DataFrame, n: int = 10) -> DataFrame:
-    """Every month's leaders for all five dashboard tiles, from one pass over the summary.
+def tile_rankings(summary: DataFrame, per: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """The leaders of all five dashboard tiles, overall or ``per`` some columns, from one pass.
 
     Products rank by units; customers, employees, cities and categories by revenue.
     """
     labelled = summary.withColumns(
         {
-            "month_start": month_start("sales_day"),
             "city": F.concat("city_name", F.lit(", "), "country_name"),
             "product": F.col("product_name"),
             "category": F.col("category_name"),
@@ -110,11 +109,17 @@ def monthly_rankings(summary: DataFrame, n: int = 10) -> DataFrame:
     )
     tiles = ["customer", "employee", "city", "product", "category"]
     totals = (
-        labelled.unpivot(["month_start", "quantity", "net_revenue"], tiles, "tile", "label")
-        .groupBy("month_start", "tile", "label")
+        labelled.unpivot([*per, "quantity", "net_revenue"], tiles, "tile", "label")
+        .groupBy(*per, "tile", "label")
         .agg(total_units(), total_revenue())
     )
     order = [F.expr("if(tile = 'product', units, revenue)").desc(), F.asc_nulls_last("label")]
-    return top_n_per_group(totals, ["month_start", "tile"], order, n).select(
-        "month_start", "tile", "position", "label", "units", "revenue"
+    return top_n_per_group(totals, [*per, "tile"], order, n).select(
+        *per, "tile", "position", "label", "units", "revenue"
     )
+
+
+def monthly_rankings(summary: DataFrame, n: int = 10) -> DataFrame:
+    """The :func:`tile_rankings` of every month."""
+    by_month = summary.withColumn("month_start", month_start("sales_day"))
+    return tile_rankings(by_month, ["month_start"], n)

@@ -1,15 +1,16 @@
 """The dashboard's reports, drill-downs and estimates."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import amounts_as_double
 from tillhouse.operators import breakdowns, estimates, reports
 from tillhouse.operators.customers import customer_spend
-from tillhouse.operators.lines import priced_lines
+from tillhouse.operators.lines import priced_lines, summary_lines
 from tillhouse.operators.marts import employee_performance
-from tillhouse.plans.dataset import Dataset, stored
+from tillhouse.plans.dataset import FIRST_DAY, LAST_DAY, Dataset, staged_warehouse, stored
 from tillhouse.storage import tables
 
 
@@ -69,6 +70,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(tables.DASHBOARD_RANKINGS, rankings)
 
 
+def dashboard_in_range(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The top tens of all five tiles under the date filter, from only those stored days."""
+    data = Dataset(spark, data_dir)
+    staged = staged_warehouse(spark, data_dir).read(tables.STG_SALES)
+    sales = reports.in_date_range(staged, first_day, last_day)
+    lines = summary_lines(sales, data.customers, data.employees, data.products)
+    return amounts_as_double(reports.tile_rankings(lines))
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, size and value of every order."""
     return amounts_as_double(breakdowns.order_totals(Dataset(spark, data_dir).priced_lines))

@@ -11,8 +11,9 @@ from tillhouse.operators import dimensions, lines, staging
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Table, Warehouse
 
-# The run date of the ready-made queries. It is fixed so that their results can be repeated.
+# The default run date and date filter. They are fixed so that results can be repeated.
 RUN_DATE = date(2024, 4, 5)
+FIRST_DAY, LAST_DAY = date(2024, 2, 1), date(2024, 2, 29)
 OPTIONS = BuildOptions(as_of=RUN_DATE)
 
 

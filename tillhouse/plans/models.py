@@ -9,7 +9,15 @@ from tillhouse.functions.money import amounts_as_double
 from tillhouse.jobs.models import build_models, publish_dimensions
 from tillhouse.operators import marts
 from tillhouse.operators.reports import in_date_range
-from tillhouse.plans.dataset import OPTIONS, RUN_DATE, Dataset, staged_warehouse, stored
+from tillhouse.plans.dataset import (
+    FIRST_DAY,
+    LAST_DAY,
+    OPTIONS,
+    RUN_DATE,
+    Dataset,
+    staged_warehouse,
+    stored,
+)
 from tillhouse.storage import tables
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -20,10 +28,7 @@ def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_in_range(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2024, 2, 1),
-    last_day: date = date(2024, 2, 29),
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The stored staged sales of an inclusive range of days; no other day is read."""
     return in_date_range(stg_sales(spark, data_dir), first_day, last_day)

@@ -2,11 +2,11 @@
 
 import json
 import re
-from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.storage.scratch import checkpointed
 
@@ -33,11 +33,10 @@ def infer_schema(records: DataFrame, column: str) -> DataFrame:
     mix is ``STRING``. Only a ``RECORD`` has children. Spark's own inference would turn a field that
     is only sometimes an array into a string, and take any date-like text for a timestamp.
     """
-    sightings = records.select(column).dropna().mapInArrow(
-        _sightings_reader(), "field_path string, ancestors array<string>, kind string"
-    )
-    fields = (
-        sightings.groupBy("field_path")
+    texts = records.select(column).dropna()
+    fields = checkpointed(
+        texts.mapInArrow(_sightings_reader(), from_arrow_schema(_SIGHTING))
+        .groupBy("field_path")
         .agg(
             F.expr("min_by(ancestors, (size(ancestors), ancestors))").alias("ancestors"),
             F.expr("collect_set(kind) FILTER (WHERE kind NOT IN ('ARRAY', 'NULL'))").alias("kinds"),
@@ -45,7 +44,6 @@ def infer_schema(records: DataFrame, column: str) -> DataFrame:
         )
         .withColumn("field_type", F.expr(_FIELD_TYPE))
     )
-    fields = checkpointed(fields)
     leaves = fields.where("field_type != 'RECORD'").selectExpr("field_path AS ancestor")
     lineage = fields.select("field_path", F.explode("ancestors").alias("ancestor"))
     below_a_leaf = lineage.join(leaves, "ancestor", "left_semi")
@@ -66,13 +64,9 @@ def _sightings_reader():
     def kind_of(value):
         if type(value) is int:
             return "INTEGER" if value in _INT64 else "NUMERIC"
-        if type(value) is not str:
-            return _PLAIN_KINDS[type(value)]
-        try:
-            is_timestamp = _TIMESTAMP.fullmatch(value) and datetime.fromisoformat(value)
-        except ValueError:
-            return "STRING"
-        return "TIMESTAMP" if is_timestamp else "STRING"
+        if type(value) is str:
+            return "TIMESTAMP" if _TIMESTAMP.fullmatch(value) else "STRING"
+        return _PLAIN_KINDS[type(value)]
 
     def visit(keys, value, seen):
         seen.add((keys, kind_of(value)))

@@ -1,9 +1,9 @@
 """The landing folder, in which each delivery is a numbered *drop*: ``<drop_id>/<file_name>``."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,6 +14,8 @@ from tillhouse.storage import files
 
 EXPECTED_FILES = tuple(map(file_name_of, ENTITY_TABLES))
 
+_DROP_ID = "try_cast(split_part(file_path, '/', -2) AS bigint)"
+
 
 def manifest(spark: SparkSession, root: str, prefix: str = "", contains: str = ".") -> DataFrame:
     """The ``file_path``, relative to ``root``, and ``size_bytes`` of files at any depth.
@@ -62,15 +64,26 @@ def drop_lines(
     """The located lines of a table's file in every drop, through a batch or a stream reader."""
     text = reader.text(landing_dir, recursiveFileLookup=True, pathGlobFilter=file_name_of(table))
     depth = len(re.findall("[^/]+", files.qualified(spark, landing_dir))) + 2
-    in_a_drop = (F.regexp_count("file_path", F.lit("[^/]+")) == depth) & _drop_id().isNotNull()
+    in_a_drop = f"regexp_count(file_path, '[^/]+') = {depth} AND {_DROP_ID} IS NOT NULL"
     return located_lines(text).where(in_a_drop)
 
 
 def read_drops(
-    spark: SparkSession, landing_dir: str, table: str, schemas: Mapping[str, str] = STANDARD
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    schemas: Mapping[str, str] = STANDARD,
+    skip: Collection[int] = (),
 ) -> CheckedFiles:
-    """Read and check a table's file in every drop, with the chosen set of schemas."""
-    return check_files(drop_lines(spark, spark.read, landing_dir, table), schemas[table])
+    """Read and check a table's file in every drop, with the chosen set of schemas.
+
+    Args:
+        skip: Drops whose files are not even opened.
+    """
+    lines = drop_lines(spark, spark.read, landing_dir, table)
+    if skip:
+        lines = lines.where(f"{_DROP_ID} NOT IN ({', '.join(map(str, skip))})")
+    return check_files(lines, schemas[table])
 
 
 def archived_bad_lines(landing_lines: DataFrame) -> DataFrame:
@@ -86,8 +99,4 @@ def archived_bad_lines(landing_lines: DataFrame) -> DataFrame:
 
 def by_drop(rows: DataFrame) -> DataFrame:
     """Replace the ``file_path`` of landed rows with a leading ``drop_id``."""
-    return rows.select(_drop_id().alias("drop_id"), "*").drop("file_path")
-
-
-def _drop_id() -> Column:
-    return F.expr("try_cast(split_part(file_path, '/', -2) AS bigint)")
+    return rows.selectExpr(f"{_DROP_ID} AS drop_id", "*").drop("file_path")

@@ -43,6 +43,12 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(hadoop_path)}
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and those above it, unless it is there already."""
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is there already."""
     file_system, hadoop_path = locate(spark, path)

@@ -12,7 +12,8 @@ def raw(name: str) -> Table:
 
 def landed(name: str) -> Table:
     """The append-only table that collects a raw table's files from every drop."""
-    return Table(RAW, name.replace("raw_", "landed_"), f"drop_id bigint, {STANDARD[name]}")
+    columns = f"drop_id bigint, {STANDARD[name]}"
+    return Table(RAW, name.replace("raw_", "landed_"), columns, partition="drop_id")
 
 
 # Silver: cleaned facts, dimensions, and rows set aside.

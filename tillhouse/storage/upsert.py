@@ -70,12 +70,12 @@ def upsert(
             after an interruption, so it must be safe to repeat.
     """
     deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-    if not warehouse.exists(table):
-        if follower is None:
-            warehouse.overwrite(table, batch.where(~deleted))
-            return
-        warehouse.overwrite(table, batch.limit(0))
+    warehouse.create(table)
     complete_pending(warehouse, table, follower)
+    if follower is None and not warehouse.partitions(table):
+        # With nothing to merge and nothing to lose, the rows need not be staged.
+        warehouse.overwrite(table, batch.where(~deleted))
+        return
 
     stored = warehouse.read(table)
     candidates = within or _candidate_partitions(table, stored, batch)

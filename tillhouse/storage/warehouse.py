@@ -83,17 +83,33 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"`{self.name}_{table.layer}`.`{table.name}`"
 
-    def exists(self, table: Table) -> bool:
+    def is_complete(self, table: Table) -> bool:
         """Whether :meth:`overwrite` has written the table to the end."""
         return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE_MARKER}")
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values of a table's partition column, as they stand in its folder names."""
+        self._register(table, table.columns)
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()
+        return [row[0].partition("=")[2] for row in listing]
+
     def read(self, table: Table) -> DataFrame:
-        """A table or view. A filter on the partition column limits which folders are listed."""
+        """A table or view. A filter on the partition column limits which folders are listed.
+
+        Raises:
+            FileNotFoundError: If it has been neither created nor published.
+        """
         self._register(table, table.columns)
         rows = self.spark.table(self.catalog_name(table))
         # The catalog moves a partition column to the end.
         return rows.selectExpr(*table.column_names) if table.partition else rows
 
+    def create(self, table: Table, columns: str | None = None) -> None:
+        """Create an empty table, and its namespace, unless it is there already."""
+        self._require_own(table)
+        files.make_folder(self.spark, self.path(table))
+        self._register(table, table.columns or columns)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace a whole table, creating it and its namespace when absent."""
         self._require_own(table)
@@ -131,8 +147,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {text}")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        self._require_own(table)
-        self._register(table, table.columns or rows.schema.toNullable().toDDL())
+        self.create(table, rows.schema.toNullable().toDDL())
         name = self.catalog_name(table)
         in_table_order = rows.select(self.spark.table(name).columns)
         _arranged(table, in_table_order).write.insertInto(name, overwrite)
@@ -143,6 +158,8 @@ class Warehouse:
         name, path = self.catalog_name(table), self.path(table)
         if self.spark.catalog.tableExists(name):
             return
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"there is no {table.layer} table {table.name} at {path}")
         self._create_namespace(table.layer)
         schema = f"({columns})" if columns else ""
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition})"
@@ -150,7 +167,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} {schema} USING parquet "
             f"{layout if table.partition else ''} LOCATION {_quoted(path)}"
         )
-        if table.partition and files.exists(self.spark, path):
+        if table.partition:
             self.spark.catalog.recoverPartitions(name)
 
     def _create_namespace(self, layer: str) -> None:

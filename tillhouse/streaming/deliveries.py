@@ -62,7 +62,7 @@ def start_sales_upsert(
     """Upsert each batch into the staged sales. Any delivered row beats what was staged before."""
     return runner.start_stateful(
         warehouse,
-        tables.STG_SALES.name,
+        tables.STG_SALES,
         current_versions(deliveries, _SALE_TIE_BREAK),
         lambda versions, _: upsert_sales(warehouse, versions),
         interval,
@@ -92,4 +92,4 @@ def start_corrected_revenue(
     versions = current_versions(deliveries, _REVENUE_TIE_BREAK).select(
         "sales_id", "product_id", "quantity", "discount", "sales_day"
     )
-    return runner.start_stateful(warehouse, LIVE_DAILY_REVENUE.name, versions, write, interval)
+    return runner.start_stateful(warehouse, LIVE_DAILY_REVENUE, versions, write, interval)

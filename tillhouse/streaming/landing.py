@@ -42,7 +42,8 @@ def start_landing_load(
         bad_lines = landing.by_drop(checked.bad_lines)
         runner.append_batch(warehouse, STREAMED_BAD_LINES, bad_lines, batch_id)
 
-    return runner.start(warehouse, "landing_load", lines, write, interval)
+    warehouse.create(STREAMED_BAD_LINES)
+    return runner.start(warehouse, STREAMED_SALES, lines, write, interval)
 
 
 def drop_totals(warehouse: Warehouse) -> DataFrame:

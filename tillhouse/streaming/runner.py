@@ -39,9 +39,9 @@ def read_arrivals(
 
 
 def start(
-    warehouse: Warehouse, name: str, rows: DataFrame, write: BatchWriter, interval: str | None
+    warehouse: Warehouse, table: Table, rows: DataFrame, write: BatchWriter, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream, or go on from the progress that it saved under this name in the warehouse.
+    """Start the stream that feeds a table, or go on from its progress saved in the warehouse.
 
     Args:
         write: Stores the new or changed rows of a batch. After a stop it may get the same batch
@@ -54,18 +54,19 @@ def start(
         with scratch_scope(warehouse.spark):
             write(batch, batch_id)
 
+    warehouse.create(table)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(write_batch)
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.location}/_streams/{table.name}")
         .trigger(**trigger)
         .start()
     )
 
 
 def start_stateful(
-    warehouse: Warehouse, name: str, rows: DataFrame, write: BatchWriter, interval: str | None
+    warehouse: Warehouse, table: Table, rows: DataFrame, write: BatchWriter, interval: str | None
 ) -> StreamingQuery:
     """Like :func:`start`, for a stream that keeps state.
 
@@ -77,7 +78,7 @@ def start_stateful(
         write(materialized(batch, warehouse.spark), batch_id)
 
     with default_settings(rows.sparkSession, _STATE_STORE):
-        return start(warehouse, name, rows, write_once_computed, interval)
+        return start(warehouse, table, rows, write_once_computed, interval)
 
 
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 They use the same operators as their batch counterparts. No watermark is set, because a sale must
 count once however late or often it arrives; the state therefore holds one key per sale. The
-dimensions must have been published.
+dimensions must have been published, and a stream must be restarted when their files are replaced.
 """
 
 from pyspark.sql import DataFrame
@@ -59,14 +59,15 @@ LIVE_DAILY_UNITS = Table(
 def start_sales_summary(
     warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new sale to the live summary, named and priced as the dimensions then stand."""
+    """Append each new sale to the live summary, named and priced."""
+    dimensions = read_dimensions(warehouse)
 
     def write(sales: DataFrame, batch_id: int) -> None:
-        rows = sales_summary(lines.summary_lines(sales, *read_dimensions(warehouse)))
+        rows = sales_summary(lines.summary_lines(sales, *dimensions))
         runner.append_batch(warehouse, LIVE_SALES_SUMMARY, rows, batch_id)
 
-    name = LIVE_SALES_SUMMARY.name
-    return runner.start_stateful(warehouse, name, stage_sales(raw_sales), write, interval)
+    new_sales = stage_sales(raw_sales)
+    return runner.start_stateful(warehouse, LIVE_SALES_SUMMARY, new_sales, write, interval)
 
 
 def start_weekly_activity(
@@ -126,4 +127,4 @@ def _start_upserting(
     def write(changed: DataFrame, _: int) -> None:
         upsert(warehouse, table, changed)
 
-    return runner.start_stateful(warehouse, table.name, totals, write, interval)
+    return runner.start_stateful(warehouse, table, totals, write, interval)
