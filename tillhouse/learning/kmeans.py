@@ -20,6 +20,7 @@ from tillhouse.session import map_concurrently
 Point = Sequence[float]
 Centres = Sequence[Sequence[Point]]
 
+# The random seed and iteration limit of every fit.
 SEED = 42
 MAX_ITERATIONS = 20
 

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_width
 from tillhouse.storage.scratch import materialized
 
 PRODUCTS_PER_BLOCK = 2048
-ENTRIES_PER_TILE = 1_000_000
+ENTRIES_PER_TILE = 4_000_000
+
+_ENTRIES_WORTH_A_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -71,25 +74,41 @@ def pair_counts(sets: ProductSets, entries_per_tile: int = ENTRIES_PER_TILE) ->
         others = stripes.toDF("group", "other_block", "other_products")
         operands = operands.union(stripes.join(others, "group").where("block < other_block"))
 
-    shards = max(1, math.ceil(sets.entries / sets.blocks / entries_per_tile))
+    block_pairs = math.comb(sets.blocks + 1, 2)
+    shards = _shard_count(sets, block_pairs, entries_per_tile)
+    block_pair = "other_block * (other_block + 1) div 2 + block"
+    tiled = operands.selectExpr(
+        f"int(({block_pair}) * {shards} + pmod(xxhash64(group), {shards})) AS tile",
+        "block = other_block AS on_diagonal",
+        "products",
+        "other_products",
+    )
     return (
-        operands.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards)))
-        .drop("group")
-        .groupBy("block", "other_block", "shard")
+        # One task per tile: going by their bytes, Spark would pile many onto one.
+        tiled.repartitionById(block_pairs * shards, "tile")
+        .groupBy("tile")
         .applyInArrow(_tile_multiplier(), "low bigint, high bigint, groups bigint")
         .groupBy("low", "high")
         .agg(F.sum("groups").alias("groups"))
     )
 
 
+def _shard_count(sets: ProductSets, block_pairs: int, entries_per_tile: int) -> int:
+    """Enough shards for a tile to fit in memory, and more while that keeps the cluster busy."""
+    entries = sets.entries / sets.blocks
+    to_fill_cluster = shuffle_width(sets.stripes.sparkSession) / block_pairs
+    worthwhile = min(to_fill_cluster, entries / _ENTRIES_WORTH_A_TASK)
+    return math.ceil(max(entries / entries_per_tile, worthwhile, 1))
+
+
 def _tile_multiplier():
     """A task function that counts a tile's pairs, one product's row at a time (Gustavson, 1978).
 
     It is nested so that it travels with the job and executors need not have this package.
     """
 
-    def multiply(key, tile):
-        block, other_block, _ = key
+    def multiply(tile):
+        on_diagonal = tile["on_diagonal"][0].as_py()
         left = tile["products"].combine_chunks()
         right = tile["other_products"].combine_chunks()
         partners, slots = np.unique(right.flatten().to_numpy(), return_inverse=True)
@@ -104,7 +123,7 @@ def _tile_multiplier():
         for product, groups in zip(ids, holders, strict=True):
             together = slots_of_group.take(groups).flatten().to_numpy()
             counts = np.bincount(together, minlength=len(partners))
-            if block == other_block:
+            if on_diagonal:
                 counts[partners <= product] = 0
             met = partners[counts > 0]
             found.append([np.minimum(met, product), np.maximum(met, product), counts[counts > 0]])
