@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.schemas import STANDARD
 
+# Settings under which small inputs take the paths of large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each raw table in a folder."""

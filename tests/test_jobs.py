@@ -1,4 +1,4 @@
-"""The batch jobs from end to end. The broken file here is made up for its test."""
+"""The batch jobs from end to end. The broken files here are made up for their tests."""
 
 from datetime import date
 
@@ -80,6 +80,21 @@ def test_a_bad_line_stops_the_daily_job_before_any_write(warehouse, tmp_path):
     assert not local_path(warehouse.location).exists()
 
 
+@pytest.mark.parametrize(
+    ("lines", "fault"),
+    [
+        (["1,,1,1,1,0,0,,T1", "1,1,,1,1,0,0,,T1"], "2 rows disagree about id 1"),
+        ([",1,1,1,1,0,0,,T1", ",1,1,1,1,0,0,,T1"], "2 rows have no id"),
+    ],
+)
+def test_a_broken_id_stops_the_daily_job_before_any_write(warehouse, tmp_path, lines, fault):
+    export = edge_cases.write_export(tmp_path / "export")
+    write_file(tmp_path / "export" / "sales.csv", "header", *lines)
+    with pytest.raises(loads.BrokenIdError, match=f"sales.csv: {fault}"):
+        daily.daily_refresh(warehouse, export, OPTIONS)
+    assert not local_path(warehouse.location).exists()
+
+
 def test_a_stopped_delivery_run_resumes_without_repeating_stages(spark, edge_dir, monkeypatch):
     deliveries = edge_cases.table(spark, "sales_deliveries")
     unbroken, warehouse = staged_warehouse(spark, edge_dir), staged_warehouse(spark, edge_dir)

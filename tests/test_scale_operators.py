@@ -9,18 +9,13 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, physical_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, in_order, physical_plan, rows_of, settings
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.baskets import frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import rows_at_ranks, with_position
 from tillhouse.storage.scratch import materialized
 
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture
 def large(spark):

@@ -66,7 +66,7 @@ def test_text_comes_back_exactly(spark, tmp_path):
     lines = ["header\r", '1, é ,"",NA,,"a ""b"", c\\"\r', f"2,#,,,,{'x' * 9999}"]
     write_file(tmp_path / "c.csv", *lines)
     assert rows_of(read_csv(spark, str(tmp_path / "c.csv"), STANDARD["raw_customers"])) == [
-        (1, " é ", None, "NA", None, 'a "b", c\\'),
+        (1, " é ", "", "NA", None, 'a "b", c\\'),
         (2, "#", None, None, None, "x" * 9999),
     ]
 
@@ -77,6 +77,17 @@ def test_a_strict_read_names_the_first_bad_line(spark, tmp_path):
         read_csv(spark, str(tmp_path / "c.csv"), STANDARD["categories"])
 
 
+def test_line_breaks_inside_quotes_are_read_only_on_request(spark, tmp_path):
+    path = tmp_path / "c.csv"
+    write_file(path, "header", '1,A,,B,"","Flat 2', 'Mill Lane"')
+    rows = read_csv(spark, str(path), STANDARD["raw_customers"], multiline=True)
+    assert rows_of(rows) == [(1, "A", None, "B", None, "Flat 2\nMill Lane")]
+    with pytest.raises(BadLineError, match="line 3: wrong number of fields"):
+        read_csv(spark, str(path), STANDARD["raw_customers"])
+    with pytest.raises(BadLineError, match="c.csv: wrong number of fields"):
+        read_csv(spark, str(path), STANDARD["categories"], multiline=True)
+
+
 @pytest.mark.parametrize("name", NARROW)
 def test_every_file_can_be_read_with_the_narrow_schemas(spark, tmp_path, name):
     write_file(tmp_path / "t.csv", "header", edge_cases.CSV_LINES[name][0])

@@ -39,6 +39,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "the run date; today by default"},
     "--fixed": {"action": "store_true", "help": "use the corrected marts and segments"},
     "--test-mode": {"action": "store_true", "help": "for a trial warehouse: 100 rows per model"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
     "--tune": {"action": "store_true", "help": "first choose settings on held-out purchases"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that a batch takes"},
@@ -46,6 +47,7 @@ _OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--warehouse", "--name")
+_MODELS = ("--as-of", "--fixed", "--test-mode")
 _PACE = ("--interval", "--files-per-batch")
 
 
@@ -69,14 +71,14 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("daily", _daily, "--source", *_WAREHOUSE, "--run-id", "--as-of", "--fixed", "--test-mode")
-    add("build", _build, *_WAREHOUSE, "--raw", "--as-of", "--fixed", "--test-mode")
+    add("daily", _daily, "--source", *_WAREHOUSE, "--run-id", *_MODELS, "--multiline")
+    add("build", _build, *_WAREHOUSE, "--raw", *_MODELS)
     add("deliver", _deliver, "--source", *_WAREHOUSE, "--raw", "--run-id", "--as-of", "--fixed")
     add("weekly", _weekly, *_WAREHOUSE, "--raw", "--run-id", "--fixed")
     add("segment", _segment, *_WAREHOUSE, "--raw", "--fixed")
     add("recommend", _recommend, *_WAREHOUSE, "--raw", "--tune")
     add("start-totals", _start_totals, *_WAREHOUSE, "--raw")
-    add("seed", _seed, "--source", *_WAREHOUSE)
+    add("seed", _seed, "--source", *_WAREHOUSE, "--multiline")
     add("check-drops", _check_drops, "--source")
     add("load-drops", _load_drops, "--source", *_WAREHOUSE)
     add("quarantine", _quarantine, "--source", *_WAREHOUSE)
@@ -95,8 +97,8 @@ def _options(args: Namespace) -> models.BuildOptions:
 
 def _daily(args: Namespace) -> None:
     """Load a full CSV export, build the models and refit the recommendations."""
-    warehouse = _warehouse(args)
-    daily.daily_refresh(warehouse, args.source, _options(args), args.run_id)
+    warehouse, options = _warehouse(args), _options(args)
+    daily.daily_refresh(warehouse, args.source, options, args.run_id, multiline=args.multiline)
     daily.table_totals(warehouse).show(truncate=False)
 
 
@@ -125,7 +127,7 @@ def _recommend(args: Namespace) -> None:
     """Refit and store only the recommended product ids, from the raw layer."""
     warehouse = _warehouse(args)
     store = weekly.store_tuned_recommendations if args.tune else weekly.store_recommendations
-    store(warehouse, stage_sales(warehouse.read(tables.raw("raw_sales"))))
+    store(warehouse, stage_sales(warehouse.read(tables.raw("raw_sales")), by_customer=True))
 
 
 def _start_totals(args: Namespace) -> None:
@@ -138,7 +140,7 @@ def _start_totals(args: Namespace) -> None:
 
 def _seed(args: Namespace) -> None:
     """Replace the category, city and country lookups from CSV files."""
-    loads.replace_tables(_warehouse(args), args.source, LOOKUP_TABLES)
+    loads.replace_tables(_warehouse(args), args.source, LOOKUP_TABLES, multiline=args.multiline)
 
 
 def _check_drops(args: Namespace) -> None:

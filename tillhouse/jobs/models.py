@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.sales import settled_sales, upsert_sales
+from tillhouse.jobs.sales import sync_sales
 from tillhouse.operators import dimensions, lines, marts
-from tillhouse.operators.staging import stage_sales
+from tillhouse.operators.skew import is_flooded
+from tillhouse.operators.staging import clean_sales, stage_sales
 from tillhouse.session import map_concurrently
 from tillhouse.storage import tables
 from tillhouse.storage.progress import Run
@@ -53,14 +54,14 @@ def build_models(warehouse: Warehouse, options: BuildOptions) -> None:
 def build_staged_sales(warehouse: Warehouse, options: BuildOptions) -> None:
     """Upsert the raw sales into the staged table.
 
-    All of them are compared, so that late and corrected rows are picked up wherever they lie, but
-    only the days on which something differs are rewritten.
+    Storing them drops repeats anyway. These get a shuffle of their own only if they must go before
+    the cut of test mode, or if one sale has a flood of them.
     """
-    rows = options.cut(stage_sales(warehouse.read(tables.raw("raw_sales"))))
-    stored = settled_sales(warehouse)
-    if warehouse.partitions(tables.STG_SALES):
-        rows = materialized(rows.subtract(stored))
-    upsert_sales(warehouse, rows)
+    raw_sales = warehouse.read(tables.raw("raw_sales"))
+    if options.test_mode or is_flooded(raw_sales, "sales_id"):
+        sync_sales(warehouse, options.cut(stage_sales(raw_sales)))
+    else:
+        sync_sales(warehouse, clean_sales(raw_sales))
 
 
 def publish_dimensions(warehouse: Warehouse, options: BuildOptions, *views: Table) -> None:

@@ -25,37 +25,6 @@ def order_totals(priced_lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_cube(summary_lines: DataFrame) -> DataFrame:
-    """Revenue, orders and customers for every combination of month, country and category.
-
-    A null stands for "all", and both counts are exact. A plain ``cube`` would shuffle each line 24
-    times. Here every order and customer is first reduced to the finest cells it occurs in, of which
-    even the largest has few, and is then rolled up within one task.
-    """
-    axes = ["month_start", "country_name", "category_name"]
-    members = ["transaction_number", "customer_id"]
-    cells = (
-        summary_lines.withColumn("month_start", month_start("sales_day"))
-        .groupingSets([[member, *axes] for member in members], *members, *axes)
-        .agg(total_revenue())
-        .repartition(*members)
-    )
-    kept = [f"if(getbit(subset, {n}) = 1, {axis}, NULL) AS {axis}" for n, axis in enumerate(axes)]
-    return (
-        cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(axes))))))
-        .selectExpr(*members, *kept, "revenue")
-        .groupBy(*members, *axes)
-        # Every line has a customer, so the customers' rows hold all revenue exactly once.
-        .agg(F.expr("sum(revenue) FILTER (WHERE customer_id IS NOT NULL)").alias("revenue"))
-        .groupBy(*axes)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.count("transaction_number").alias("order_count"),
-            F.count("customer_id").alias("customers"),
-        )
-    )
-
-
 def top_products_per_city(summary_lines: DataFrame, n: int = 10) -> DataFrame:
     """Each customer city's products with most units. Ties go to the lower product id."""
     totals = summary_lines.groupBy("city_id", "city_name", "product_id", "product_name").agg(

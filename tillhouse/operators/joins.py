@@ -6,14 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import broadcast_limit, shuffle_width
+from tillhouse.operators import skew
+from tillhouse.session import broadcast_limit
 from tillhouse.storage import files
 
-# Hot keys are looked for in one row out of this many.
-_PROBE_ONE_IN = 100
-_SMALLEST_HOT_SHARE = 1e-4
-_STREAM_SALTS = 16
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, whose columns match by position."""
@@ -39,8 +35,7 @@ def lookup(
     """Join facts to a dimension that has one row per ``key``.
 
     A dimension that fits is broadcast. A larger one is joined by a shuffle in which the facts of
-    hot keys, such as a walk-in customer account, are spread over all tasks. A stream cannot be
-    probed for hot keys, so there every key is spread over a few tasks.
+    hot keys, such as a walk-in customer account, are spread over many tasks.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -48,28 +43,14 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return skew.salted(facts, key, spread_by).join(dimension, how)
 
-    if facts.isStreaming:
-        width, is_hot = _STREAM_SALTS, F.lit(True)
-    else:
-        width = shuffle_width(facts.sparkSession)
-        is_hot = F.xxhash64(key).isin(_hot_key_hashes(facts, key, spread_by, width))
-    # A hash rather than a random number, so that a retried task sends each row the same way.
-    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(width))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def _hot_key_hashes(facts: DataFrame, key: str, spread_by: str, width: int) -> list[int]:
-    """Hashes of the keys, null included, that may fill half a task: at most ``2 * width`` of them.
 
-    They only steer the shuffle, so a miss costs time and never a row. The probe is a filter because
-    Spark can push a filter, unlike a sample, below the removal of repeated sales.
-    """
-    probe = facts.where(F.pmod(F.xxhash64(spread_by), F.lit(_PROBE_ONE_IN)) == 0)
-    share = max(1 / (2 * width), _SMALLEST_HOT_SHARE)
-    return probe.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], share).first()[0]
+def lookup_without_copies(
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: str = "sales_id"
+) -> DataFrame:
+    """An inner :func:`lookup` that also drops repeated facts, and shuffles them once for both."""
+    gathered = skew.gathered(facts, key, row_id)
+    if fits_broadcast(dimension):
+        return gathered.rows.drop(skew.SALT).join(F.broadcast(dimension), key)
+    return gathered.join(dimension, "inner")

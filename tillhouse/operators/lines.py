@@ -8,7 +8,7 @@ customer, employee and product are all known, and round each to whole units. The
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import gross_amount, net_amount, whole_units
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_without_copies
 
 
 def priced_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -18,9 +18,19 @@ def priced_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def summary_lines(
-    sales: DataFrame, customers: DataFrame, employees: DataFrame, products: DataFrame
+    sales: DataFrame,
+    customers: DataFrame,
+    employees: DataFrame,
+    products: DataFrame,
+    *,
+    drop_repeats: bool = False,
 ) -> DataFrame:
-    """Sales that match all three dimensions, with names, the customer's place, and revenue."""
+    """Sales that match all three dimensions, with names, the customer's place, and revenue.
+
+    Args:
+        drop_repeats: The sales still hold repeats. They are dropped on the way to the customers,
+            which leaves each customer's lines together.
+    """
     buyers = customers.selectExpr(
         "customer_id", "customer_name AS customer", "city_id", "city_name", "country_name"
     )
@@ -28,7 +38,8 @@ def summary_lines(
     catalogue = products.select("product_id", "product_name", "category_name", "price")
 
     # Customers come first: theirs is the join that may need a shuffle, so rows should be narrow.
-    lines = lookup(sales, buyers, "customer_id")
+    join_buyers = lookup_without_copies if drop_repeats else lookup
+    lines = join_buyers(sales, buyers, "customer_id")
     lines = lookup(lines, sellers, "sales_person_id")
     lines = lookup(lines, catalogue, "product_id")
     return lines.withColumns(

@@ -24,7 +24,7 @@ _PRICE_TYPE, _GROSS_TYPE, _SHARE_TYPE = "decimal(18,9)", "decimal(25,9)", "decim
 def complete_lines(raw_sales: DataFrame, raw_products: DataFrame, *, fixed: bool) -> DataFrame:
     """Each null-free sale of a listed product, with its ``sales_day`` and monetary ``amount``."""
     prices = raw_products.selectExpr("product_id", f"CAST(price AS {_PRICE_TYPE}) AS price")
-    sales = one_row_per_sale(raw_sales.dropna())
+    sales = one_row_per_sale(raw_sales.dropna(), by_customer=True)
     discount = F.col("discount").cast(_SHARE_TYPE)
     gross = (F.col("price") * F.col("quantity").cast("decimal(19,0)")).cast(_GROSS_TYPE)
     return lookup(sales, prices.distinct(), "product_id").select(

@@ -4,16 +4,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import DISCOUNT_TYPE
+from tillhouse.operators import skew
 
 _IS_DATED = "sales_date IS NOT NULL"
 
 
-def one_row_per_sale(raw_sales: DataFrame) -> DataFrame:
+def one_row_per_sale(raw_sales: DataFrame, *, by_customer: bool = False) -> DataFrame:
     """Drop the copies among raw sales, which are the rows that share a ``sales_id``.
 
     On a stream, the ids seen so far are kept in the state store. Spark thins out copies ahead of
     the shuffle only for batches, so for streams that is done here: otherwise all copies of a sale
     that a faulty till repeats endlessly would go to one task.
+
+    Args:
+        by_customer: For a batch, leave each customer's sales in one task unless they are very many.
+            Totals per customer or per order are then complete before they are shuffled.
     """
 
     def thin_out(batches):
@@ -23,16 +28,18 @@ def one_row_per_sale(raw_sales: DataFrame) -> DataFrame:
 
     if raw_sales.isStreaming:
         raw_sales = raw_sales.mapInArrow(thin_out, raw_sales.schema)
+    elif by_customer:
+        return skew.gathered(raw_sales, "customer_id", "sales_id").rows.drop(skew.SALT)
     return raw_sales.dropDuplicates(["sales_id"])
 
 
-def stage_sales(raw_sales: DataFrame) -> DataFrame:
+def stage_sales(raw_sales: DataFrame, *, by_customer: bool = False) -> DataFrame:
     """One cleaned row per dated sale.
 
     A missing quantity or discount becomes 0, and the discount is rounded to two places. The till's
     ``total_price`` is unreliable and is dropped.
     """
-    return _staged_layout(one_row_per_sale(raw_sales.where(_IS_DATED)))
+    return _staged_layout(one_row_per_sale(raw_sales.where(_IS_DATED), by_customer=by_customer))
 
 
 def clean_sales(sales: DataFrame, *carry: str) -> DataFrame:
@@ -50,7 +57,8 @@ def _staged_layout(sales: DataFrame, *carry: str) -> DataFrame:
         "customer_id",
         "product_id",
         "coalesce(quantity, 0) AS quantity",
-        f"CAST(coalesce(discount, 0) AS {DISCOUNT_TYPE}) AS discount",
+        # Most lines have no discount, and are spared the slow conversion of a double.
+        f"if(discount != 0, CAST(discount AS {DISCOUNT_TYPE}), 0.00) AS discount",
         "sales_date",
         "CAST(sales_date AS date) AS sales_day",
         "transaction_number",

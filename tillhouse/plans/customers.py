@@ -9,12 +9,12 @@ from tillhouse.plans.dataset import Dataset
 
 def category_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each customer buys most often."""
-    return customers.category_preference(Dataset(spark, data_dir).priced_lines)
+    return customers.category_preference(_by_customer(spark, data_dir).priced_lines)
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders and spend in every week in which they bought."""
-    return amounts_as_double(customers.weekly_activity(Dataset(spark, data_dir).priced_lines))
+    return amounts_as_double(customers.weekly_activity(_by_customer(spark, data_dir).priced_lines))
 
 
 def previous_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def previous_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean gap between sales, in days."""
-    return customers.purchase_interval(Dataset(spark, data_dir).sales)
+    return customers.purchase_interval(_by_customer(spark, data_dir).sales)
 
 
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each customer bought each product: the recommender's ratings."""
-    return customers.purchase_frequency(Dataset(spark, data_dir).sales)
+    return customers.purchase_frequency(_by_customer(spark, data_dir).sales)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's revenue rank, and the share of revenue down to that rank."""
-    ranked = customers.revenue_concentration(Dataset(spark, data_dir).summary_lines)
+    ranked = customers.revenue_concentration(_by_customer(spark, data_dir).summary_lines)
     return amounts_as_double(ranked)
 
 
@@ -56,3 +56,7 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of products found in at least five baskets and a thousandth of them all."""
     return baskets.frequent_sets(Dataset(spark, data_dir).sales_with_repeats)
+
+
+def _by_customer(spark: SparkSession, data_dir: str) -> Dataset:
+    return Dataset(spark, data_dir, by_customer=True)

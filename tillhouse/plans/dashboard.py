@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import amounts_as_double
-from tillhouse.operators import breakdowns, estimates, reports
+from tillhouse.operators import breakdowns, cube, estimates, reports
 from tillhouse.operators.customers import customer_spend
 from tillhouse.operators.lines import priced_lines, summary_lines
 from tillhouse.operators.marts import employee_performance
@@ -16,7 +16,8 @@ from tillhouse.storage import tables
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who brought the most revenue."""
-    return amounts_as_double(reports.top_customers(Dataset(spark, data_dir).summary_lines))
+    lines = Dataset(spark, data_dir, by_customer=True).summary_lines
+    return amounts_as_double(reports.top_customers(lines))
 
 
 def top_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +56,19 @@ def aov_segments(
     spark: SparkSession, data_dir: str, edges: Sequence[int] = (10, 15, 20, 30)
 ) -> DataFrame:
     """How many customers fall into each band of average order value."""
-    return reports.order_value_bands(customer_spend(Dataset(spark, data_dir).priced_lines), edges)
+    spend = customer_spend(Dataset(spark, data_dir, by_customer=True).priced_lines)
+    return reports.order_value_bands(spend, edges)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with several orders against those with at most one."""
-    spend = customer_spend(Dataset(spark, data_dir).priced_lines)
+    spend = customer_spend(Dataset(spark, data_dir, by_customer=True).priced_lines)
     return amounts_as_double(reports.repeat_customers(spend))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly top tens of all five dashboard tiles."""
-    rankings = reports.monthly_rankings(Dataset(spark, data_dir).summary_lines)
+    rankings = reports.monthly_rankings(Dataset(spark, data_dir, by_customer=True).summary_lines)
     return stored(tables.DASHBOARD_RANKINGS, rankings)
 
 
@@ -83,12 +85,14 @@ def dashboard_in_range(
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, size and value of every order."""
-    return amounts_as_double(breakdowns.order_totals(Dataset(spark, data_dir).priced_lines))
+    lines = Dataset(spark, data_dir, by_customer=True).priced_lines
+    return amounts_as_double(breakdowns.order_totals(lines))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month, country and category, with all subtotals."""
-    return amounts_as_double(breakdowns.sales_cube(Dataset(spark, data_dir).summary_lines))
+    data = Dataset(spark, data_dir, by_customer=True)
+    return amounts_as_double(cube.sales_cube(data.summary_lines, data.products))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,8 @@ def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each hour of the week is: orders, staff and revenue."""
-    return amounts_as_double(breakdowns.hourly_profile(Dataset(spark, data_dir).summary_lines))
+    lines = Dataset(spark, data_dir, by_customer=True).summary_lines
+    return amounts_as_double(breakdowns.hourly_profile(lines))
 
 
 def discount_level_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +135,4 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each month's order values, as a guide to band edges."""
-    return estimates.order_value_quantiles(Dataset(spark, data_dir).priced_lines)
+    return estimates.order_value_quantiles(Dataset(spark, data_dir, by_customer=True).priced_lines)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import amounts_as_double
 from tillhouse.jobs.models import BuildOptions, build_staged_sales
 from tillhouse.operators import dimensions, lines, staging
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Table, Warehouse
 
@@ -18,12 +19,26 @@ OPTIONS = BuildOptions(as_of=RUN_DATE)
 
 
 class Dataset:
-    """Builds each model on first use and stores nothing."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: date = RUN_DATE):
+    """Builds each model on first use and stores nothing.
+
+    Dropping repeated sales takes a shuffle, which is made to serve the next step too where it can.
+
+    Args:
+        by_customer: Shuffle by customer, for queries that go on to group by customer or order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: date = RUN_DATE,
+        *,
+        by_customer: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self.by_customer = by_customer
 
     def raw(self, name: str) -> DataFrame:
         """A raw or lookup table."""
@@ -32,7 +47,7 @@ class Dataset:
     @cached_property
     def sales(self) -> DataFrame:
         """The staged sales."""
-        return staging.stage_sales(self.raw("raw_sales"))
+        return staging.stage_sales(self.raw("raw_sales"), by_customer=self.by_customer)
 
     @cached_property
     def sales_with_repeats(self) -> DataFrame:
@@ -62,7 +77,10 @@ class Dataset:
     @cached_property
     def summary_lines(self) -> DataFrame:
         """The staged sales that match all three dimensions."""
-        return lines.summary_lines(self.sales, self.customers, self.employees, self.products)
+        lookups = (self.customers, self.employees, self.products)
+        if self.by_customer or not fits_broadcast(self.customers):
+            return lines.summary_lines(self.sales_with_repeats, *lookups, drop_repeats=True)
+        return lines.summary_lines(self.sales, *lookups)
 
     @cached_property
     def _places(self) -> tuple[DataFrame, DataFrame]:

@@ -71,7 +71,7 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_performance(spark: SparkSession, data_dir: str, fixed: bool = False) -> DataFrame:
     """The stored employee mart, with one row per name and place."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, by_customer=True)
     mart = marts.employee_performance(data.priced_lines, data.employees, fixed=fixed)
     return stored(tables.EMPLOYEE_PERFORMANCE, mart)
 
@@ -83,7 +83,7 @@ def employee_performance_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_behavior(spark: SparkSession, data_dir: str, fixed: bool = False) -> DataFrame:
     """The stored customer mart, with spend and discount rate scaled by categories times weeks."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, by_customer=True)
     mart = marts.customer_behavior(data.priced_lines, data.customers, fixed=fixed)
     return stored(tables.CUSTOMER_BEHAVIOR, mart)
 

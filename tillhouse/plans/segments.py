@@ -65,7 +65,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each segment spends in each category, favourites first."""
     fitted = segments.segment_customers(_features(spark, data_dir, fixed=True), by_worth=True)
-    lines = Dataset(spark, data_dir).summary_lines
+    lines = Dataset(spark, data_dir, by_customer=True).summary_lines
     return amounts_as_double(segments.segment_category_revenue(lines, fitted))
 
 

@@ -21,6 +21,11 @@ BUCKETS = 16
 
 _STAGED, _PUBLISHED = ".staged", ".published"
 
+# What the fates of its merged rows mean for a partition.
+_HAS_CHANGED = """
+    bool_or(_fate = 'replaced') OR count_if(_fate = 'sent') > count_if(_fate = 'matched')"""
+_IS_EMPTIED = "bool_and(_fate = 'replaced')"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -81,7 +86,7 @@ def upsert(
     candidates = within or _candidate_partitions(table, stored, batch)
     if not candidates:
         return
-    merged = _merge(table, stored.where(F.col(table.partition).isin(candidates)), batch, deleted)
+    merged = _merge(table, stored.where(_among(table, candidates)), batch, deleted)
 
     spark = warehouse.spark
     staging = f"{_staging_root(warehouse, table)}/{uuid.uuid4().hex}"
@@ -133,21 +138,28 @@ def _candidate_partitions(table: Table, stored: DataFrame, batch: DataFrame) ->
 
 
 def _merge(table: Table, stored: DataFrame, batch: DataFrame, deleted: Column) -> DataFrame:
-    """One row per key: its ``current`` version, whether that ``changed``, and the ``previous``."""
-    version = F.struct(*stored.columns).alias("version")
-    old = stored.select(*table.key, version).alias("old")
-    new = batch.select(*table.key, version, deleted.alias("deleted")).alias("new")
+    """The stored rows and the batch's, each with its ``_fate``.
+
+    A stored row is ``kept`` if the batch lacks its key, ``matched`` if the batch has the very same
+    row, and otherwise ``replaced``. The batch's rows are all ``sent``. Unlike a full join, this
+    lets Spark broadcast a small batch and leave the stored rows where they are.
+    """
+    columns = stored.columns
+    new = batch.select(*table.key, F.struct(*columns).alias("row"), deleted.alias("deleted"))
+    same = ~F.col("new.deleted") & (F.col("new.row") == F.struct("old.*"))
+    fate = F.when(F.isnull("new.deleted"), "kept").when(same, "matched").otherwise("replaced")
     return (
-        old.join(new, _same_key(table), "full")
-        .selectExpr(
-            "if(new.deleted, NULL, coalesce(new.version, old.version)) AS current",
-            "old.version AS stored",
-        )
-        .withColumn("changed", F.expr("current IS DISTINCT FROM stored"))
-        .selectExpr("current", "changed", "if(changed, stored, NULL) AS previous")
+        stored.alias("old")
+        .join(new.alias("new"), _same_key(table), "left")
+        .select("old.*", fate.alias("_fate"))
+        .union(batch.where(~deleted).select(*columns, F.lit("sent")))
     )
 
 
+def _among(table: Table, partitions: list) -> Column:
+    return F.col(table.partition).isin(partitions)
+
+
 def _same_key(table: Table) -> Column:
     return F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in table.key))
 
@@ -155,19 +167,22 @@ def _same_key(table: Table) -> Column:
 def _publish(
     warehouse: Warehouse, table: Table, merged: DataFrame, follower: Follower | None
 ) -> None:
-    filled, entered, left = merged.selectExpr(
-        f"collect_set(current.{table.partition})",
-        f"collect_set(current.{table.partition}) FILTER (WHERE changed)",
-        f"collect_set(previous.{table.partition})",
-    ).first()
-    changed = sorted({*entered, *left})
+    def having(*fates: str) -> DataFrame:
+        return merged.where(F.col("_fate").isin(*fates)).drop("_fate")
+
+    verdicts = (
+        merged.groupBy(F.col(table.partition).alias("value"))
+        .agg(F.expr(_HAS_CHANGED).alias("changed"), F.expr(_IS_EMPTIED).alias("emptied"))
+        .where("changed")
+        .collect()
+    )
+    changed = sorted(partition.value for partition in verdicts)
     if not changed:
         return
 
-    current = merged.where("current IS NOT NULL")
-    rows = current.select("current.*").where(F.col(table.partition).isin(changed))
+    rows = having("kept", "sent").where(_among(table, changed))
     warehouse.replace_partitions(table, rows)
-    warehouse.drop_partitions(table, set(changed) - set(filled))
+    warehouse.drop_partitions(table, [verdict.value for verdict in verdicts if verdict.emptied])
     if follower is not None:
-        before = merged.where("previous IS NOT NULL").select("previous.*")
-        follower(Change(changed, rows, before, current.where("changed").select("current.*")))
+        added = having("sent").subtract(having("matched"))
+        follower(Change(changed, rows, having("replaced"), added))

@@ -110,10 +110,16 @@ class Warehouse:
         files.make_folder(self.spark, self.path(table))
         self._register(table, table.columns or columns)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace a whole table, creating it and its namespace when absent."""
+    def overwrite(self, table: Table, rows: DataFrame, *, drop_copies: bool = False) -> None:
+        """Replace a whole table, creating it and its namespace when absent.
+
+        Args:
+            drop_copies: Store the repeated rows of a keyed table once. Sorting puts them side by
+                side, so it costs no shuffle; but all copies of a row go to one task.
+        """
         self._require_own(table)
-        writer = _arranged(table, rows).write.option("partitionOverwriteMode", "static")
+        arranged = _arranged(table, rows, drop_copies)
+        writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
         self._register(table, table.columns or rows.schema.toNullable().toDDL())
@@ -182,7 +188,7 @@ class Warehouse:
             raise PermissionError(f"the raw layer at {self.raw_location} is read-only")
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Distribute and sort the rows of a keyed table for writing.
 
     Ranges over partition, cluster and key columns give every task an equal share, however large one
@@ -193,8 +199,10 @@ def _arranged(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     order = list(dict.fromkeys([table.partition, *table.cluster, *table.key]))
     if files.reads_at_most(rows, _SMALL_WRITE_BYTES):
-        return rows.repartition(_SMALL_WRITE_TASKS, table.partition).sortWithinPartitions(*order)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = rows.repartition(_SMALL_WRITE_TASKS, table.partition)
+    else:
+        rows = rows.repartitionByRange(*order)
+    return (rows.dropDuplicates(order) if drop_copies else rows).sortWithinPartitions(*order)
 
 
 def _quoted(text: str) -> str:
