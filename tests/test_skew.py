@@ -62,8 +62,9 @@ def test_only_hot_customers_are_split_among_tasks(spark):
     assert rows_of(split, "customer_id") == [(1,), (None,)]
 
 
-def test_one_shuffle_drops_copies_and_joins_a_large_dimension(spark):
-    raw = raw_sales(spark, 0)
+@pytest.mark.parametrize("kept", ["true", "customer_id > 1"], ids=["hot keys", "no hot key"])
+def test_one_shuffle_drops_copies_and_joins_a_large_dimension(spark, kept):
+    raw = raw_sales(spark, 0).where(kept)
     customers = materialized(spark.range(900).selectExpr("id AS customer_id", "-id AS label"))
     joined = lookup_without_copies(raw, customers, "customer_id")
     # One for the sales and one for the customers.

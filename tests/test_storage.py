@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import in_order, local_path, rows_of, settings
 from tillhouse.storage.scratch import checkpoint_folder, materialized, scratch_scope
 from tillhouse.storage.upsert import upsert
-from tillhouse.storage.warehouse import GOLD, RAW, SILVER, Table, Warehouse
+from tillhouse.storage.warehouse import GOLD, RAW, SILVER, Table, UnfinishedTableError, Warehouse
 
 STOCK = Table(
     SILVER, "stock", "item bigint, shelf int, label string", ("item",), "shelf", cluster=("label",)
@@ -63,6 +63,18 @@ def test_reading_a_table_that_was_never_made_fails(warehouse):
     assert warehouse.read(STOCK).isEmpty()
 
 
+def test_a_table_whose_overwrite_failed_is_refused_until_it_is_rebuilt(spark, warehouse):
+    warehouse.overwrite(NOTES, spark.range(2))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.overwrite(NOTES, spark.range(2).where("assert_true(id = 0, 'disk full') IS NULL"))
+    with pytest.raises(UnfinishedTableError):
+        warehouse.read(NOTES)
+    with pytest.raises(UnfinishedTableError):
+        warehouse.append(NOTES, spark.range(1))
+    warehouse.overwrite(NOTES, spark.range(3))
+    assert warehouse.read(NOTES).count() == 3
+
+
 def test_a_borrowed_raw_layer_is_read_only(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "own"), raw_location=str(tmp_path / "theirs"))
     with pytest.raises(PermissionError):

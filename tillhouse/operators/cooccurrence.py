@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import deal_tiles
 from tillhouse.session import shuffle_width
 from tillhouse.storage.scratch import materialized
 
@@ -84,8 +85,7 @@ def pair_counts(sets: ProductSets, entries_per_tile: int = ENTRIES_PER_TILE) ->
         "other_products",
     )
     return (
-        # One task per tile: going by their bytes, Spark would pile many onto one.
-        tiled.repartitionById(block_pairs * shards, "tile")
+        deal_tiles(tiled, block_pairs * shards)
         .groupBy("tile")
         .applyInArrow(_tile_multiplier(), "low bigint, high bigint, groups bigint")
         .groupBy("low", "high")

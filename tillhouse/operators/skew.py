@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import nested_literal
 from tillhouse.session import shuffle_width
 
 SALT = "_salt"
@@ -22,21 +23,21 @@ _FEWEST_HOT_ROWS = 10
 # Salts are hashed to tasks, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 32
 _STREAM_SALTS = 16
+# Tiles get at most this many tasks for each partition of an ordinary shuffle.
+_TILE_WAVES = 4
 
 
 @dataclass(frozen=True)
 class Salted:
-    """Rows with a salt column that splits each hot value of ``key`` in ``salts`` parts."""
+    """Rows with a salt column that splits each value of ``key`` in ``salts`` parts, mostly one."""
 
     rows: DataFrame
     key: str
-    is_hot: Column
-    salts: int
+    salts: Column
 
     def join(self, dimension: DataFrame, how: str) -> DataFrame:
-        """Join by key and salt. Only the dimension's hot rows are copied, once for every salt."""
-        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        copied = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Join by key and salt. A dimension's row is copied once for each of its salts."""
+        copied = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
         return self.rows.join(copied, [self.key, SALT], how).drop(SALT)
 
 
@@ -47,11 +48,11 @@ def salted(rows: DataFrame, key: str, spread_by: str) -> Salted:
         spread_by: A column that has many different values for any one key.
     """
     if rows.isStreaming:
-        return _with_salt(rows, key, spread_by, F.lit(True), _STREAM_SALTS)
+        return _with_salt(rows, key, spread_by, F.lit(_STREAM_SALTS))
     # Spark can push a filter, unlike a sample, below the shuffles that may have made the rows.
     probe = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(_PROBE_ONE_IN)) == 0)
     [hot_keys] = _hot_values(probe, [key])
-    return _with_salt_for(rows, key, spread_by, hot_keys)
+    return _with_salt(rows, key, spread_by, _salts(key, hot_keys))
 
 
 def gathered(rows: DataFrame, key: str, row_id: str) -> Salted:
@@ -64,9 +65,9 @@ def gathered(rows: DataFrame, key: str, row_id: str) -> Salted:
     hot_keys, floods = _hot_values(_sample(rows), [key, row_id])
     if floods:
         rows = rows.dropDuplicates([row_id])
-    spread = _with_salt_for(rows, key, row_id, hot_keys)
+    spread = _with_salt(rows, key, row_id, _salts(key, hot_keys))
     distinct = spread.rows.repartition(key, SALT).dropDuplicates([row_id, key, SALT])
-    return Salted(distinct, key, spread.is_hot, spread.salts)
+    return Salted(distinct, key, spread.salts)
 
 
 def is_flooded(rows: DataFrame, row_id: str) -> bool:
@@ -75,12 +76,21 @@ def is_flooded(rows: DataFrame, row_id: str) -> bool:
     return bool(floods)
 
 
+def deal_tiles(rows: DataFrame, tiles: int) -> DataFrame:
+    """Deal rows out to tasks in turn, by the number of their ``tile``.
+
+    A tile is far more work than its bytes suggest, so Spark would pile many onto one task.
+    """
+    tasks = min(tiles, _TILE_WAVES * shuffle_width(rows.sparkSession))
+    return rows.repartitionById(tasks, "tile")
+
+
 def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / _PROBE_ONE_IN, _PROBE_SEED)
 
 
 def _hot_values(probe: DataFrame, columns: Sequence[str]) -> list[dict[int, float]]:
-    """Per column, the hashes of the values that would fill half a task, with the tasks they fill."""
+    """Per column, the hashes of values that would fill half a task, with the tasks they fill."""
     width = shuffle_width(probe.sparkSession)
     share = max(1 / (2 * width), _SMALLEST_HOT_SHARE)
     hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "hash")
@@ -101,12 +111,16 @@ def _hot_values(probe: DataFrame, columns: Sequence[str]) -> list[dict[int, floa
     return hot
 
 
-def _with_salt_for(rows: DataFrame, key: str, spread_by: str, hot: dict[int, float]) -> Salted:
-    salts = round(_SALTS_PER_TASK * max(hot.values(), default=1))
-    return _with_salt(rows, key, spread_by, F.xxhash64(key).isin(list(hot)), salts)
+def _salts(key: str, hot: dict[int, float]) -> Column:
+    """The salts of each value, in proportion to its rows: in all, a fixed number per task."""
+    salts = [round(_SALTS_PER_TASK * tasks) for tasks in hot.values()]
+    by_hash = F.map_from_arrays(
+        nested_literal(list(hot), "array<bigint>"), nested_literal(salts, "array<int>")
+    )
+    # Spark searches a map entry by entry, so only hot values are looked up in it.
+    return F.when(F.xxhash64(key).isin(list(hot)), by_hash[F.xxhash64(key)]).otherwise(1)
 
 
-def _with_salt(rows: DataFrame, key: str, spread_by: str, is_hot: Column, salts: int) -> Salted:
+def _with_salt(rows: DataFrame, key: str, spread_by: str, salts: Column) -> Salted:
     # A hash rather than a random number, so that a retried task sends each row the same way.
-    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    return Salted(rows.withColumn(SALT, salt), key, is_hot, salts)
+    return Salted(rows.withColumn(SALT, F.pmod(F.hash(spread_by), salts)), key, salts)

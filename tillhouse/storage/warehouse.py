@@ -20,6 +20,10 @@ _SMALL_WRITE_BYTES = 16 * 2**20
 _SMALL_WRITE_TASKS = 16
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table is being replaced, or the job that was replacing it has failed."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The name and layout of a stored table or view.
@@ -85,7 +89,7 @@ class Warehouse:
 
     def is_complete(self, table: Table) -> bool:
         """Whether :meth:`overwrite` has written the table to the end."""
-        return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE_MARKER}")
+        return files.exists(self.spark, self._marker(table))
 
     def partitions(self, table: Table) -> list[str]:
         """The values of a table's partition column, as they stand in its folder names."""
@@ -98,7 +102,9 @@ class Warehouse:
 
         Raises:
             FileNotFoundError: If it has been neither created nor published.
+            UnfinishedTableError: If it is half replaced, and would pass for empty or short.
         """
+        self._require_finished(table)
         self._register(table, table.columns)
         rows = self.spark.table(self.catalog_name(table))
         # The catalog moves a partition column to the end.
@@ -107,8 +113,11 @@ class Warehouse:
     def create(self, table: Table, columns: str | None = None) -> None:
         """Create an empty table, and its namespace, unless it is there already."""
         self._require_own(table)
+        self._require_finished(table)
         files.make_folder(self.spark, self.path(table))
         self._register(table, table.columns or columns)
+        if not table.partition:
+            files.touch(self.spark, self._marker(table))
 
     def overwrite(self, table: Table, rows: DataFrame, *, drop_copies: bool = False) -> None:
         """Replace a whole table, creating it and its namespace when absent.
@@ -123,7 +132,7 @@ class Warehouse:
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
         self._register(table, table.columns or rows.schema.toNullable().toDDL())
-        files.touch(self.spark, f"{self.path(table)}/{_COMPLETE_MARKER}")
+        files.touch(self.spark, self._marker(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it and its namespace when absent."""
@@ -147,6 +156,7 @@ class Warehouse:
     def publish_view(self, view: Table, query: str, **sources: Table) -> None:
         """Publish a query as a catalog view. Its ``{placeholders}`` name the ``sources``."""
         for table in sources.values():
+            self._require_finished(table)
             self._register(table, table.columns)
         self._create_namespace(view.layer)
         text = query.format(**{alias: self.catalog_name(table) for alias, table in sources.items()})
@@ -183,6 +193,16 @@ class Warehouse:
     def _is_borrowed(self, table: Table) -> bool:
         return table.layer == RAW and self.raw_location is not None
 
+    def _marker(self, table: Table) -> str:
+        return f"{self.path(table)}/{_COMPLETE_MARKER}"
+
+    def _require_finished(self, table: Table) -> None:
+        """Partitioned tables are exempt: they are mended by the next upsert or load."""
+        if table.partition or self._is_borrowed(table) or self.is_complete(table):
+            return
+        if files.exists(self.spark, self.path(table)):
+            raise UnfinishedTableError(f"{table.name} is half written; run its job again")
+
     def _require_own(self, table: Table) -> None:
         if self._is_borrowed(table):
             raise PermissionError(f"the raw layer at {self.raw_location} is read-only")
