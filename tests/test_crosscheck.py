@@ -5,10 +5,19 @@ import pytest
 from tests.support import assert_matches_sql, settings
 from tillhouse.plans.catalog import QUERIES
 from tillhouse.plans.crosscheck import statements
+from tillhouse.sources.schemas import STANDARD
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in STANDARD.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_generated_tables(spark, small_dir, name):
     assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
@@ -19,6 +28,17 @@ def test_edge_cases(spark, edge_dir, name):
     assert_matches_sql(QUERIES[name](spark, edge_dir), edge_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, empty_dir, STATEMENTS[name])
+    elif name == "recommender_tuning":
+        assert {trial.tested_customers for trial in result.collect()} == {0}
+    else:
+        assert result.isEmpty()
+
+
 @pytest.mark.parametrize(
     "name", ["sales_summary", "sales_exclusion_audit", "mart_reconciliation", "frequent_baskets"]
 )

@@ -65,6 +65,20 @@ def test_daily_job_builds_everything_and_a_rerun_changes_nothing(spark, warehous
     assert not warehouse.read(tables.RECOMMENDATION_MART).isEmpty()
 
 
+def test_a_later_export_brings_new_prices_and_corrections_to_the_marts(warehouse, tmp_path):
+    export = edge_cases.write_export(tmp_path / "export")
+    daily.daily_refresh(warehouse, export, OPTIONS)
+    # Only sale 1 is exported again, on another day and with two apples, which now cost 10.
+    write_file(tmp_path / "export" / "sales.csv", "header", "1,1,1,1,2,0,0,2024-01-07 09:00:00,T1")
+    write_file(tmp_path / "export" / "products.csv", "header", "1,Apple,10,1,,,,,")
+    daily.daily_refresh(warehouse, export, OPTIONS)
+
+    summary = warehouse.read(tables.SALES_SUMMARY)
+    assert rows_of(summary, "sales_id", "net_revenue") == [(1, 20), (2, 32), (9, -10)]
+    assert warehouse.read(tables.STG_SALES).count() == 12
+    assert "2024-01-06" not in warehouse.partitions(tables.STG_SALES)
+
+
 def test_a_missing_file_stops_the_daily_job_before_any_write(warehouse, tmp_path):
     write_file(tmp_path / "export" / "sales.csv", "header")
     with pytest.raises(FileNotFoundError, match="categories.csv, cities.csv"):

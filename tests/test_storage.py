@@ -2,6 +2,7 @@
 
 import random
 from contextlib import suppress
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,13 @@ def test_upserts_and_their_changes_match_a_dictionary(spark, warehouse):
         assert rows_of(warehouse.read(STOCK)) == in_order(mirror) == remaining
 
 
+def test_a_row_can_leave_the_day_of_an_unset_clock(spark, warehouse):
+    table = Table(SILVER, "visits", "id bigint, day date", ("id",), "day")
+    for day in (date.min, date(2024, 3, 1)):
+        upsert(warehouse, table, spark.createDataFrame([(1, day)], table.columns))
+    assert rows_of(warehouse.read(table)) == [(1, date(2024, 3, 1))]
+
+
 def test_upsert_keeps_rows_that_were_appended(spark, warehouse):
     warehouse.append(STOCK, stock(spark, (1, 1, "a")))
     upsert(warehouse, STOCK, stock(spark, (2, 2, "b")))

@@ -6,13 +6,16 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from tillhouse.jobs import daily, loads, models, sales, weekly
+from pyspark.sql import DataFrame
+
+from tillhouse.jobs import audit, daily, dashboard, loads, models, sales, weekly
 from tillhouse.operators.staging import stage_sales
 from tillhouse.plans.catalog import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.landing import missing_files
 from tillhouse.sources.schemas import LOOKUP_TABLES, STANDARD
 from tillhouse.storage import tables
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import deliveries as delivery_streams
 from tillhouse.streaming import sales as sales_streams
@@ -34,7 +37,10 @@ _OPTIONS = {
     "--name": {"help": "prefix of the warehouse's namespaces in the catalog"},
     "--raw": {"help": "a folder of raw Parquet tables to use as a read-only raw layer"},
     "--source": {"required": True, "help": "the folder to read from"},
-    "--output": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
+    "--output": {"help": "a new folder for the result; without it, the first rows are shown"},
+    "--format": {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "included"},
+    "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "included"},
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
     "--as-of": {"type": date.fromisoformat, "help": "the run date; today by default"},
     "--fixed": {"action": "store_true", "help": "use the corrected marts and segments"},
@@ -44,10 +50,12 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that a batch takes"},
     "stream": {"choices": ["landing", *_STREAMS]},
+    "report": {"choices": list(dashboard.REPORTS)},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--warehouse", "--name")
 _MODELS = ("--as-of", "--fixed", "--test-mode")
+_OUTPUT = ("--output", "--format")
 _PACE = ("--interval", "--files-per-batch")
 
 
@@ -57,7 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     args.spark = build_session(f"tillhouse {args.command}")
-    args.run(args)
+    with scratch_scope(args.spark):
+        args.run(args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,12 +87,16 @@ def _parser() -> argparse.ArgumentParser:
     add("segment", _segment, *_WAREHOUSE, "--raw", "--fixed")
     add("recommend", _recommend, *_WAREHOUSE, "--raw", "--tune")
     add("start-totals", _start_totals, *_WAREHOUSE, "--raw")
+    add("dashboard", _dashboard, *_WAREHOUSE, "--raw")
+    add("report", _report, "report", *_WAREHOUSE, "--raw", "--first-day", "--last-day", *_OUTPUT)
+    add("audit", _audit, *_WAREHOUSE, "--raw")
     add("seed", _seed, "--source", *_WAREHOUSE, "--multiline")
     add("check-drops", _check_drops, "--source")
     add("load-drops", _load_drops, "--source", *_WAREHOUSE)
     add("quarantine", _quarantine, "--source", *_WAREHOUSE)
+    add("load-receipts", _load_receipts, "--source", *_WAREHOUSE)
     add("stream", _stream, "stream", "--source", *_WAREHOUSE, "--raw", *_PACE)
-    add("query", _query, "query", "--source", "--output")
+    add("query", _query, "query", "--source", *_OUTPUT)
     return parser
 
 
@@ -95,6 +108,21 @@ def _options(args: Namespace) -> models.BuildOptions:
     return models.BuildOptions(args.as_of or date.today(), args.fixed, args.test_mode)
 
 
+def _with_dimensions(args: Namespace) -> Warehouse:
+    """The warehouse with its views, which a catalog kept in memory forgets between commands."""
+    warehouse = _warehouse(args)
+    if missing := [view for view in models.DIMENSIONS if not warehouse.is_listed(view)]:
+        models.publish_dimensions(warehouse, _options(args), *missing)
+    return warehouse
+
+
+def _hand_over(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.save(args.output, args.format, header=True, escape='"')
+    else:
+        result.show(truncate=False)
+
+
 def _daily(args: Namespace) -> None:
     """Load a full CSV export, build the models and refit the recommendations."""
     warehouse, options = _warehouse(args), _options(args)
@@ -132,12 +160,29 @@ def _recommend(args: Namespace) -> None:
 
 def _start_totals(args: Namespace) -> None:
     """Build the daily revenue and customer totals, which every later upsert keeps current."""
-    warehouse = _warehouse(args)
-    models.publish_dimensions(warehouse, _options(args), tables.DIM_PRODUCTS)
+    warehouse = _with_dimensions(args)
     sales.start_daily_revenue(warehouse)
     sales.start_customer_totals(warehouse)
 
 
+def _dashboard(args: Namespace) -> None:
+    """Precompute the dashboard's monthly rankings and customer sketches."""
+    dashboard.refresh_dashboard(_with_dimensions(args))
+
+
+def _report(args: Namespace) -> None:
+    """Run a dashboard report on the stored sales of a range of days, or of all."""
+    period = dashboard.Period(_with_dimensions(args), args.first_day, args.last_day)
+    _hand_over(dashboard.REPORTS[args.report](period), args)
+
+
+def _audit(args: Namespace) -> None:
+    """Store the data quality checks and show how many sales the summary leaves out."""
+    warehouse = _with_dimensions(args)
+    audit.store_audits(warehouse)
+    audit.exclusion_totals(warehouse).show(truncate=False)
+
+
 def _seed(args: Namespace) -> None:
     """Replace the category, city and country lookups from CSV files."""
     loads.replace_tables(_warehouse(args), args.source, LOOKUP_TABLES, multiline=args.multiline)
@@ -162,23 +207,24 @@ def _quarantine(args: Namespace) -> None:
     loads.quarantine_drops(_warehouse(args), args.source)
 
 
+def _load_receipts(args: Namespace) -> None:
+    """Store nested till receipts, given as Parquet, as flat sale lines."""
+    receipts = args.spark.read.schema(STANDARD["receipt_records"]).parquet(args.source)
+    loads.load_receipts(_warehouse(args), receipts)
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from arriving files, going on from saved progress."""
-    warehouse = _warehouse(args)
     if args.stream == "landing":
+        warehouse = _warehouse(args)
         query = start_landing_load(warehouse, args.source, args.files_per_batch, args.interval)
     else:
         table, start = _STREAMS[args.stream]
-        models.publish_dimensions(warehouse, _options(args))
         arrivals = read_arrivals(args.spark, args.source, table, args.files_per_batch)
-        query = start(warehouse, arrivals, args.interval)
+        query = start(_with_dimensions(args), arrivals, args.interval)
     query.awaitTermination()
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of raw Parquet tables."""
-    result = QUERIES[args.query](args.spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _hand_over(QUERIES[args.query](args.spark, args.source), args)

@@ -1,4 +1,4 @@
-"""Literals for small nested values."""
+"""Literals for text in SQL statements and for small nested values."""
 
 import json
 
@@ -13,3 +13,9 @@ def nested_literal(value: list | dict, data_type: str) -> Column:
     each, and generated code stays the same when only the values change.
     """
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def quoted(text: str) -> str:
+    """A text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -12,9 +12,9 @@ from tillhouse.operators.staging import clean_sales, stage_sales
 from tillhouse.session import map_concurrently
 from tillhouse.storage import tables
 from tillhouse.storage.progress import Run
-from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Table, Warehouse
 
+DIMENSIONS = (tables.DIM_CUSTOMERS, tables.DIM_EMPLOYEES, tables.DIM_PRODUCTS)
 TEST_MODE_ROWS = 100
 
 _PLACES = ("cities", "countries")
@@ -80,8 +80,7 @@ def publish_dimensions(warehouse: Warehouse, options: BuildOptions, *views: Tabl
 
 def read_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The published customers, employees and products."""
-    views = (tables.DIM_CUSTOMERS, tables.DIM_EMPLOYEES, tables.DIM_PRODUCTS)
-    return tuple(map(warehouse.read, views))
+    return tuple(map(warehouse.read, DIMENSIONS))
 
 
 def build_marts(warehouse: Warehouse, options: BuildOptions, run: Run) -> None:

@@ -1,4 +1,4 @@
-"""Drill-downs into revenue: by order, place, hour, discount, salesperson and category."""
+"""Drill-downs into revenue: by order, place, hour, discount, returns, salesperson and category."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +61,20 @@ def discount_levels(priced_lines: DataFrame) -> DataFrame:
     )
 
 
+def product_returns(priced_lines: DataFrame) -> DataFrame:
+    """Per known product, the units sold and returned, the refunds, and the share that came back."""
+    return (
+        priced_lines.where("category_name IS NOT NULL")
+        .groupBy("product_id", "category_name")
+        .agg(
+            F.expr("sum(if(quantity > 0, quantity, 0))").alias("units_sold"),
+            F.expr("sum(if(quantity < 0, -quantity, 0))").alias("units_returned"),
+            F.expr("sum(if(quantity < 0, -net, 0))").alias("refunded"),
+        )
+        .withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+    )
+
+
 def employee_monthly_rank(summary_lines: DataFrame) -> DataFrame:
     """Each month's league table of salespeople, with their rank in the calendar month before."""
     league = Window.partitionBy("month_start").orderBy(F.desc("revenue"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators.ranking import top_n_per_group, with_position
+from tillhouse.storage.scratch import checkpointed
 
 
 def category_preference(priced_lines: DataFrame) -> DataFrame:
@@ -63,6 +64,30 @@ def purchase_interval(sales: DataFrame) -> DataFrame:
     )
 
 
+def lapsed_customers(priced_lines: DataFrame, min_visits: int = 3, gaps: int = 3) -> DataFrame:
+    """Regulars who have stayed away for more than ``gaps`` times their own usual gap.
+
+    A visit is a day with a sale, and time away runs to anyone's latest sale. Sales without a
+    customer are left out.
+    """
+    totals = checkpointed(
+        priced_lines.groupBy("customer_id").agg(
+            F.count_distinct("sales_day").alias("visits"),
+            F.max("sales_day").alias("last_visit"),
+            F.sum("net").alias("total_spent"),
+            F.datediff(F.max("sales_day"), F.min("sales_day")).alias("span"),
+        )
+    )
+    latest = totals.select(F.max("last_visit")).scalar()
+    return (
+        totals.where(F.isnotnull("customer_id") & (F.col("visits") >= min_visits))
+        .withColumn("usual_gap_days", F.try_divide("span", F.col("visits") - 1))
+        .withColumn("days_away", F.datediff(latest, "last_visit"))
+        .where(F.col("days_away") * (F.col("visits") - 1) > gaps * F.col("span"))
+        .drop("span")
+    )
+
+
 def purchase_frequency(sales: DataFrame) -> DataFrame:
     """The number of lines, not units, per customer and product."""
     return sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("frequency"))

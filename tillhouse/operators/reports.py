@@ -15,6 +15,9 @@ from tillhouse.functions.dates import GRAINS, month_start, periods_of
 from tillhouse.operators.ranking import top_n, top_n_per_group
 from tillhouse.storage.scratch import checkpointed
 
+# The average order values at which the dashboard's bands begin.
+BAND_EDGES = (10, 15, 20, 30)
+
 
 def total_revenue() -> Column:
     """A group's net revenue, as ``revenue``."""
@@ -28,7 +31,7 @@ def total_units() -> Column:
 
 def in_date_range(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Rows from ``first_day`` through ``last_day``. A table stored by day reads no others."""
-    return rows.where(F.col("sales_day").between(first_day, last_day))
+    return rows.where(f"sales_day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
 
 
 def top_customers(summary: DataFrame, n: int = 10) -> DataFrame:
@@ -79,7 +82,9 @@ def region_revenue(summary: DataFrame) -> DataFrame:
     return summary.groupBy("country_name").agg(total_revenue())
 
 
-def order_value_bands(customer_mart: DataFrame, edges: Sequence[int | Decimal]) -> DataFrame:
+def order_value_bands(
+    customer_mart: DataFrame, edges: Sequence[int | Decimal] = BAND_EDGES
+) -> DataFrame:
     """Customers per band of average order value. A band counts the edges at or below the value."""
     value = F.col("average_order_value")
     band = sum(((value >= edge).cast("int") for edge in edges), F.when(value.isNotNull(), 0))

@@ -27,6 +27,11 @@ def purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_interval(_by_customer(spark, data_dir).sales)
 
 
+def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulars who are long overdue by their own habit, with their spend, as a win-back list."""
+    return amounts_as_double(customers.lapsed_customers(_by_customer(spark, data_dir).priced_lines))
+
+
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each customer bought each product: the recommender's ratings."""
     return customers.purchase_frequency(_by_customer(spark, data_dir).sales)

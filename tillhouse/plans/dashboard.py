@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import amounts_as_double
+from tillhouse.jobs.dashboard import Period
+from tillhouse.jobs.models import publish_dimensions
 from tillhouse.operators import breakdowns, cube, estimates, reports
 from tillhouse.operators.customers import customer_spend
-from tillhouse.operators.lines import priced_lines, summary_lines
+from tillhouse.operators.lines import priced_lines
 from tillhouse.operators.marts import employee_performance
-from tillhouse.plans.dataset import FIRST_DAY, LAST_DAY, Dataset, staged_warehouse, stored
+from tillhouse.plans.dataset import FIRST_DAY, LAST_DAY, OPTIONS, Dataset, staged_warehouse, stored
 from tillhouse.storage import tables
 
 
@@ -53,7 +55,7 @@ def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aov_segments(
-    spark: SparkSession, data_dir: str, edges: Sequence[int] = (10, 15, 20, 30)
+    spark: SparkSession, data_dir: str, edges: Sequence[int] = reports.BAND_EDGES
 ) -> DataFrame:
     """How many customers fall into each band of average order value."""
     spend = customer_spend(Dataset(spark, data_dir, by_customer=True).priced_lines)
@@ -76,11 +78,9 @@ def dashboard_in_range(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The top tens of all five tiles under the date filter, from only those stored days."""
-    data = Dataset(spark, data_dir)
-    staged = staged_warehouse(spark, data_dir).read(tables.STG_SALES)
-    sales = reports.in_date_range(staged, first_day, last_day)
-    lines = summary_lines(sales, data.customers, data.employees, data.products)
-    return amounts_as_double(reports.tile_rankings(lines))
+    warehouse = staged_warehouse(spark, data_dir)
+    publish_dimensions(warehouse, OPTIONS)
+    return amounts_as_double(reports.tile_rankings(Period(warehouse, first_day, last_day).summary))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,11 @@ def discount_level_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts_as_double(levels, keep=["discount"])
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, which net units and revenue hide."""
+    return amounts_as_double(breakdowns.product_returns(Dataset(spark, data_dir).priced_lines))
+
+
 def employee_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salespeople ranked by revenue in each month, next to their rank a month earlier."""
     league = breakdowns.employee_monthly_rank(Dataset(spark, data_dir).summary_lines)

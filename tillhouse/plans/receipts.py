@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.dataset import stored
+from tillhouse.jobs.loads import load_receipts
 from tillhouse.sources.inference import infer_schema
-from tillhouse.sources.receipts import receipt_lines
 from tillhouse.sources.tables import read_table
 from tillhouse.storage import tables
+from tillhouse.storage.warehouse import Warehouse
 
 
 def infer_nested_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,5 +16,6 @@ def infer_nested_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_nested_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts' sale lines, flattened, typed and stored."""
-    receipts = read_table(spark, data_dir, "receipt_records")
-    return stored(tables.RECEIPT_LINES, receipt_lines(receipts))
+    warehouse = Warehouse.scratch(spark)
+    load_receipts(warehouse, read_table(spark, data_dir, "receipt_records"))
+    return warehouse.read(tables.RECEIPT_LINES)

@@ -13,9 +13,15 @@ WITH uses (table_name, column_name, row_id, value, known) AS (
            category_id IN (SELECT category_id FROM categories) FROM raw_products
     UNION SELECT 'cities', 'country_id', city_id, country_id,
            country_id IN (SELECT country_id FROM countries) FROM cities
+),
+checks (table_name, column_name) AS (
+    VALUES ('raw_sales', 'customer_id'), ('raw_sales', 'sales_person_id'),
+           ('raw_sales', 'product_id'), ('raw_customers', 'city_id'), ('raw_employees', 'city_id'),
+           ('raw_products', 'category_id'), ('cities', 'country_id')
 )
-SELECT table_name, column_name, count(*) AS checked_rows, count(*) - count(value) AS null_rows,
+SELECT table_name, column_name, count(row_id) AS checked_rows,
+       count(row_id) - count(value) AS null_rows,
        count(value) FILTER (NOT known) AS orphan_rows,
        count(DISTINCT value) FILTER (NOT known) AS orphan_ids
-FROM uses
+FROM checks LEFT JOIN uses USING (table_name, column_name)
 GROUP BY ALL

@@ -4,9 +4,10 @@ WITH records AS (
     UNION ALL SELECT 'raw_employees', to_json(t) FROM raw_employees t
     UNION ALL SELECT 'raw_products', to_json(t) FROM raw_products t
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) - count(DISTINCT record) AS repeated_rows,
-       count(*) - count(record ->> column_name) AS null_count,
+SELECT table_name, column_name, count(record) AS row_count,
+       count(record) - count(DISTINCT record) AS repeated_rows,
+       count(record) - count(record ->> column_name) AS null_count,
        count(DISTINCT record ->> column_name) AS distinct_count
-FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM records)
+FROM (SELECT 'raw_' || file_name[:-5] AS table_name, unnest(names) AS column_name FROM file_columns)
+LEFT JOIN records USING (table_name)
 GROUP BY ALL

@@ -52,6 +52,13 @@ RECOMMENDER_TRIALS = Table(GOLD, "recommender_trials")
 DASHBOARD_RANKINGS = Table(GOLD, "dashboard_rankings")
 CUSTOMER_SKETCHES = Table(GOLD, "customer_sketches")
 
+# Gold: the findings of the last audit.
+
+COLUMN_PROFILE = Table(GOLD, "column_profile")
+ORPHAN_KEYS = Table(GOLD, "orphan_keys")
+EXCLUDED_SALES = Table(GOLD, "excluded_sales")
+MART_RECONCILIATION = Table(GOLD, "mart_reconciliation")
+
 # Gold: totals that follow every change to the staged sales.
 
 DAILY_CATEGORY_REVENUE = Table(

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.literals import quoted
 from tillhouse.storage import files
 from tillhouse.storage.scratch import scratch_path
 
@@ -87,6 +88,10 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"`{self.name}_{table.layer}`.`{table.name}`"
 
+    def is_listed(self, table: Table) -> bool:
+        """Whether the session's catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self.catalog_name(table))
+
     def is_complete(self, table: Table) -> bool:
         """Whether :meth:`overwrite` has written the table to the end."""
         return files.exists(self.spark, self._marker(table))
@@ -148,7 +153,7 @@ class Warehouse:
         """Empty the given partitions and take them out of the table."""
         name = self.catalog_name(table)
         for value in values:
-            partition = f"PARTITION ({table.partition} = {_quoted(str(value))})"
+            partition = f"PARTITION ({table.partition} = {quoted(str(value))})"
             nulls = ", ".join(["NULL"] * (len(table.column_names) - 1))
             self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
@@ -172,7 +177,7 @@ class Warehouse:
 
     def _register(self, table: Table, columns: str | None) -> None:
         name, path = self.catalog_name(table), self.path(table)
-        if self.spark.catalog.tableExists(name):
+        if self.is_listed(table):
             return
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"there is no {table.layer} table {table.name} at {path}")
@@ -181,13 +186,13 @@ class Warehouse:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} {schema} USING parquet "
-            f"{layout if table.partition else ''} LOCATION {_quoted(path)}"
+            f"{layout if table.partition else ''} LOCATION {quoted(path)}"
         )
         if table.partition:
             self.spark.catalog.recoverPartitions(name)
 
     def _create_namespace(self, layer: str) -> None:
-        folder = _quoted(f"{self.location}/{layer}")
+        folder = quoted(f"{self.location}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}` LOCATION {folder}")
 
     def _is_borrowed(self, table: Table) -> bool:
@@ -223,8 +228,3 @@ def _arranged(table: Table, rows: DataFrame, drop_copies: bool = False) -> DataF
     else:
         rows = rows.repartitionByRange(*order)
     return (rows.dropDuplicates(order) if drop_copies else rows).sortWithinPartitions(*order)
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
