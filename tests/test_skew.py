@@ -50,7 +50,7 @@ def test_gathering_drops_copies_and_evens_out_tasks(spark, copies_of_one, shuffl
     raw = raw_sales(spark, copies_of_one)
     gathered = stage_sales(raw, by_customer=True)
     assert physical_plan(gathered).count("Exchange") == shuffles
-    assert skew.is_flooded(raw, "sales_id") == bool(copies_of_one)
+    assert skew.without_floods(raw, "sales_id").count() == SALES + SALES // 10
     assert rows_of(gathered) == rows_of(stage_sales(raw.distinct()))
     assert largest_task(gathered) < SALES / 5
 
@@ -74,7 +74,7 @@ def test_one_shuffle_drops_copies_and_joins_a_large_dimension(spark, kept):
 
 def test_nothing_is_hot_among_no_rows(spark):
     nothing = raw_sales(spark, 0).where("sales_id < 0")
-    assert not skew.is_flooded(nothing, "sales_id")
+    assert skew.without_floods(nothing, "sales_id") is nothing
     assert stage_sales(nothing, by_customer=True).isEmpty()
 
 

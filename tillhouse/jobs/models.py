@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.jobs.sales import sync_sales
 from tillhouse.operators import dimensions, lines, marts
-from tillhouse.operators.skew import is_flooded
+from tillhouse.operators.skew import without_floods
 from tillhouse.operators.staging import clean_sales, stage_sales
 from tillhouse.session import map_concurrently
 from tillhouse.storage import tables
@@ -52,16 +52,12 @@ def build_models(warehouse: Warehouse, options: BuildOptions) -> None:
 
 
 def build_staged_sales(warehouse: Warehouse, options: BuildOptions) -> None:
-    """Upsert the raw sales into the staged table.
-
-    Storing them drops repeats anyway. These get a shuffle of their own only if they must go before
-    the cut of test mode, or if one sale has a flood of them.
-    """
+    """Upsert the raw sales into the staged table. Storing them drops their repeats."""
     raw_sales = warehouse.read(tables.raw("raw_sales"))
-    if options.test_mode or is_flooded(raw_sales, "sales_id"):
+    if options.test_mode:
         sync_sales(warehouse, options.cut(stage_sales(raw_sales)))
     else:
-        sync_sales(warehouse, clean_sales(raw_sales))
+        sync_sales(warehouse, clean_sales(without_floods(raw_sales, "sales_id")))
 
 
 def publish_dimensions(warehouse: Warehouse, options: BuildOptions, *views: Table) -> None:

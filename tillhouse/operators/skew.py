@@ -59,21 +59,18 @@ def gathered(rows: DataFrame, key: str, row_id: str) -> Salted:
     """Drop the copies of rows and bring the rows of each ``key`` together, in a single shuffle.
 
     Copies agree on the key, so they meet in its task. A join on the key then needs no shuffle of
-    its own, and an aggregation passes on only finished groups. A flood of copies has to shrink
-    before it is shuffled, and so costs a second shuffle.
+    its own, and an aggregation passes on only finished groups.
     """
     hot_keys, floods = _hot_values(_sample(rows), [key, row_id])
-    if floods:
-        rows = rows.dropDuplicates([row_id])
-    spread = _with_salt(rows, key, row_id, _salts(key, hot_keys))
+    spread = _with_salt(_drained(rows, row_id, floods), key, row_id, _salts(key, hot_keys))
     distinct = spread.rows.repartition(key, SALT).dropDuplicates([row_id, key, SALT])
     return Salted(distinct, key, spread.salts)
 
 
-def is_flooded(rows: DataFrame, row_id: str) -> bool:
-    """Whether some row has so many copies that they would swamp the task they were sent to."""
+def without_floods(rows: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies of those rows that have enough of them to swamp a task; other copies stay."""
     [floods] = _hot_values(_sample(rows), [row_id])
-    return bool(floods)
+    return _drained(rows, row_id, floods)
 
 
 def deal_tiles(rows: DataFrame, tiles: int) -> DataFrame:
@@ -89,6 +86,14 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / _PROBE_ONE_IN, _PROBE_SEED)
 
 
+def _drained(rows: DataFrame, row_id: str, floods: dict[int, float]) -> DataFrame:
+    """Each task passes on one copy of a flooded row, so this shuffles next to nothing."""
+    if not floods:
+        return rows
+    flooded = F.xxhash64(row_id).isin(list(floods))
+    return rows.where(~flooded).union(rows.where(flooded).dropDuplicates([row_id]))
+
+
 def _hot_values(probe: DataFrame, columns: Sequence[str]) -> list[dict[int, float]]:
     """Per column, the hashes of values that would fill half a task, with the tasks they fill."""
     width = shuffle_width(probe.sparkSession)

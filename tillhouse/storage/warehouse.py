@@ -17,7 +17,7 @@ RAW, SILVER, GOLD = "raw", "silver", "gold"
 _COMPLETE_MARKER = "_COMPLETE"
 
 # Up to this much input, no partition can be too large for one task and one file.
-_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_BYTES = 2 * 2**20
 _SMALL_WRITE_TASKS = 16
 
 
