@@ -90,5 +90,7 @@ def test_a_large_day_is_stored_once_in_even_files(spark, warehouse, monkeypatch,
     assert rows_of(staged) == rows_of(stage_sales(raw))
     assert max(spark.read.parquet(str(path)).count() for path in written) < SALES / 5
 
+    # An export that has not changed is recognised without comparing a row.
+    monkeypatch.delattr("tillhouse.jobs.sales.upsert_sales")
     build_staged_sales(warehouse, BuildOptions())
     assert set(local_path(warehouse.path(tables.STG_SALES)).glob("*/part-*")) == written

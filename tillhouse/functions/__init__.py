@@ -1 +1 @@
-"""Column expressions shared by the operators: money, dates, literals and text parsing."""
+"""Column expressions shared by the operators: money, dates, literals, hashes and text parsing."""

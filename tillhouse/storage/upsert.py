@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.literals import quoted
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Table, Warehouse
@@ -87,7 +86,7 @@ def upsert(
     candidates = within or _candidate_partitions(table, stored, batch)
     if not candidates:
         return
-    merged = _merge(table, _in_partitions(table, stored, candidates), batch, deleted)
+    merged = _merge(table, table.in_partitions(stored, candidates), batch, deleted)
 
     spark = warehouse.spark
     staging = f"{_staging_root(warehouse, table)}/{uuid.uuid4().hex}"
@@ -157,13 +156,6 @@ def _merge(table: Table, stored: DataFrame, batch: DataFrame, deleted: Column) -
     )
 
 
-def _in_partitions(table: Table, rows: DataFrame, partitions: list) -> DataFrame:
-    """As SQL, since ``isin`` calls the JVM for each value and fails on years before 1000."""
-    data_type = dict(rows.dtypes)[table.partition]
-    values = ", ".join(f"CAST({quoted(str(value))} AS {data_type})" for value in partitions)
-    return rows.where(f"{table.partition} IN ({values})")
-
-
 def _same_key(table: Table) -> Column:
     return F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in table.key))
 
@@ -184,7 +176,7 @@ def _publish(
     if not changed:
         return
 
-    rows = _in_partitions(table, having("kept", "sent"), changed)
+    rows = table.in_partitions(having("kept", "sent"), changed)
     warehouse.replace_partitions(table, rows)
     warehouse.drop_partitions(table, [verdict.value for verdict in verdicts if verdict.emptied])
     if follower is not None:

@@ -48,6 +48,13 @@ class Table:
         """The names in ``columns``."""
         return StructType.fromDDL(self.columns).fieldNames()
 
+    def in_partitions(self, rows: DataFrame, values: Iterable) -> DataFrame:
+        """The rows that belong in some partitions, of which there must be at least one."""
+        # As SQL, since ``isin`` calls the JVM for each value and fails on years before 1000.
+        data_type = dict(rows.dtypes)[self.partition]
+        listed = ", ".join(f"CAST({quoted(str(value))} AS {data_type})" for value in values)
+        return rows.where(f"{self.partition} IN ({listed})")
+
 
 class Warehouse:
     """Reads and writes tables by layer and name.
@@ -119,10 +126,11 @@ class Warehouse:
         """Create an empty table, and its namespace, unless it is there already."""
         self._require_own(table)
         self._require_finished(table)
-        files.make_folder(self.spark, self.path(table))
-        self._register(table, table.columns or columns)
-        if not table.partition:
+        if table.partition:
+            files.make_folder(self.spark, self.path(table))
+        else:
             files.touch(self.spark, self._marker(table))
+        self._register(table, table.columns or columns)
 
     def overwrite(self, table: Table, rows: DataFrame, *, drop_copies: bool = False) -> None:
         """Replace a whole table, creating it and its namespace when absent.
