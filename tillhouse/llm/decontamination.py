@@ -15,9 +15,9 @@ from tillhouse.llm.texts import ascii_lower
 from tillhouse.operators.joins import union_all
 from tillhouse.storage.scratch import materialized
 
-# The ASCII characters that are neither letters nor digits. Any other character is part of a word.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Words consist of ASCII letters and digits, and of any character beyond ASCII.
+_IN_WORDS = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
+_WORD, _SEPARATORS = f"[{_IN_WORDS}]+", f"[^{_IN_WORDS}]*"
 
 # What a broadcast row takes beyond its letters.
 _BYTES_PER_WORD = 16
@@ -155,8 +155,8 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
-    opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    words = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    opening = F.regexp_extract(text, f"^{_SEPARATORS}", 0)
+    words = F.regexp_extract_all(text, F.lit(_WORD + _SEPARATORS), 0)
 
     def between_spans(words: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
