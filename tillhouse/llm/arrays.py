@@ -1,6 +1,6 @@
 """NumPy idioms for rows of unequal length and for keys made of several numbers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,3 +44,15 @@ def hash_rows(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
 def find(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The position of each wanted value among ``keys``, or -1."""
     return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Small batches as tables of about this many rows."""
+    group = []
+    for batch in batches:
+        group.append(batch)
+        if sum(map(len, group)) >= rows:
+            yield pa.Table.from_batches(group)
+            group = []
+    if group:
+        yield pa.Table.from_batches(group)
