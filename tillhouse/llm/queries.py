@@ -8,8 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, language, search, urls, warc
+from tillhouse.llm import bpe, katz, language, search, toxicity, urls, warc
 from tillhouse.llm.decontamination import Benchmark
+from tillhouse.llm.duplicates import JaccardJoin
 from tillhouse.storage.scratch import scratch_path
 
 URL_RULES = (
@@ -57,6 +58,28 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of four fifths of them."""
+    docs = read(spark, data_dir, "documents")
+    model = katz.fit(docs.where(~held_out(5)), scratch_path(spark, "katz"))
+    scores, baseline = model.score(docs), model.lexicon.additive_scores(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("scored"))
+    return baseline.join(scores.withColumnRenamed("doc_id", "scored"), same).select(
+        "doc_id",
+        held_out(5),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is linked to."""
+    return JaccardJoin.of(read(spark, data_dir, "documents")).classes()
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of a benchmark item, and whose."""
     benchmark = Benchmark.index(read(spark, data_dir, "benchmark"))
@@ -77,6 +100,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.identify(docs).select("doc_id", held_out(3), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model of two thirds of the labels."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read(spark, data_dir, "labels").where(~held_out(3)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out(3), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the rules, or else by templates learned from spam terms."""
     pages = read(spark, data_dir, "pages")
