@@ -204,7 +204,8 @@ def _target(page: dict) -> str:
 def _opened(name: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    file_system, path = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", name))
+    uri = quote(re.sub("^s3[an]:", "s3:", name), safe="/:@")
+    file_system, path = arrow_fs.FileSystem.from_uri(uri)
     return io.BufferedReader(file_system.open_input_file(path), 8 * _BLOCK_BYTES)
 
 
