@@ -75,6 +75,22 @@ CSV_LINES = {
         # A load with nothing to apply.
         "8,1,1,1,1,0.0,0,,T8,2024-03-12 05:00:00",
     ],
+    # Ada has moved, Bo is as before, Cy is gone, and the unknown buyer 77 is now listed.
+    "later_customers": ["1,Ada,Q,Lane,3,1 Main", "2,Bo,,,1,2 Main", *["77,Jo,,Ray,1,"] * 2],
+    # A new price, a new category, nothing new, and a price gained.
+    "later_products": [
+        "1,Apple,3.5,1,Low,2023-01-01 00:00:00,Weak,False,7",
+        "2,Loaf,10.0,3,High,2023-01-01 00:00:00,Weak,True,3",
+        "2000000000005,,1.00005,3,,,,,",
+        "3,Pear,4,1,Low,2023-01-01 00:00:00,Weak,False,7",
+    ],
+    # A correction, a sale left out, one that lost its date, and a new one twice.
+    "later_sales_changes": [
+        "1,1,1,1,2,0.0,0,2024-01-07 09:00:00,T1,false",
+        "2,1,1,1,9,0.2,0,2024-01-07 01:00:00,T2,true",
+        "3,2,1,2,9,,0,,T3,false",
+        *["21,1,77,1,1,0.0,0,2024-04-01 09:00:00,T21,false"] * 2,
+    ],
 }
 
 LANDED_FILES = {

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, local_path, rows_of, settings
+from tillhouse.storage import deltas
 from tillhouse.storage.scratch import checkpoint_folder, materialized, scratch_scope
 from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import GOLD, RAW, SILVER, Table, UnfinishedTableError, Warehouse
@@ -64,10 +65,30 @@ def test_reading_a_table_that_was_never_made_fails(warehouse):
     assert warehouse.read(STOCK).isEmpty()
 
 
-def test_a_table_whose_overwrite_failed_is_refused_until_it_is_rebuilt(spark, warehouse):
-    warehouse.overwrite(NOTES, spark.range(2))
+def fail_halfway(warehouse):
+    rows = warehouse.spark.range(2).where("assert_true(id = 0, 'disk full') IS NULL")
     with pytest.raises(Exception, match="disk full"):
-        warehouse.overwrite(NOTES, spark.range(2).where("assert_true(id = 0, 'disk full') IS NULL"))
+        warehouse.overwrite(NOTES, rows)
+
+
+def test_a_failed_overwrite_leaves_the_last_good_rows(spark, warehouse):
+    elsewhere = Warehouse(spark, warehouse.location, name=f"{warehouse.name}_elsewhere")
+    for size in (2, 3, 4):
+        warehouse.overwrite(NOTES, spark.range(size))
+        fail_halfway(warehouse)
+        assert spark.table(f"{warehouse.name}_gold.notes").count() == size
+        assert elsewhere.read(NOTES).count() == size
+
+
+def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
+    warehouse.append(NOTES, spark.range(2))
+    for _ in range(3):
+        warehouse.overwrite(NOTES, warehouse.read(NOTES).selectExpr("id + 1 AS id"))
+    assert rows_of(warehouse.read(NOTES)) == [(3,), (4,)]
+
+
+def test_a_table_whose_first_write_failed_is_refused_until_it_is_rebuilt(spark, warehouse):
+    fail_halfway(warehouse)
     with pytest.raises(UnfinishedTableError):
         warehouse.read(NOTES)
     with pytest.raises(UnfinishedTableError):
@@ -175,6 +196,29 @@ def test_the_next_upsert_completes_an_interrupted_one(spark, warehouse, monkeypa
     assert rows_of(restarted.read(STOCK)) == [(1, 2, "moves"), (2, 2, "edited"), (3, 3, "new")]
 
 
+def test_deltas_match_a_dictionary_through_compactions_and_stops(spark, warehouse, monkeypatch):
+    def interrupted(table, versions):
+        Warehouse.drop_partitions(warehouse, table, versions[:1])
+        raise Interruption
+
+    monkeypatch.setattr(deltas, "MOST_VERSIONS", 2)
+    rng, columns = random.Random(2), "item bigint, label string"
+    table = deltas.delta_table(GOLD, "labels", columns, "item")
+    expected = dict.fromkeys([None, *range(14)], "first")
+    deltas.reset(warehouse, table, spark.createDataFrame(expected.items(), columns))
+    for step in range(5):
+        batch = {item: rng.choice([str(step), "gone"]) for item in rng.sample(list(expected), 3)}
+        expected |= batch
+        with monkeypatch.context() as patch, suppress(Interruption):
+            if step == 2:
+                patch.setattr(warehouse, "drop_partitions", interrupted)
+            rows = spark.createDataFrame(batch.items(), columns)
+            deltas.apply(warehouse, table, rows, F.col("label") == "gone")
+        remaining = in_order(row for row in expected.items() if row[1] != "gone")
+        assert rows_of(deltas.read(warehouse, table)) == remaining
+    assert len(warehouse.partitions(table)) <= 2
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     outside = materialized(spark.range(3))
     with suppress(Interruption), scratch_scope(spark):

@@ -24,6 +24,12 @@ STANDARD = {
     "landing_lines": "drop_id bigint, file_name string, line_no bigint, line_text string",
     "receipt_records": "receipt_id bigint, record_json string",
 }
+# A later full export: all its customers and products, and its sales as a difference from the first.
+STANDARD |= {
+    "later_customers": STANDARD["raw_customers"],
+    "later_products": STANDARD["raw_products"],
+    "later_sales_changes": f"{_SALES}, omitted boolean",
+}
 
 # The same seven files for consumers that take only 32-bit integers, fixed decimals and dates.
 # Prices lose their fraction and zip codes their leading zeros, so no model is built on this set.

@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.schemas import STANDARD
+from tillhouse.storage.versions import Versions
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema, which spares an inference job."""
-    return spark.read.schema(STANDARD[name]).parquet(f"{folder}/{name}.parquet")
+    path = Versions(spark, f"{folder}/{name}.parquet").current()
+    return spark.read.schema(STANDARD[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

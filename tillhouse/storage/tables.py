@@ -1,7 +1,8 @@
 """The warehouse's tables and views."""
 
-from tillhouse.functions.money import AMOUNT_TYPE, DISCOUNT_TYPE
+from tillhouse.functions.money import AMOUNT_TYPE, DISCOUNT_TYPE, PRICE_TYPE, WHOLE_AMOUNT_TYPE
 from tillhouse.sources.schemas import STANDARD
+from tillhouse.storage.deltas import delta_table
 from tillhouse.storage.warehouse import GOLD, RAW, SILVER, Table
 
 
@@ -35,15 +36,30 @@ REJECTED_SALES = Table(
     partition="record_loaded_at",
 )
 QUARANTINED_LINES = Table(SILVER, "quarantined_lines")
+DROP_PROBLEMS = Table(SILVER, "drop_problems")
 RECEIPT_LINES = Table(SILVER, "receipt_lines")
 RECOMMENDATIONS = Table(SILVER, "recommendations")
 DIM_CUSTOMERS = Table(SILVER, "dim_customers")
 DIM_EMPLOYEES = Table(SILVER, "dim_employees")
 DIM_PRODUCTS = Table(SILVER, "dim_products")
 
+_VALIDITY = "valid_from date, valid_to date"
+CUSTOMER_HISTORY = Table(SILVER, "customer_history", f"{STANDARD['raw_customers']}, {_VALIDITY}")
+PRODUCT_HISTORY = Table(SILVER, "product_history", f"{STANDARD['raw_products']}, {_VALIDITY}")
+
 # Gold: marts that are rebuilt in full.
 
-SALES_SUMMARY = Table(GOLD, "sales_summary")
+SALES_SUMMARY = Table(
+    GOLD,
+    "sales_summary",
+    f"""sales_id bigint, sales_date timestamp_ntz, sales_year int, sales_month int, sales_day date,
+        sales_time int, employee string, customer string, product_name string, category_name string,
+        city_name string, country_name string, quantity bigint, price {PRICE_TYPE},
+        discount {DISCOUNT_TYPE}, gross_revenue {WHOLE_AMOUNT_TYPE},
+        net_revenue {WHOLE_AMOUNT_TYPE}""",
+    partition="sales_day",
+    gathered=True,
+)
 EMPLOYEE_PERFORMANCE = Table(GOLD, "employee_performance")
 CUSTOMER_BEHAVIOR = Table(GOLD, "customer_behavior")
 CUSTOMER_SEGMENTS = Table(GOLD, "customer_segments")
@@ -57,6 +73,7 @@ CUSTOMER_SKETCHES = Table(GOLD, "customer_sketches")
 COLUMN_PROFILE = Table(GOLD, "column_profile")
 ORPHAN_KEYS = Table(GOLD, "orphan_keys")
 EXCLUDED_SALES = Table(GOLD, "excluded_sales")
+SOURCE_FRESHNESS = Table(GOLD, "source_freshness")
 MART_RECONCILIATION = Table(GOLD, "mart_reconciliation")
 
 # Gold: totals that follow every change to the staged sales.
@@ -68,11 +85,17 @@ DAILY_CATEGORY_REVENUE = Table(
     key=("sales_day", "category_name"),
     partition="sales_day",
 )
-CUSTOMER_TOTALS = Table(
+DAILY_ORDERS = Table(
+    GOLD,
+    "daily_orders",
+    "customer_id bigint, transaction_number string, quantity bigint, sales_day date",
+    key=("sales_day", "customer_id", "transaction_number"),
+    partition="sales_day",
+)
+CUSTOMER_TOTALS = delta_table(
     GOLD,
     "customer_totals",
     """customer_id bigint, total_orders bigint, units bigint, first_purchase_date date,
-       last_purchase_date date, is_repeat_customer boolean, bucket int""",
-    key=("bucket", "customer_id"),
-    partition="bucket",
+       last_purchase_date date, is_repeat_customer boolean""",
+    key="customer_id",
 )

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage import files
+from tillhouse.storage.key_ranges import KeyRanges
 from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Table, Warehouse
 
-# Changing this moves rows to other partitions, so bucketed tables would have to be rebuilt.
-BUCKETS = 16
-
 _STAGED, _PUBLISHED = ".staged", ".published"
 
 # What the fates of its merged rows mean for a partition.
@@ -47,11 +45,6 @@ class Change:
 Follower = Callable[[Change], None]
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add a hash ``bucket`` to partition a keyed table that has no date to be partitioned by."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
-
-
 def upsert(
     warehouse: Warehouse,
     table: Table,
@@ -69,7 +62,7 @@ def upsert(
     Args:
         batch: At most one row per key. It is read more than once.
         within: All partitions that the batch's rows may enter or leave, if the caller knows them.
-            Otherwise the stored keys are scanned to find out.
+            Otherwise the table's :class:`KeyRanges` tell, or without these a scan of its keys.
         delete_where: Marks the rows of ``batch`` that remove their key instead of setting it.
         follower: Brings derived tables up to date. It counts as part of the upsert and runs again
             after an interruption, so it must be safe to repeat.
@@ -77,15 +70,19 @@ def upsert(
     deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
     warehouse.create(table)
     complete_pending(warehouse, table, follower)
-    if follower is None and not warehouse.partitions(table):
+    index = KeyRanges(warehouse, table)
+    indexed = index.exists()
+    if follower is None and not indexed and not warehouse.partitions(table):
         # With nothing to merge and nothing to lose, the rows need not be staged.
         warehouse.overwrite(table, batch.where(~deleted))
         return
 
     stored = warehouse.read(table)
-    candidates = within or _candidate_partitions(table, stored, batch)
+    candidates = within or _candidate_partitions(table, stored, batch, index if indexed else None)
     if not candidates:
         return
+    if indexed:
+        index.add(batch)
     merged = _merge(table, table.in_partitions(stored, candidates), batch, deleted)
 
     spark = warehouse.spark
@@ -128,10 +125,14 @@ def _staging_root(warehouse: Warehouse, table: Table) -> str:
     return f"{warehouse.location}/_upserts/{table.layer}/{table.name}"
 
 
-def _candidate_partitions(table: Table, stored: DataFrame, batch: DataFrame) -> list:
-    """The batch's own partitions, and those that now hold one of its keys."""
+def _candidate_partitions(
+    table: Table, stored: DataFrame, batch: DataFrame, index: KeyRanges | None
+) -> list:
+    """The batch's own partitions, and those that may now hold one of its keys."""
     partitions = batch.select(table.partition)
-    if table.partition not in table.key:
+    if index is not None:
+        partitions = partitions.union(index.holders(batch))
+    elif table.partition not in table.key:
         holders = stored.alias("old").join(batch.alias("new"), _same_key(table), "left_semi")
         partitions = partitions.union(holders.select(table.partition))
     return partitions.agg(F.collect_set(table.partition)).first()[0]

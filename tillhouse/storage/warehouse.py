@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.literals import quoted
 from tillhouse.storage import files
 from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.versions import Versions
 
 RAW, SILVER, GOLD = "raw", "silver", "gold"
 
@@ -22,7 +23,7 @@ _SMALL_WRITE_TASKS = 16
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table is being replaced, or the job that was replacing it has failed."""
+    """The first version of a table is still being written, or the job that wrote it has failed."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class Table:
         key: The columns that identify a row, for tables that are upserted.
         partition: The column whose values get a folder each. It must never be null.
         cluster: The columns that rows are sorted by within a partition.
+        gathered: Whether rows are brought together by partition, for few files in each.
     """
 
     layer: str
@@ -42,6 +44,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition: str | None = None
     cluster: tuple[str, ...] = ()
+    gathered: bool = False
 
     @cached_property
     def column_names(self) -> list[str]:
@@ -59,7 +62,7 @@ class Table:
 class Warehouse:
     """Reads and writes tables by layer and name.
 
-    A table's files lie in ``<location>/<layer>/<table>.parquet``, and the catalog lists it as
+    A table's files lie under ``<location>/<layer>/<table>.parquet``, and the catalog lists it as
     ``<name>_<layer>.<table>``. The files are the record: a session whose catalog lacks a table
     registers it on first use. Each table may have one writer at a time.
 
@@ -87,9 +90,8 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), raw_location=raw_location)
 
     def path(self, table: Table) -> str:
-        """Where a table's files lie."""
-        folder = self.raw_location if self._is_borrowed(table) else f"{self.location}/{table.layer}"
-        return f"{folder}/{table.name}.parquet"
+        """Where the files of a table's current version lie."""
+        return self._versions(table).current()
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds a table."""
@@ -114,7 +116,7 @@ class Warehouse:
 
         Raises:
             FileNotFoundError: If it has been neither created nor published.
-            UnfinishedTableError: If it is half replaced, and would pass for empty or short.
+            UnfinishedTableError: If its first version is only half written.
         """
         self._require_finished(table)
         self._register(table, table.columns)
@@ -135,17 +137,29 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame, *, drop_copies: bool = False) -> None:
         """Replace a whole table, creating it and its namespace when absent.
 
+        The old rows stay readable until the new ones are complete, and ``rows`` may read them.
+
         Args:
             drop_copies: Store the repeated rows of a keyed table once. Sorting puts them side by
                 side, so it costs no shuffle; but all copies of a row go to one task.
         """
+        self.draft(table, _arranged(table, rows, drop_copies))
+        self.publish(table, rows.schema.toNullable().toDDL())
+
+    def draft(self, table: Table, rows: DataFrame) -> str:
+        """Write a table's next version, which no reader sees yet, and return where it lies."""
         self._require_own(table)
-        arranged = _arranged(table, rows, drop_copies)
-        writer = arranged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition)
+        path = self._versions(table).draft()
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=table.partition)
+        files.touch(self.spark, f"{path}/{_COMPLETE_MARKER}")
+        return path
+
+    def publish(self, table: Table, columns: str | None = None) -> None:
+        """Point the table's name at its draft."""
+        self._versions(table).publish()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
-        self._register(table, table.columns or rows.schema.toNullable().toDDL())
-        files.touch(self.spark, self._marker(table))
+        self._register(table, table.columns or columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it and its namespace when absent."""
@@ -185,8 +199,12 @@ class Warehouse:
 
     def _register(self, table: Table, columns: str | None) -> None:
         name, path = self.catalog_name(table), self.path(table)
+        version = f"version {self._versions(table).latest()}"
         if self.is_listed(table):
-            return
+            # Another session may have published a version since; a view has no description.
+            if self.spark.catalog.getTable(name).description in (None, version):
+                return
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"there is no {table.layer} table {table.name} at {path}")
         self._create_namespace(table.layer)
@@ -194,7 +212,7 @@ class Warehouse:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} {schema} USING parquet "
-            f"{layout if table.partition else ''} LOCATION {quoted(path)}"
+            f"{layout if table.partition else ''} LOCATION {quoted(path)} COMMENT '{version}'"
         )
         if table.partition:
             self.spark.catalog.recoverPartitions(name)
@@ -203,6 +221,10 @@ class Warehouse:
         folder = quoted(f"{self.location}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}` LOCATION {folder}")
 
+    def _versions(self, table: Table) -> Versions:
+        folder = self.raw_location if self._is_borrowed(table) else f"{self.location}/{table.layer}"
+        return Versions(self.spark, f"{folder}/{table.name}.parquet")
+
     def _is_borrowed(self, table: Table) -> bool:
         return table.layer == RAW and self.raw_location is not None
 
@@ -222,14 +244,15 @@ class Warehouse:
 
 
 def _arranged(table: Table, rows: DataFrame, drop_copies: bool = False) -> DataFrame:
-    """Distribute and sort the rows of a keyed table for writing.
+    """Distribute rows for writing, and sort those of a keyed table.
 
     Ranges over partition, cluster and key columns give every task an equal share, however large one
     day or one customer is, and give each file a narrow range of values for readers to skip by.
     Finding the ranges takes a pass of its own, which a small write is spared.
     """
     if not table.key:
-        return rows
+        # Rebalancing splits a partition that is too large for one task.
+        return rows.hint("rebalance", table.partition) if table.gathered else rows
     order = list(dict.fromkeys([table.partition, *table.cluster, *table.key]))
     if files.reads_at_most(rows, _SMALL_WRITE_BYTES):
         rows = rows.repartition(_SMALL_WRITE_TASKS, table.partition)
