@@ -6,11 +6,13 @@ import pytest
 
 from tests import edge_cases
 from tests.support import rows_of, settings, write_file
+from tillhouse.jobs.loads import load_receipts
 from tillhouse.plans import receipts
 from tillhouse.sources import landing
 from tillhouse.sources.csv_files import BadLineError, read_csv
 from tillhouse.sources.inference import infer_schema
 from tillhouse.sources.schemas import NARROW, STANDARD
+from tillhouse.storage import tables
 
 
 @pytest.fixture
@@ -116,6 +118,12 @@ def test_misnamed_files_count_as_missing(spark, drops):
     ]
 
 
+def test_a_drop_with_only_an_empty_file_lacks_everything(spark, tmp_path):
+    write_file(tmp_path / "7" / "sales.csv")
+    missing = landing.missing_files(spark, str(tmp_path), ["sales.csv", "products.csv"])
+    assert rows_of(missing) == [(7, "products.csv"), (7, "sales.csv")]
+
+
 def test_inference_weighs_all_values_of_a_field(spark):
     first = {"n": 1, "big": 1, "mix": {"a": {"b": 1}}, "at": "2024-01-01 00:00:00.5", "many": 1}
     second = {"n": 1.0, "big": 2**63, "mix": 1, "at": None, "many": [[2], None], "N": "12"}
@@ -140,6 +148,24 @@ def test_inference_weighs_all_values_of_a_field(spark):
     ]
 
 
+def test_loading_and_inference_accept_the_same_records(spark, warehouse):
+    def record(sales_id, other=""):
+        return f'{{{other}"lines":[{{"sales_id":{sales_id},"seen_{sales_id}":"1.5\\""}}]}}'
+
+    accepted = [
+        record(1, '"note":1,"note":2,'),
+        record(2, r'"\ud800":1,'),
+        record(3, f'"deep":{"[" * 70}1e400{"]" * 70},"wide":{"9" * 50},'),
+    ]
+    skipped = [record(4) + "] junk", record(5) + ",0]", record(6, f'"x":{"[" * 1200}{"]" * 1200},')]
+    records = spark.createDataFrame(enumerate(accepted + skipped), STANDARD["receipt_records"])
+    load_receipts(warehouse, records)
+    assert rows_of(warehouse.read(tables.RECEIPT_LINES), "sales_id") == [(1,), (2,), (3,)]
+    types = dict(rows_of(infer_schema(records, "record_json"), "field_path", "field_type"))
+    assert [path[-1] for path in types if "seen" in path] == ["1", "2", "3"]
+    assert (types["note"], types["deep"], types["wide"]) == ("INTEGER", "FLOAT", "NUMERIC")
+
+
 def test_inference_on_the_generated_receipts(spark, medium_dir):
     assert set(rows_of(receipts.infer_nested_schema(spark, medium_dir))) >= {
         ("customer.customer_id", "INTEGER", "NULLABLE"),

@@ -1,21 +1,40 @@
 """Deriving a warehouse schema from JSON records that come without one."""
 
-import json
-import re
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tillhouse.storage.scratch import checkpointed
 
-_SIGHTING = pa.schema(
-    {"field_path": pa.string(), "ancestors": pa.list_(pa.string()), "kind": pa.string()}
-)
-_TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?", re.ASCII)
-_INT64 = range(-(2**63), 2**63)
-_PLAIN_KINDS = {dict: "RECORD", list: "ARRAY", bool: "BOOLEAN", float: "FLOAT", type(None): "NULL"}
+from tillhouse.operators.joins import union_all
+from tillhouse.sources.json_records import complete_objects, repeated_keys_allowed
+from tillhouse.storage.scratch import checkpointed, materialized
+
+# The next number outside quotes that has a fraction or an exponent, after all that precedes it.
+_NEXT_FLOAT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9]++|[0-9]++(?![.eE]))*+)[0-9][0-9.eE+-]*+'
+_FIRST_LEVELS, _FURTHER_LEVELS = 4, 32
+
+# A row without its value, which is thereby done, and a row for each field or element of that value.
+_ONE_LEVEL_DOWN = """
+    inline(concat(
+        array(struct(keys, CAST(NULL AS variant) AS value, kind)),
+        coalesce(
+            transform(map_entries(try_variant_get(value, '$', 'map<string, variant>')),
+                      field -> struct(array_append(keys, field.key) AS keys, field.value, kind)),
+            transform(try_variant_get(value, '$', 'array<variant>'),
+                      element -> struct(keys, element AS value, kind)),
+            array())))"""
+
+_KIND = r"""
+    CASE WHEN value IS NULL THEN kind
+         WHEN try_variant_get(value, '$', 'map<string, variant>') IS NOT NULL THEN 'RECORD'
+         WHEN try_variant_get(value, '$', 'array<variant>') IS NOT NULL THEN 'ARRAY'
+         ELSE CASE schema_of_variant(value)
+             WHEN 'BIGINT' THEN 'INTEGER'
+             WHEN 'STRING' THEN if(string(value) RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z',
+                                   'TIMESTAMP', 'STRING')
+             WHEN 'DECIMAL(1,1)' THEN 'FLOAT'
+             WHEN 'BOOLEAN' THEN 'BOOLEAN'
+             WHEN 'VOID' THEN 'NULL'
+             ELSE 'NUMERIC' END
+    END AS kind"""
 
 _FIELD_TYPE = """
     CASE WHEN size(kinds) = 1 THEN kinds[0]
@@ -33,9 +52,15 @@ def infer_schema(records: DataFrame, column: str) -> DataFrame:
     mix is ``STRING``. Only a ``RECORD`` has children. Spark's own inference would turn a field that
     is only sometimes an array into a string, and take any date-like text for a timestamp.
     """
-    texts = records.select(column).dropna()
+    with repeated_keys_allowed(records.sparkSession):
+        sightings = _sightings(records.select(F.col(column).alias("text")))
     fields = checkpointed(
-        texts.mapInArrow(_sightings_reader(), from_arrow_schema(_SIGHTING))
+        sightings.selectExpr(
+            "array_join(keys, '.') AS field_path",
+            """transform(slice(keys, 2, size(keys)),
+                         (key, at) -> array_join(slice(keys, 1, at + 1), '.')) AS ancestors""",
+            "kind",
+        )
         .groupBy("field_path")
         .agg(
             F.expr("min_by(ancestors, (size(ancestors), ancestors))").alias("ancestors"),
@@ -52,51 +77,23 @@ def infer_schema(records: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _sightings_reader():
-    """A task function that reduces batches of records to the kinds of value seen at each path.
+def _sightings(texts: DataFrame) -> DataFrame:
+    """Each ``kind`` of value that occurs under each list of ``keys``.
 
-    Its helpers are nested so that they travel with it and executors need not have this package.
+    A pass descends several levels without a shuffle. It stores what it saw and, as ``text``, what
+    is nested deeper still. Nearly all records end within the first pass.
     """
-
-    def reject(constant):
-        raise ValueError(f"{constant} is not JSON")
-
-    def kind_of(value):
-        if type(value) is int:
-            return "INTEGER" if value in _INT64 else "NUMERIC"
-        if type(value) is str:
-            return "TIMESTAMP" if _TIMESTAMP.fullmatch(value) else "STRING"
-        return _PLAIN_KINDS[type(value)]
-
-    def visit(keys, value, seen):
-        seen.add((keys, kind_of(value)))
-        if type(value) is dict:
-            for key, child in value.items():
-                visit((*keys, key), child, seen)
-        elif type(value) is list:
-            for element in value:
-                visit(keys, element, seen)
-
-    def read(batches):
-        decoder = json.JSONDecoder(parse_constant=reject)
-        for batch in batches:
-            seen = set()
-            for text in batch.column(0).to_pylist():
-                try:
-                    record = decoder.decode(text)
-                except ValueError:
-                    continue
-                if type(record) is dict:
-                    visit((), record, seen)
-            rows = [
-                {
-                    "field_path": ".".join(keys),
-                    "ancestors": [".".join(keys[:depth]) for depth in range(1, len(keys))],
-                    "kind": kind,
-                }
-                for keys, kind in seen
-                if keys
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _SIGHTING)
-
-    return read
+    # Parsing would forget that 1.0 and 1e2 were not written as integers.
+    text = F.regexp_replace("text", _NEXT_FLOAT, r"$1\0.5").alias("text")
+    pending = complete_objects(texts, "text").select(F.array().cast("array<string>"), text)
+    passes, levels = [], _FIRST_LEVELS
+    while not passes or not pending.isEmpty():
+        values = pending.toDF("keys", "text").select("keys", F.parse_json("text").alias("value"))
+        values = values.withColumn("kind", F.lit(None).cast("string"))
+        for _ in range(levels):
+            values = values.selectExpr(_ONE_LEVEL_DOWN).selectExpr("keys", "value", _KIND)
+        rest = "if(kind IN ('RECORD', 'ARRAY'), to_json(value), NULL) AS text"
+        seen = materialized(values.selectExpr("keys", rest, "kind").distinct())
+        passes.append(seen.where("kind IS NOT NULL").drop("text"))
+        pending, levels = seen.where("text IS NOT NULL").drop("kind"), _FURTHER_LEVELS
+    return union_all(passes)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -45,24 +46,36 @@ def manifest(spark: SparkSession, root: str, prefix: str = "", contains: str = "
 def missing_files(
     spark: SparkSession, landing_dir: str, expected: Sequence[str] = EXPECTED_FILES
 ) -> DataFrame:
-    """Each ``drop_id`` with every expected ``file_name`` that it lacks. Names match exactly."""
-    path_in_drop = F.regexp_replace("file_path", "^[^/]*/", "")
-    landed = (
-        manifest(spark, landing_dir, contains="")
-        .where(F.col("file_path").contains("/"))
-        .groupBy(F.substring_index("file_path", "/", 1).try_cast("bigint").alias("drop_id"))
-        .agg(F.collect_set(F.when(path_in_drop.isin(*expected), path_in_drop)).alias("present"))
-        .where("drop_id IS NOT NULL")
+    """Each ``drop_id`` with every expected ``file_name`` that it lacks. Names match exactly.
+
+    A file of no bytes, which lacks even a header, has not landed.
+    """
+    folders = pa.table({"folder": pa.array(list(drop_folders(spark, landing_dir)), pa.string())})
+    names = F.explode(F.lit(list(expected)))
+    wanted = spark.createDataFrame(folders).withColumn("file_name", names)
+    landed = manifest(spark, landing_dir, contains="")
+    there = F.col("file_path") == F.concat_ws("/", "folder", "file_name")
+    return wanted.join(landed, there, "left_anti").select(
+        F.col("folder").cast("bigint").alias("drop_id"), "file_name"
     )
-    absent = F.array_except(F.lit(list(expected)), "present")
-    return landed.select("drop_id", F.explode(absent).alias("file_name"))
+
+
+def drop_folders(spark: SparkSession, landing_dir: str) -> dict[str, int]:
+    """The id of each drop, by the name of its folder."""
+    numerals = filter(re.compile(r"[+-]?[0-9]+").fullmatch, files.names_in(spark, landing_dir))
+    return {name: int(name) for name in numerals if abs(int(name)) < 2**63}
 
 
 def drop_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_dir: str, table: str
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    landing_dir: str,
+    table: str,
+    folders: Sequence[str] = (),
 ) -> DataFrame:
-    """The located lines of a table's file in every drop, through a batch or a stream reader."""
-    text = reader.text(landing_dir, recursiveFileLookup=True, pathGlobFilter=file_name_of(table))
+    """The located lines of a table's file in some drops' folders, or else in every drop."""
+    paths = [f"{landing_dir}/{folder}" for folder in folders] or landing_dir
+    text = reader.text(paths, recursiveFileLookup=True, pathGlobFilter=file_name_of(table))
     depth = len(re.findall("[^/]+", files.qualified(spark, landing_dir))) + 2
     in_a_drop = f"regexp_count(file_path, '[^/]+') = {depth} AND {_DROP_ID} IS NOT NULL"
     return located_lines(text).where(in_a_drop)
@@ -78,12 +91,12 @@ def read_drops(
     """Read and check a table's file in every drop, with the chosen set of schemas.
 
     Args:
-        skip: Drops whose files are not even opened.
+        skip: Drops whose files are not opened.
     """
-    lines = drop_lines(spark, spark.read, landing_dir, table)
-    if skip:
-        lines = lines.where(f"{_DROP_ID} NOT IN ({', '.join(map(str, skip))})")
-    return check_files(lines, schemas[table])
+    skipped = set(skip)
+    new = [name for name, drop in drop_folders(spark, landing_dir).items() if drop not in skipped]
+    lines = drop_lines(spark, spark.read, landing_dir, table, new if skipped else ())
+    return check_files(lines if new else lines.limit(0), schemas[table])
 
 
 def archived_bad_lines(landing_lines: DataFrame) -> DataFrame:

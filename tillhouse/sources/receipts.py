@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tillhouse.functions.parsing import parse_value
+from tillhouse.sources.json_records import complete_objects
 
 # For each target type, the JSON types that may fill it, as Spark names them.
 _ACCEPTED = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING"}
@@ -14,17 +15,10 @@ def receipt_lines(receipts: DataFrame) -> DataFrame:
     """One row per element of each receipt's ``lines``, numbered from 1 in ``line_no``.
 
     Repeated receipts count once, and one that is not a complete JSON object gives no rows. A value
-    that is absent or of the wrong JSON type, such as a number in quotes, becomes null.
+    that is absent or of the wrong JSON type, such as a number in quotes, becomes null. Call it and
+    run its result under :func:`~tillhouse.sources.json_records.repeated_keys_allowed`.
     """
-    # The parser stops after one value. Inside brackets, anything that follows it is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "record_json", F.lit("]")))
-    records = (
-        receipts.distinct()
-        # Exploding one element keeps Spark from copying the parse into every later filter.
-        .select("receipt_id", F.explode(F.array(wrapped)).alias("wrapped"))
-        .where(F.try_variant_get("wrapped", "$[1]", "variant").isNull())
-        .select("receipt_id", F.try_variant_get("wrapped", "$[0]", "variant").alias("record"))
-    )
+    records = complete_objects(receipts.distinct(), "record_json")
     headers = records.select(
         "receipt_id",
         _typed("record", "sales_person_id", "bigint"),
