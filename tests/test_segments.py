@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -17,6 +17,8 @@ from tillhouse.plans import segments as plans
 from tillhouse.sources.tables import read_tables
 
 FEATURES = list(rfm.FEATURES)
+BY_NUMBER = ["Champ", "Potential Loyalist", "Needs Attention", "Promising"]
+BY_WORTH = ["Champ", "Potential Loyalist", "Promising", "Needs Attention"]
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +78,7 @@ def test_customers_lie_nearest_their_own_named_cluster(spark, medium_dir, fixed)
     assert (squared_distances(points, means).argmin(axis=1) == cluster).mean() >= 0.9
 
     order = np.argsort(means @ [1, -1, -1]) if fixed else range(4)
-    names = segments.NAMES_BY_WORTH if fixed else segments.NAMES_BY_NUMBER
+    names = BY_WORTH if fixed else BY_NUMBER
     assert set(zip(cluster, fitted.segmentation)) == set(zip(order, names))
 
 
@@ -88,7 +90,7 @@ def test_planted_groups_are_found_however_the_input_is_split(spark):
         for n in (2, 5)
     )
     assert first == second
-    assert [row[-1] for row in first[:-1]] == list(np.repeat(segments.NAMES_BY_WORTH, 25))
+    assert [row[-1] for row in first[:-1]] == list(np.repeat(BY_WORTH, 25))
     assert first[-1][-2:] == (None, "Unknown")
 
 
@@ -128,19 +130,28 @@ def test_weekly_features_equal_those_computed_at_the_time(spark, small_dir):
         ]
 
 
+def test_a_sale_from_a_wrong_clock_adds_one_week(spark):
+    days = [date(2024, 1, 1), date(2024, 1, 8), date(2099, 1, 5)]
+    columns = "customer_id long, sales_day date, quantity long, amount double"
+    lines = spark.createDataFrame([(at, day, 1, 1.0) for at, day in enumerate(days)], columns)
+    customers = migration.segment_migration(lines).groupBy("week_start").sum("customers")
+    assert rows_of(customers) == [(day - timedelta(1), n) for n, day in enumerate(days, 1)]
+
+
 def test_migration_flows_balance_from_week_to_week(spark, medium_dir):
     arrived, left, newcomers = Counter(), Counter(), 0
     flows = plans.segment_migration(spark, medium_dir).collect()
+    weeks = sorted({flow.week_start for flow in flows})
     for week, source, target, count in flows:
         arrived[week, target] += count
         if source == migration.NEW:
             newcomers += count
         else:
-            left[week - timedelta(days=7), source] += count
+            left[weeks[weeks.index(week) - 1], source] += count
     last_week = max(week for week, _ in arrived)
     assert left == {place: count for place, count in arrived.items() if place[0] < last_week}
     assert newcomers == plans.rfm_features_fixed(spark, medium_dir).dropna().count()
-    assert {name for week, name in arrived if week == last_week} == set(segments.NAMES_BY_WORTH)
+    assert {name for week, name in arrived if week == last_week} == set(BY_WORTH)
     assert sum(f.customers for f in flows if f.from_segment == f.to_segment) > left.total() / 2
 
 

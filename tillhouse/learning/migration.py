@@ -1,6 +1,6 @@
-"""How customers move between segments when these are refitted at the end of every week."""
+"""How customers move between segments when these are refitted after every week with sales."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
@@ -8,6 +8,8 @@ from tillhouse.functions.literals import nested_literal
 from tillhouse.learning import kmeans
 from tillhouse.learning.scaling import RANK_ERROR, scale_values, scaled_point
 from tillhouse.learning.segments import names_by_worth
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import with_position
 from tillhouse.operators.rfm import FEATURES, rfm_totals
 from tillhouse.storage.scratch import checkpointed, materialized
 
@@ -15,39 +17,36 @@ NEW = "New"
 
 
 def weekly_features(complete_lines: DataFrame) -> DataFrame:
-    """Each customer's features at the end of every ``week`` since their first purchase."""
-    totals = checkpointed(rfm_totals(complete_lines, week_start("sales_day").alias("week")))
-    last_week = totals.select(F.max("week")).scalar()
-    history = Window.partitionBy("customer_id").orderBy("week")
-    standing = totals.select(
-        "customer_id",
-        F.max("last_purchase").over(history).alias("last_purchase"),
-        F.sum("frequency").over(history).alias("frequency"),
-        F.sum("monetary").over(history).cast("double").alias("monetary"),
-        _weeks_until_next(history, last_week),
-    ).where("frequency > 0 AND monetary IS NOT NULL")
+    """Each customer's features at the end of every ``week`` since their first purchase.
 
-    # One row per calendar week: small enough for one window and for a broadcast.
-    latest_sales = (
-        totals.groupBy("week")
-        .agg(F.max("last_sale").alias("latest"))
-        .select("latest", _weeks_until_next(Window.orderBy("week"), last_week))
-        .select("latest", F.explode("weeks").alias("week"))
+    A week in which nothing was sold changes no feature and is left out, so a sale from a till with
+    a wrong clock adds one week and not all those up to it.
+    """
+    totals = checkpointed(rfm_totals(complete_lines, week_start("sales_day").alias("week")))
+    latest_sales = totals.groupBy("week").agg(F.max("last_sale").alias("latest"))
+    weeks = materialized(with_position(latest_sales, ["week"]))
+    history = Window.partitionBy("customer_id").orderBy("position")
+    # A row's figures hold for its own week and for those before the customer's next row.
+    next_row = F.lead("position", 1, weeks.count() + 1).over(history)
+    standing = (
+        lookup(totals, weeks.drop("latest"), "week", spread_by="customer_id")
+        .select(
+            "customer_id",
+            F.max("last_purchase").over(history).alias("last_purchase"),
+            F.sum("frequency").over(history).alias("frequency"),
+            F.sum("monetary").over(history).cast("double").alias("monetary"),
+            F.sequence("position", next_row - 1).alias("positions"),
+        )
+        .where("frequency > 0 AND monetary IS NOT NULL")
+        .withColumn("position", F.explode("positions"))
     )
     return (
-        standing.withColumn("week", F.explode("weeks"))
-        .join(F.broadcast(latest_sales), "week")
+        lookup(standing, weeks, "position", spread_by="customer_id")
         .withColumn("recency", F.datediff("latest", "last_purchase"))
         .select("week", "customer_id", *FEATURES)
     )
 
 
-def _weeks_until_next(history: WindowSpec, last_week: Column) -> Column:
-    """The weeks for which a row's figures hold: its own, and those before the next row's."""
-    until = F.coalesce(F.date_sub(F.lead("week").over(history), 7), last_week)
-    return F.sequence("week", until, F.expr("INTERVAL 7 DAYS")).alias("weeks")
-
-
 def weekly_segments(features: DataFrame) -> DataFrame:
     """Each ``week``'s ``segmentation`` of the customers in :func:`weekly_features`.
 
@@ -58,7 +57,7 @@ def weekly_segments(features: DataFrame) -> DataFrame:
     features = materialized(features)
     eighths = [step / 8 for step in range(1, 8)]
     sketches = [F.percentile_approx(name, eighths, round(1 / RANK_ERROR)) for name in FEATURES]
-    octiles = sorted(features.groupBy("week").agg(*sketches).collect())
+    octiles = sorted(features.groupBy(F.unix_date("week")).agg(*sketches).collect())
     if not octiles:
         return features.select("week", "customer_id", F.lit(NEW).alias("segmentation"))
 
@@ -69,8 +68,9 @@ def weekly_segments(features: DataFrame) -> DataFrame:
         starts.append([scale_values(level, ranges[-1]) for level in levels])
 
     own_ranges = nested_literal(ranges, "array<array<double>>")[F.col("model")]
+    weeks = nested_literal([row[0] for row in octiles], "array<int>")
     points = features.withColumn(
-        "model", (F.datediff("week", F.lit(octiles[0]["week"])) / 7).cast("int")
+        "model", (F.array_position(weeks, F.unix_date("week")) - 1).cast("int")
     ).withColumn("point", scaled_point([own_ranges[axis] for axis in range(len(FEATURES))]))
     centres, models = kmeans.iterate(points, starts)
     names = nested_literal([names_by_worth(model) for model in models], "array<array<string>>")
