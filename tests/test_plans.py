@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
-from tillhouse.plans import customers, dashboard, models, quality
+from tests.support import AS_IF_LARGE, physical_plan, rows_of, settings
+from tillhouse.operators import baskets, cooccurrence, skew
+from tillhouse.plans import customers, dashboard, models, quality, segments
 
 
 @pytest.mark.parametrize(
@@ -42,3 +43,36 @@ def test_a_date_range_lists_only_its_days(spark, small_dir):
 def test_rankings_per_group_are_limited_before_their_shuffle(spark, small_dir):
     plan = physical_plan(dashboard.top_products_per_city(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_the_probe_ahead_of_rfm_features_reads_two_columns(spark, small_dir, monkeypatch):
+    probes = []
+
+    def hot_values(probe, columns):
+        probes.append(physical_plan(probe.select(columns)))
+        return [{} for _ in columns]
+
+    monkeypatch.setattr(skew, "_hot_values", hot_values)
+    segments.rfm_features(spark, small_dir)
+    [plan] = probes
+    assert "ReadSchema: struct<sales_id:bigint,customer_id:bigint>" in plan
+
+
+def test_previous_purchases_shuffle_whole_sales_once(spark, small_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(customers.previous_purchase(spark, small_dir))
+    # One for the sales, and one for the few that open a customer's day.
+    assert plan.count("hashpartitioning(sales_id") == 2
+
+
+def test_infrequent_products_are_dropped_before_pairs_are_counted(spark, monkeypatch):
+    counted = []
+
+    def pair_counts(sets):
+        counted.append(rows_of(cooccurrence.product_counts(sets)))
+        return cooccurrence.pair_counts(sets)
+
+    monkeypatch.setattr(baskets, "pair_counts", pair_counts)
+    lines = spark.range(9).selectExpr("id AS transaction_number", "explode(array(-2, -1, id))")
+    baskets.frequent_sets(lines.withColumnRenamed("col", "product_id"))
+    assert counted == [[(-2, 9), (-1, 9)]]

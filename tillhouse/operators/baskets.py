@@ -67,10 +67,12 @@ def frequent_sets(
     baskets = product_sets(sales, "transaction_number")
     frequent = F.col("groups") >= max(min_baskets, math.ceil(min_share * baskets.groups))
     singles = product_counts(baskets).selectExpr("array(product_id) AS members", "groups")
+    levels = [materialized(singles.where(frequent))]
+    baskets = _with_only(baskets, levels[0].selectExpr("members[0] AS product_id"))
     pairs = pair_counts(baskets).selectExpr("array(low, high) AS members", "groups")
-    levels = [materialized(singles.where(frequent)), materialized(pairs.where(frequent))]
+    levels.append(materialized(pairs.where(frequent)))
 
-    carried = _grow(_whole_baskets(baskets, levels[0]))
+    carried = _grow(_whole_baskets(baskets))
     while not levels[-1].isEmpty():
         carried = materialized(_prune_tails(carried, levels[-1]))
         carried = _grow(carried)
@@ -86,14 +88,17 @@ def frequent_sets(
     )
 
 
-def _whole_baskets(baskets: ProductSets, singles: DataFrame) -> DataFrame:
-    """Each basket as the empty set, with all its frequent products as the tail."""
+def _with_only(baskets: ProductSets, products: DataFrame) -> ProductSets:
+    """The baskets without the other products, which can be in no frequent set."""
     entries = baskets.stripes.select("group", F.explode("products").alias("product_id"))
-    wanted = singles.selectExpr("members[0] AS product_id")
+    return product_sets(lookup(entries, products, "product_id", "left_semi", "group"), "group")
+
+
+def _whole_baskets(baskets: ProductSets) -> DataFrame:
+    """Each basket as the empty set, with all its products as the tail."""
     return (
-        lookup(entries, wanted, "product_id", "left_semi", spread_by="group")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
+        baskets.stripes.groupBy("group")
+        .agg(F.sort_array(F.flatten(F.collect_list("products"))).alias("tail"))
         .selectExpr("hash(group) AS basket", "CAST(array() AS array<bigint>) AS members", "tail")
     )
 

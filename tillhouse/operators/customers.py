@@ -25,12 +25,14 @@ def weekly_activity(priced_lines: DataFrame) -> DataFrame:
     )
 
 
-def previous_purchase(sales: DataFrame) -> DataFrame:
+def previous_purchase(sales_with_repeats: DataFrame) -> DataFrame:
     """Each sale with the day of the same customer's sale before it, by day and then id.
 
     Only a day's first sale looks back to another day. The window therefore runs over a customer's
-    days, which the calendar bounds, and not over their sales.
+    days, which the calendar bounds, and not over their sales. Repeats cannot change which sale is
+    first, so they are dropped only in the shuffle that the join needs anyway.
     """
+    sales = sales_with_repeats.select("sales_id", "customer_id", "sales_day")
     by_day = Window.partitionBy("customer_id").orderBy("sales_day")
     day_openers = (
         sales.groupBy("customer_id", "sales_day")
@@ -42,7 +44,8 @@ def previous_purchase(sales: DataFrame) -> DataFrame:
         )
     )
     return (
-        sales.join(day_openers, "sales_id", "left")
+        sales.dropDuplicates(["sales_id"])
+        .join(day_openers, "sales_id", "left")
         .selectExpr(
             "sales_id",
             "customer_id",

@@ -1,7 +1,8 @@
 """Recency, frequency and monetary value (RFM) per customer.
 
 These are taken from the raw tables and not from the staged ones: only sales without any null count,
-every listed product does, and prices and discounts are not rounded.
+every listed product does, and prices and discounts keep nine decimal places. A price of a billion
+or a discount of a hundred is beyond these types, and fails the job rather than being cut.
 
 In the established definition, "monetary" is the money a customer saved through discounts. That is
 the default, so that existing segments keep their meaning; with ``fixed`` it is the money spent.
@@ -24,7 +25,9 @@ _PRICE_TYPE, _GROSS_TYPE, _SHARE_TYPE = "decimal(18,9)", "decimal(25,9)", "decim
 def complete_lines(raw_sales: DataFrame, raw_products: DataFrame, *, fixed: bool) -> DataFrame:
     """Each null-free sale of a listed product, with its ``sales_day`` and monetary ``amount``."""
     prices = raw_products.selectExpr("product_id", f"CAST(price AS {_PRICE_TYPE}) AS price")
-    sales = one_row_per_sale(raw_sales.dropna(), by_customer=True)
+    filled = [f"{column} IS NOT NULL" for column in raw_sales.columns]
+    complete = " AND ".join([*filled, "NOT isnan(discount)", "NOT isnan(total_price)"])
+    sales = one_row_per_sale(raw_sales, complete, by_customer=True)
     discount = F.col("discount").cast(_SHARE_TYPE)
     gross = (F.col("price") * F.col("quantity").cast("decimal(19,0)")).cast(_GROSS_TYPE)
     return lookup(sales, prices.distinct(), "product_id").select(

@@ -55,13 +55,17 @@ def salted(rows: DataFrame, key: str, spread_by: str) -> Salted:
     return _with_salt(rows, key, spread_by, _salts(key, hot_keys))
 
 
-def gathered(rows: DataFrame, key: str, row_id: str) -> Salted:
+def gathered(rows: DataFrame, key: str, row_id: str, condition: str = "true") -> Salted:
     """Drop the copies of rows and bring the rows of each ``key`` together, in a single shuffle.
 
     Copies agree on the key, so they meet in its task. A join on the key then needs no shuffle of
     its own, and an aggregation passes on only finished groups.
+
+    Args:
+        condition: Which rows to keep. The probe goes before it, and so reads only two columns.
     """
     hot_keys, floods = _hot_values(_sample(rows), [key, row_id])
+    rows = rows.where(condition)
     spread = _with_salt(_drained(rows, row_id, floods), key, row_id, _salts(key, hot_keys))
     distinct = spread.rows.repartition(key, SALT).dropDuplicates([row_id, key, SALT])
     return Salted(distinct, key, spread.salts)

@@ -1,6 +1,5 @@
 """From raw sales to the staged fact table."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import DISCOUNT_TYPE
@@ -9,28 +8,20 @@ from tillhouse.operators import skew
 _IS_DATED = "sales_date IS NOT NULL"
 
 
-def one_row_per_sale(raw_sales: DataFrame, *, by_customer: bool = False) -> DataFrame:
-    """Drop the copies among raw sales, which are the rows that share a ``sales_id``.
+def one_row_per_sale(
+    raw_sales: DataFrame, condition: str = "true", *, by_customer: bool = False
+) -> DataFrame:
+    """The raw sales that meet a condition, without copies, which are rows that share an id.
 
-    On a stream, the ids seen so far are kept in the state store. Spark thins out copies ahead of
-    the shuffle only for batches, so for streams that is done here: otherwise all copies of a sale
-    that a faulty till repeats endlessly would go to one task.
+    On a stream, the ids seen so far are kept in the state store.
 
     Args:
         by_customer: For a batch, leave each customer's sales in one task unless they are very many.
             Totals per customer or per order are then complete before they are shuffled.
     """
-
-    def thin_out(batches):
-        for batch in batches:
-            ids = batch["sales_id"].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(ids, return_index=True)[1])
-
-    if raw_sales.isStreaming:
-        raw_sales = raw_sales.mapInArrow(thin_out, raw_sales.schema)
-    elif by_customer:
-        return skew.gathered(raw_sales, "customer_id", "sales_id").rows.drop(skew.SALT)
-    return raw_sales.dropDuplicates(["sales_id"])
+    if by_customer and not raw_sales.isStreaming:
+        return skew.gathered(raw_sales, "customer_id", "sales_id", condition).rows.drop(skew.SALT)
+    return raw_sales.where(condition).dropDuplicates(["sales_id"])
 
 
 def stage_sales(raw_sales: DataFrame, *, by_customer: bool = False) -> DataFrame:
@@ -39,7 +30,7 @@ def stage_sales(raw_sales: DataFrame, *, by_customer: bool = False) -> DataFrame
     A missing quantity or discount becomes 0, and the discount is rounded to two places. The till's
     ``total_price`` is unreliable and is dropped.
     """
-    return _staged_layout(one_row_per_sale(raw_sales.where(_IS_DATED), by_customer=by_customer))
+    return _staged_layout(one_row_per_sale(raw_sales, _IS_DATED, by_customer=by_customer))
 
 
 def clean_sales(sales: DataFrame, *carry: str) -> DataFrame:

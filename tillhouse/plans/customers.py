@@ -19,7 +19,7 @@ def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the day of that customer's sale before it, and the gap."""
-    return customers.previous_purchase(Dataset(spark, data_dir).sales)
+    return customers.previous_purchase(Dataset(spark, data_dir).sales_with_repeats)
 
 
 def purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
