@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import edge_cases
-from tests.support import rows_of, write_file
+from tests.support import local_path, rows_of, write_file
 from tillhouse.jobs.models import publish_dimensions
 from tillhouse.operators import customers, marts, rfm
 from tillhouse.plans.dataset import OPTIONS, Dataset, staged_warehouse
@@ -99,6 +99,26 @@ def test_a_late_old_version_does_not_undo_a_correction(spark, edge_dir, tmp_path
     ]
 
 
+def test_a_batch_opens_only_the_days_that_its_sales_enter_or_leave(spark, edge_dir, tmp_path):
+    warehouse = staged_warehouse(spark, edge_dir)
+
+    def run():
+        arrivals = runner.read_arrivals(spark, str(tmp_path), "sales_deliveries")
+        deliveries.start_sales_upsert(warehouse, arrivals).awaitTermination()
+
+    run()
+    # Made-up damage: reading any other day would now fail.
+    for path in map(local_path, warehouse.read(tables.STG_SALES).inputFiles()):
+        if path.parent.name not in ("sales_day=2024-01-06", "sales_day=2024-03-01"):
+            path.write_bytes(bytes(path.stat().st_size))
+    move = ["1,1,1,1,1,0.0,0,2024-03-01 07:00:00,T1,2024-04-01 05:00:00"]
+    edge_cases.table(spark, "sales_deliveries", move).write.parquet(str(tmp_path), mode="append")
+    run()
+    moved_to = warehouse.read(tables.STG_SALES).where("sales_day = '2024-03-01'")
+    assert rows_of(moved_to, "sales_id") == [(1,), (9,)]
+    assert "2024-01-06" not in warehouse.partitions(tables.STG_SALES)
+
+
 def test_revenue_is_taken_back_from_the_day_that_a_sale_leaves(spark, shop, tmp_path):
     replay(shop, tmp_path, "sales_deliveries", deliveries.start_corrected_revenue)
     move = ["2,1,1,1,5,0.2,0,2024-01-08 01:00:00,T2,2024-04-01 05:00:00"]

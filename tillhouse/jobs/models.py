@@ -18,6 +18,12 @@ DIMENSIONS = (tables.DIM_CUSTOMERS, tables.DIM_EMPLOYEES, tables.DIM_PRODUCTS)
 TEST_MODE_ROWS = 100
 
 _PLACES = ("cities", "countries")
+# Each dimension's id, and the column by which a sale names it.
+_KEYS = {
+    tables.DIM_CUSTOMERS: ("customer_id", "customer_id"),
+    tables.DIM_EMPLOYEES: ("employee_id", "sales_person_id"),
+    tables.DIM_PRODUCTS: ("product_id", "product_id"),
+}
 
 
 @dataclass(frozen=True)
@@ -27,21 +33,20 @@ class BuildOptions:
     Attributes:
         as_of: The run date, from which employees' ages are counted.
         fixed: Build the employee and customer marts in their corrected form.
-        test_mode: Keep only the first hundred rows of every model, the same ones on every run.
+        test_mode: Keep only a hundred rows of every model, the same ones on every run. The
+            dimensions first keep the rows that the staged sales name, so that marts are not empty.
+        by_history: Fit the recommender in blocks of customers' histories instead of with MLlib.
     """
 
     as_of: date = field(default_factory=date.today)
     fixed: bool = False
     test_mode: bool = False
+    by_history: bool = False
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """The rows that a model keeps."""
         return rows.orderBy(rows.columns).limit(TEST_MODE_ROWS) if self.test_mode else rows
 
-    def cut_query(self, query: str) -> str:
-        """:meth:`cut` for a view's SQL."""
-        return f"{query} ORDER BY ALL LIMIT {TEST_MODE_ROWS}" if self.test_mode else query
-
 
 def build_models(warehouse: Warehouse, options: BuildOptions) -> None:
     """Build all seven models from a raw layer that is already loaded."""
@@ -71,7 +76,17 @@ def publish_dimensions(warehouse: Warehouse, options: BuildOptions, *views: Tabl
     for view in views or definitions:
         query, *names = definitions[view]
         sources = {name: tables.raw(name) for name in names}
-        warehouse.publish_view(view, options.cut_query(query), **sources)
+        if options.test_mode:
+            warehouse.create(tables.STG_SALES)
+            query, sources["sales"] = _cut_dimension(query, *_KEYS[view]), tables.STG_SALES
+        warehouse.publish_view(view, query, **sources)
+
+
+def _cut_dimension(query: str, own_key: str, sales_key: str) -> str:
+    return f"""
+        SELECT dimension.* FROM ({query}) AS dimension
+        LEFT JOIN (SELECT DISTINCT {sales_key} AS named FROM {{sales}}) ON {own_key} = named
+        ORDER BY named IS NULL, {own_key} LIMIT {TEST_MODE_ROWS}"""
 
 
 def read_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from tillhouse.jobs.models import publish_dimensions
 from tillhouse.operators.deliveries import LOAD, change_audit
 from tillhouse.plans.dataset import OPTIONS, Dataset, staged_warehouse
 from tillhouse.sources.tables import read_table
-from tillhouse.storage import tables
+from tillhouse.storage import deltas, tables
 
 
 def stg_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def customer_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = staged_warehouse(spark, data_dir)
     sales.start_customer_totals(warehouse)
     sales.apply_deliveries(warehouse, read_table(spark, data_dir, "sales_deliveries"))
-    return warehouse.read(tables.CUSTOMER_TOTALS).drop("bucket")
+    return deltas.read(warehouse, tables.CUSTOMER_TOTALS)
 
 
 def delivery_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live tables fed by a stream of deliveries, whose rows may arrive in any order.
 
 The state holds each delivered sale's best version so far, so an old row that arrives late never
-undoes a correction.
+undoes a correction. The stored sales' ids are indexed, so a batch opens only the days it concerns.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import AMOUNT_TYPE, DISCOUNT_TYPE
-from tillhouse.jobs.sales import upsert_sales
+from tillhouse.jobs.sales import index_sales, upsert_sales
 from tillhouse.operators.deliveries import LOAD
 from tillhouse.operators.lines import priced_lines
 from tillhouse.operators.staging import clean_sales
 from tillhouse.storage import tables
-from tillhouse.storage.upsert import Change, rewrite_partitions, upsert
+from tillhouse.storage.key_ranges import KeyRanges
+from tillhouse.storage.upsert import Change, complete_pending, rewrite_partitions, upsert
 from tillhouse.storage.warehouse import GOLD, SILVER, Table, Warehouse
 from tillhouse.streaming import runner
 
@@ -60,13 +61,13 @@ def start_sales_upsert(
     warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch into the staged sales. Any delivered row beats what was staged before."""
-    return runner.start_stateful(
-        warehouse,
-        tables.STG_SALES,
-        current_versions(deliveries, _SALE_TIE_BREAK),
-        lambda versions, _: upsert_sales(warehouse, versions),
-        interval,
-    )
+
+    def write(versions: DataFrame, _: int) -> None:
+        upsert_sales(warehouse, versions)
+
+    index_sales(warehouse)
+    versions = current_versions(deliveries, _SALE_TIE_BREAK)
+    return runner.start_stateful(warehouse, tables.STG_SALES, versions, write, interval)
 
 
 def start_corrected_revenue(
@@ -89,6 +90,9 @@ def start_corrected_revenue(
     def write(versions: DataFrame, _: int) -> None:
         upsert(warehouse, DELIVERED_SALES, versions, follower=total_changed_days)
 
+    warehouse.create(DELIVERED_SALES)
+    complete_pending(warehouse, DELIVERED_SALES, total_changed_days)
+    KeyRanges(warehouse, DELIVERED_SALES).build()
     versions = current_versions(deliveries, _REVENUE_TIE_BREAK).select(
         "sales_id", "product_id", "quantity", "discount", "sales_day"
     )

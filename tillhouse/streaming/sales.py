@@ -10,26 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import week_start
-from tillhouse.functions.money import AMOUNT_TYPE, DISCOUNT_TYPE, PRICE_TYPE, WHOLE_AMOUNT_TYPE
+from tillhouse.functions.money import AMOUNT_TYPE
 from tillhouse.jobs.models import read_dimensions
 from tillhouse.operators import lines, rfm
 from tillhouse.operators.customers import weekly_activity
 from tillhouse.operators.marts import sales_summary
 from tillhouse.operators.ranking import top_n_per_group
 from tillhouse.operators.staging import stage_sales
-from tillhouse.storage import tables
-from tillhouse.storage.upsert import upsert, with_bucket
+from tillhouse.storage import deltas, tables
+from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import GOLD, Table, Warehouse
 from tillhouse.streaming import runner
 
 LIVE_SALES_SUMMARY = Table(
     GOLD,
     "live_sales_summary",
-    f"""sales_id bigint, sales_date timestamp_ntz, sales_year int, sales_month int, sales_day date,
-        sales_time int, employee string, customer string, product_name string, category_name string,
-        city_name string, country_name string, quantity bigint, price {PRICE_TYPE},
-        discount {DISCOUNT_TYPE}, gross_revenue {WHOLE_AMOUNT_TYPE},
-        net_revenue {WHOLE_AMOUNT_TYPE}, batch_id bigint""",
+    f"{tables.SALES_SUMMARY.columns}, batch_id bigint",
     partition="batch_id",
 )
 LIVE_WEEKLY_ACTIVITY = Table(
@@ -39,13 +35,12 @@ LIVE_WEEKLY_ACTIVITY = Table(
     key=("purchase_week", "customer_id"),
     partition="purchase_week",
 )
-LIVE_RFM_TOTALS = Table(
+LIVE_RFM_TOTALS = deltas.delta_table(
     GOLD,
     "live_rfm_totals",
     """customer_id bigint, last_sale date, last_purchase date, frequency bigint,
-       monetary decimal(38,18), bucket int""",
-    key=("bucket", "customer_id"),
-    partition="bucket",
+       monetary decimal(38,18)""",
+    key="customer_id",
 )
 LIVE_DAILY_UNITS = Table(
     GOLD,
@@ -82,15 +77,18 @@ def start_rfm_totals(
     warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None, *, fixed: bool = False
 ) -> StreamingQuery:
     """Keep the running totals from which :func:`live_rfm_features` are read."""
+
+    def write(changed: DataFrame, _: int) -> None:
+        deltas.apply(warehouse, LIVE_RFM_TOTALS, changed)
+
     raw_products = warehouse.read(tables.raw("raw_products"))
-    complete = rfm.complete_lines(raw_sales, raw_products, fixed=fixed)
-    totals = with_bucket(rfm.rfm_totals(complete), "customer_id")
-    return _start_upserting(warehouse, LIVE_RFM_TOTALS, totals, interval)
+    totals = rfm.rfm_totals(rfm.complete_lines(raw_sales, raw_products, fixed=fixed))
+    return runner.start_stateful(warehouse, LIVE_RFM_TOTALS, totals, write, interval)
 
 
 def live_rfm_features(warehouse: Warehouse) -> DataFrame:
     """Everyone's features as of the latest sale. Recency is not stored, as each day changes it."""
-    return rfm.features_from_totals(warehouse.read(LIVE_RFM_TOTALS))
+    return rfm.features_from_totals(deltas.read(warehouse, LIVE_RFM_TOTALS))
 
 
 def start_daily_units(
