@@ -53,8 +53,9 @@ def test_the_dashboard_is_precomputed(spark, shop, edge_dir):
 
 
 def test_audits_are_stored(spark, shop, edge_dir):
-    run(shop, "audit")
+    run(shop, "audit", "--check-time", "2024-04-05 09:00")
     for table, query in (
+        (tables.SOURCE_FRESHNESS, "source_freshness"),
         (tables.COLUMN_PROFILE, "raw_column_profile"),
         (tables.ORPHAN_KEYS, "orphan_key_checks"),
         (tables.EXCLUDED_SALES, "sales_exclusion_audit"),
@@ -64,6 +65,19 @@ def test_audits_are_stored(spark, shop, edge_dir):
         assert rows_of(stored) == rows_of(QUERIES[query](spark, edge_dir))
 
 
+def test_queries_follow_their_options_or_the_clock(spark, edge_dir, tmp_path_factory):
+    def query(*arguments):
+        output = f"{tmp_path_factory.mktemp('query')}/out"
+        cli.main(["query", *arguments, "--source", edge_dir, "--output", output])
+        return spark.read.parquet(output)
+
+    assert query("source_freshness").where("NOT is_stale").isEmpty()
+    assert query("source_freshness", "--check-time", "2024-03-10 03:00").where("is_stale").isEmpty()
+    assert rows_of(query("dim_employees", "--as-of", "2030-01-01"), "age") == [(40,), (70,)]
+    assert rows_of(query("sales_in_range", "--first-day", "2024-03-02"), "sales_id") == [(10,)]
+    assert query("aov_segments", "--edges", "5").count() < query("aov_segments").count()
+
+
 def test_receipts_are_loaded(spark, warehouse, edge_dir):
     source = f"{edge_dir}/receipt_records.parquet"
     cli.main(["load-receipts", "--source", source, "--warehouse", warehouse.location])

@@ -1,17 +1,20 @@
 """The batch jobs from end to end. The broken files here are made up for their tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests import edge_cases
 from tests.support import local_path, rows_of, write_file
 from tillhouse import cli
-from tillhouse.jobs import daily, loads, models, sales, weekly
+from tillhouse.jobs import daily, drops, history, loads, models, sales, scheduled, weekly
+from tillhouse.operators.history import valid_on
 from tillhouse.plans import quality
 from tillhouse.plans.dataset import staged_warehouse
 from tillhouse.sources.csv_files import BadLineError
-from tillhouse.storage import tables
+from tillhouse.sources.schemas import ENTITY_TABLES, LOOKUP_TABLES
+from tillhouse.sources.tables import read_table
+from tillhouse.storage import deltas, tables
 from tillhouse.storage.warehouse import Warehouse
 
 OPTIONS = models.BuildOptions(as_of=date(2024, 4, 5))
@@ -44,6 +47,18 @@ def restarted(warehouse: Warehouse) -> Warehouse:
     )
 
 
+def nothing_is_published(warehouse: Warehouse) -> bool:
+    return not any(map(warehouse.is_complete, map(tables.raw, ENTITY_TABLES + LOOKUP_TABLES)))
+
+
+def loaded(warehouse: Warehouse, tmp_path) -> Warehouse:
+    """The warehouse with the tiny shop's export loaded and its models built."""
+    export = edge_cases.write_export(tmp_path / "export")
+    loads.replace_tables(warehouse, export, ENTITY_TABLES + LOOKUP_TABLES)
+    models.build_models(warehouse, OPTIONS)
+    return warehouse
+
+
 def test_daily_job_builds_everything_and_a_rerun_changes_nothing(spark, warehouse, tmp_path):
     export = edge_cases.write_export(tmp_path / "export")
     for _ in range(2):
@@ -62,21 +77,30 @@ def test_daily_job_builds_everything_and_a_rerun_changes_nothing(spark, warehous
         for name in ("raw_sales", "raw_customers", "countries"):
             stored = warehouse.read(tables.raw(name))
             assert rows_of(stored) == rows_of(edge_cases.table(spark, name))
+            assert rows_of(stored) == rows_of(read_table(spark, f"{warehouse.location}/raw", name))
     assert not warehouse.read(tables.RECOMMENDATION_MART).isEmpty()
 
 
 def test_a_later_export_brings_new_prices_and_corrections_to_the_marts(warehouse, tmp_path):
     export = edge_cases.write_export(tmp_path / "export")
     daily.daily_refresh(warehouse, export, OPTIONS)
-    # Only sale 1 is exported again, on another day and with two apples, which now cost 10.
+    sales.start_daily_revenue(warehouse)
+    # Only sale 1 is exported again, on another day and with two apples, now bread at 10.
     write_file(tmp_path / "export" / "sales.csv", "header", "1,1,1,1,2,0,0,2024-01-07 09:00:00,T1")
-    write_file(tmp_path / "export" / "products.csv", "header", "1,Apple,10,1,,,,,")
+    write_file(tmp_path / "export" / "products.csv", "header", "1,Apple,10,2,,,,,")
     daily.daily_refresh(warehouse, export, OPTIONS)
 
     summary = warehouse.read(tables.SALES_SUMMARY)
     assert rows_of(summary, "sales_id", "net_revenue") == [(1, 20), (2, 32), (9, -10)]
     assert warehouse.read(tables.STG_SALES).count() == 12
     assert "2024-01-06" not in warehouse.partitions(tables.STG_SALES)
+    assert rows_of(warehouse.read(tables.DAILY_CATEGORY_REVENUE)) == [
+        (date(2024, 1, 7), "Bread", 2, 52),
+        (date(2024, 2, 1), "Bread", 1, 0),
+        (date(2024, 3, 1), "Bread", 1, -10),
+    ]
+    [only_file] = summary.where("sales_day = '2024-03-01'").inputFiles()
+    assert "sales_day=2024-03-01" in only_file
 
 
 def test_a_missing_file_stops_the_daily_job_before_any_write(warehouse, tmp_path):
@@ -86,12 +110,12 @@ def test_a_missing_file_stops_the_daily_job_before_any_write(warehouse, tmp_path
     assert not local_path(warehouse.location).exists()
 
 
-def test_a_bad_line_stops_the_daily_job_before_any_write(warehouse, tmp_path):
+def test_a_bad_line_stops_the_daily_job_before_any_table_changes(warehouse, tmp_path):
     export = edge_cases.write_export(tmp_path / "export")
     write_file(tmp_path / "export" / "products.csv", "header", "1,Apple,2.5,1,,,,,long")
     with pytest.raises(BadLineError, match="vitality_days"):
         daily.daily_refresh(warehouse, export, OPTIONS)
-    assert not local_path(warehouse.location).exists()
+    assert nothing_is_published(warehouse)
 
 
 @pytest.mark.parametrize(
@@ -101,12 +125,12 @@ def test_a_bad_line_stops_the_daily_job_before_any_write(warehouse, tmp_path):
         ([",1,1,1,1,0,0,,T1", ",1,1,1,1,0,0,,T1"], "2 rows have no id"),
     ],
 )
-def test_a_broken_id_stops_the_daily_job_before_any_write(warehouse, tmp_path, lines, fault):
+def test_a_broken_id_stops_the_job_before_any_table_changes(warehouse, tmp_path, lines, fault):
     export = edge_cases.write_export(tmp_path / "export")
     write_file(tmp_path / "export" / "sales.csv", "header", *lines)
     with pytest.raises(loads.BrokenIdError, match=f"sales.csv: {fault}"):
         daily.daily_refresh(warehouse, export, OPTIONS)
-    assert not local_path(warehouse.location).exists()
+    assert nothing_is_published(warehouse)
 
 
 def test_a_stopped_delivery_run_resumes_without_repeating_stages(spark, edge_dir, monkeypatch):
@@ -164,19 +188,104 @@ def test_a_stopped_weekly_run_does_not_refit_finished_models(spark, small_dir, m
     )
 
 
-def test_test_mode_keeps_at_most_a_hundred_rows_of_every_model(spark, medium_dir):
-    warehouse = Warehouse.scratch(spark, raw_location=medium_dir)
-    models.build_models(warehouse, models.BuildOptions(test_mode=True))
-    counts = [warehouse.read(model).count() for model in MODELS]
-    assert counts[:4] == [100] * 4
-    assert max(counts) == 100
+def test_test_mode_keeps_the_same_hundred_rows_of_every_model(spark, medium_dir, tmp_path):
+    def built(raw_location):
+        warehouse = Warehouse.scratch(spark, raw_location)
+        models.build_models(warehouse, models.BuildOptions(test_mode=True))
+        return [rows_of(warehouse.read(model)) for model in MODELS]
+
+    for name in ENTITY_TABLES + LOOKUP_TABLES:
+        reordered = read_table(spark, medium_dir, name).repartition(3)
+        reordered.write.parquet(f"{tmp_path}/{name}.parquet")
+    first = built(medium_dir)
+    assert built(str(tmp_path)) == first
+    assert list(map(len, first[:4])) == [100] * 4
+    assert all(10 < len(mart) <= 100 for mart in first[4:])
+
+
+def test_a_load_writes_only_the_totals_of_the_customers_that_it_touches(spark, warehouse):
+    def load(ids, quantity):
+        return ids.selectExpr(
+            *[f"id AS {name}_id" for name in ("sales", "sales_person", "customer", "product")],
+            f"{quantity}L AS quantity",
+            "0D AS discount",
+            "0D AS total_price",
+            "TIMESTAMP_NTZ '2024-03-01' AS sales_date",
+            "string(id) AS transaction_number",
+            f"TIMESTAMP_NTZ '2024-03-0{quantity}' AS record_loaded_at",
+        )
+
+    sales.apply_deliveries(warehouse, load(spark.range(5000), 1))
+    sales.start_customer_totals(warehouse)
+    for _ in range(2):
+        sales.apply_deliveries(warehouse, load(spark.range(0, 5000, 100), 2))
+        assert warehouse.read(tables.CUSTOMER_TOTALS).count() == 5050
+    totals = deltas.read(warehouse, tables.CUSTOMER_TOTALS)
+    assert rows_of(totals.groupBy("units").count()) == [(1, 4950), (2, 50)]
+
+
+def test_drops_reach_the_marts_once_and_in_the_order_of_their_ids(warehouse, tmp_path):
+    def sale(sales_id, apples):
+        return f"{sales_id},1,1,1,{apples},0,0,2024-04-01 09:00:00,T{sales_id}"
+
+    def april():
+        cli.main(["drops", "--source", str(tmp_path / "raw"), "--warehouse", warehouse.location])
+        summary = warehouse.read(tables.SALES_SUMMARY).where("sales_month = 4")
+        return rows_of(summary, "sales_id", "net_revenue")
+
+    loaded(warehouse, tmp_path)
+    write_file(tmp_path / "raw/1/sales.csv", "header", sale(1, 7), "broken")
+    write_file(tmp_path / "raw/2/sales.csv", "header", sale(1, 2), sale(50, 1), sale(50, 2))
+    write_file(tmp_path / "raw/2/products.csv", "header", *["1,Apple,10,1,,,,,"] * 2)
+    assert april() == [(1, 20)]
+    problems = warehouse.read(tables.DROP_PROBLEMS)
+    assert rows_of(problems.groupBy("status").count()) == [("failed", 1), ("missing", 5)]
+
+    write_file(tmp_path / "raw/1/sales.csv", "header", sale(1, 7), sale(50, 3))
+    assert april() == [(1, 20), (50, 30)]
+    staged = warehouse.read(tables.STG_SALES).inputFiles()
+    drops.drops_refresh(restarted(warehouse), str(tmp_path / "raw"), OPTIONS)
+    assert set(restarted(warehouse).read(tables.STG_SALES).inputFiles()) == set(staged)
+    assert restarted(warehouse).read(tables.landed("raw_sales")).count() == 5
+
+
+def test_a_guarded_refresh_stops_keeps_the_last_marts_and_catches_up(spark, edge_dir, monkeypatch):
+    warehouse = Warehouse.scratch(spark, edge_dir)
+
+    def refresh(*check_time):
+        status = scheduled.guarded_refresh(warehouse, datetime(2024, 3, *check_time))
+        return status, *scheduled.summary_totals(warehouse).first()
+
+    models.build_models(warehouse, OPTIONS)
+    assert refresh(10, 2) == refresh(10, 8, 31) == ("stale", 7, 241)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "publish", stop)
+        assert refresh(10, 8, 30) == ("failed", 7, 241)
+    monkeypatch.setattr(sales, "apply_deliveries", repeated)
+    assert refresh(10, 8, 30) == ("published", 8, 253)
+
+
+def test_histories_give_back_every_export(spark, warehouse):
+    def record(export, day):
+        rows = [edge_cases.table(spark, f"{export}_{name}") for name in ("customers", "products")]
+        history.record_export(warehouse, *rows, date(2024, 4, day))
+
+    for export, day in [("raw", 1), ("later", 2), ("later", 2), ("later", 9), ("raw", 9)]:
+        record(export, day)
+    versions = warehouse.read(tables.CUSTOMER_HISTORY)
+    for export, day in [("raw", 1), ("later", 2), ("later", 8), ("raw", 9)]:
+        valid = valid_on(versions, date(2024, 4, day)).drop("valid_from", "valid_to")
+        assert rows_of(valid) == rows_of(edge_cases.table(spark, f"{export}_customers").distinct())
+    assert versions.where("customer_id = 2").count() == 1
+    with pytest.raises(ValueError, match="2024-04-09"):
+        record("raw", 3)
 
 
 def test_drops_load_whole_files_once_and_a_mended_file_later(spark, warehouse, tmp_path):
-    drops = edge_cases.write_drops(tmp_path / "raw")
+    landed = edge_cases.write_drops(tmp_path / "raw")
 
     def load():
-        return rows_of(loads.append_drops(warehouse, drops, ["raw_sales"]).drop("file_name"))
+        return rows_of(loads.append_drops(warehouse, landed, ["raw_sales"]).drop("file_name"))
 
     assert load() == [(1, "loaded", 14, 14), (2, "failed", 0, 14), (10, "loaded", 2, 16)]
     write_file(tmp_path / "raw" / "2" / "sales.csv", "header", edge_cases.CSV_LINES["raw_sales"][0])
@@ -186,8 +295,8 @@ def test_drops_load_whole_files_once_and_a_mended_file_later(spark, warehouse, t
 
 
 def test_quarantine_of_a_folder_equals_that_of_its_archive(spark, warehouse, edge_dir, tmp_path):
-    drops = edge_cases.write_drops(tmp_path / "raw")
-    cli.main(["quarantine", "--source", drops, "--warehouse", warehouse.location])
+    landed = edge_cases.write_drops(tmp_path / "raw")
+    cli.main(["quarantine", "--source", landed, "--warehouse", warehouse.location])
     archived = quality.landing_bad_lines(spark, edge_dir)
     assert rows_of(warehouse.read(tables.QUARANTINED_LINES)) == rows_of(archived)
 

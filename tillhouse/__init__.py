@@ -1,3 +1,3 @@
 """A retail sales warehouse on PySpark: loads, marts, reports, segments and recommendations."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

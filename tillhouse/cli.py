@@ -1,19 +1,33 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-
-from tillhouse.jobs import audit, daily, dashboard, loads, models, sales, weekly
+from pyspark.sql import functions as F
+
+from tillhouse.jobs import (
+    audit,
+    daily,
+    dashboard,
+    drops,
+    history,
+    loads,
+    models,
+    sales,
+    scheduled,
+    weekly,
+)
+from tillhouse.operators.reports import BAND_EDGES
 from tillhouse.operators.staging import stage_sales
 from tillhouse.plans.catalog import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.landing import missing_files
-from tillhouse.sources.schemas import LOOKUP_TABLES, STANDARD
+from tillhouse.sources.schemas import ENTITY_TABLES, LOOKUP_TABLES, STANDARD
 from tillhouse.storage import tables
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
@@ -45,7 +59,15 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "the run date; today by default"},
     "--fixed": {"action": "store_true", "help": "use the corrected marts and segments"},
     "--test-mode": {"action": "store_true", "help": "for a trial warehouse: 100 rows per model"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted CSV fields"},
+    "--check-time": {"type": datetime.fromisoformat, "help": "in UTC; the clock by default"},
+    "--edges": {"type": int, "nargs": "+", "default": BAND_EDGES, "help": "of order value bands"},
+    "--multiline": {
+        "nargs": "+",
+        "choices": ENTITY_TABLES + LOOKUP_TABLES,
+        "default": (),
+        "help": "the tables whose quoted CSV fields may hold line breaks",
+    },
+    "--by-history": {"action": "store_true", "help": "fit for products with millions of buyers"},
     "--tune": {"action": "store_true", "help": "first choose settings on held-out purchases"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that a batch takes"},
@@ -56,6 +78,8 @@ _OPTIONS = {
 _WAREHOUSE = ("--warehouse", "--name")
 _MODELS = ("--as-of", "--fixed", "--test-mode")
 _OUTPUT = ("--output", "--format")
+_EXPORT = ("--source", "--multiline")
+_VIEW = ("--first-day", "--last-day", "--edges")
 _PACE = ("--interval", "--files-per-batch")
 
 
@@ -71,32 +95,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse.")
-    parser.set_defaults(raw=None, as_of=None, fixed=False, test_mode=False)
+    parser.set_defaults(raw=None, fixed=False, test_mode=False, by_history=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable[[Namespace], None], *options: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        command.set_defaults(run=run, as_of=date.today(), check_time=scheduled.now())
 
-    add("daily", _daily, "--source", *_WAREHOUSE, "--run-id", *_MODELS, "--multiline")
+    add("daily", _daily, *_EXPORT, *_WAREHOUSE, "--run-id", *_MODELS, "--by-history")
     add("build", _build, *_WAREHOUSE, "--raw", *_MODELS)
     add("deliver", _deliver, "--source", *_WAREHOUSE, "--raw", "--run-id", "--as-of", "--fixed")
-    add("weekly", _weekly, *_WAREHOUSE, "--raw", "--run-id", "--fixed")
+    add("refresh", _refresh, "--source", *_WAREHOUSE, "--raw", "--check-time", "--fixed")
+    add("drops", _drops, "--source", *_WAREHOUSE, "--as-of", "--fixed")
+    add("record-history", _record_history, *_WAREHOUSE, "--raw", "--as-of")
+    add("weekly", _weekly, *_WAREHOUSE, "--raw", "--run-id", "--fixed", "--by-history")
     add("segment", _segment, *_WAREHOUSE, "--raw", "--fixed")
-    add("recommend", _recommend, *_WAREHOUSE, "--raw", "--tune")
+    add("recommend", _recommend, *_WAREHOUSE, "--raw", "--tune", "--by-history")
     add("start-totals", _start_totals, *_WAREHOUSE, "--raw")
     add("dashboard", _dashboard, *_WAREHOUSE, "--raw")
-    add("report", _report, "report", *_WAREHOUSE, "--raw", "--first-day", "--last-day", *_OUTPUT)
-    add("audit", _audit, *_WAREHOUSE, "--raw")
-    add("seed", _seed, "--source", *_WAREHOUSE, "--multiline")
+    add("report", _report, "report", *_WAREHOUSE, "--raw", *_VIEW, *_OUTPUT)
+    add("audit", _audit, *_WAREHOUSE, "--raw", "--check-time")
+    add("seed", _seed, *_EXPORT, *_WAREHOUSE)
     add("check-drops", _check_drops, "--source")
     add("load-drops", _load_drops, "--source", *_WAREHOUSE)
     add("quarantine", _quarantine, "--source", *_WAREHOUSE)
     add("load-receipts", _load_receipts, "--source", *_WAREHOUSE)
     add("stream", _stream, "stream", "--source", *_WAREHOUSE, "--raw", *_PACE)
-    add("query", _query, "query", "--source", *_OUTPUT)
+    add("query", _query, "query", "--source", "--as-of", "--check-time", *_VIEW, *_OUTPUT)
     return parser
 
 
@@ -105,7 +132,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 
 def _options(args: Namespace) -> models.BuildOptions:
-    return models.BuildOptions(args.as_of or date.today(), args.fixed, args.test_mode)
+    return models.BuildOptions(args.as_of, args.fixed, args.test_mode, args.by_history)
 
 
 def _with_dimensions(args: Namespace) -> Warehouse:
@@ -141,6 +168,30 @@ def _deliver(args: Namespace) -> None:
     daily.delivery_refresh(_warehouse(args), deliveries, _options(args), args.run_id)
 
 
+def _refresh(args: Namespace) -> None:
+    """Apply the pending Parquet deliveries and rebuild the marts, unless the source is stale."""
+    deliveries = args.spark.read.schema(STANDARD["sales_deliveries"]).parquet(args.source)
+    status = scheduled.guarded_refresh(
+        _warehouse(args), args.check_time, deliveries=deliveries, fixed=args.fixed
+    )
+    if status != scheduled.Status.PUBLISHED:
+        raise SystemExit(f"the marts were not refreshed: {status}")
+
+
+def _drops(args: Namespace) -> None:
+    """Carry the new drops of a landing folder through to the marts."""
+    warehouse = _warehouse(args)
+    drops.drops_refresh(warehouse, args.source, _options(args))
+    warehouse.read(tables.DROP_PROBLEMS).orderBy(F.desc("drop_id"), "file_name").show()
+
+
+def _record_history(args: Namespace) -> None:
+    """Record the raw layer's customers and products as the export of the run date."""
+    warehouse = _warehouse(args)
+    exported = (warehouse.read(tables.raw(name)) for name in ("raw_customers", "raw_products"))
+    history.record_export(warehouse, *exported, args.as_of)
+
+
 def _weekly(args: Namespace) -> None:
     """Refit and store customer segments and product recommendations."""
     weekly.weekly_refresh(_warehouse(args), _options(args), args.run_id)
@@ -155,7 +206,8 @@ def _recommend(args: Namespace) -> None:
     """Refit and store only the recommended product ids, from the raw layer."""
     warehouse = _warehouse(args)
     store = weekly.store_tuned_recommendations if args.tune else weekly.store_recommendations
-    store(warehouse, stage_sales(warehouse.read(tables.raw("raw_sales")), by_customer=True))
+    staged = stage_sales(warehouse.read(tables.raw("raw_sales")), by_customer=True)
+    store(warehouse, staged, by_history=args.by_history)
 
 
 def _start_totals(args: Namespace) -> None:
@@ -172,14 +224,15 @@ def _dashboard(args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Run a dashboard report on the stored sales of a range of days, or of all."""
-    period = dashboard.Period(_with_dimensions(args), args.first_day, args.last_day)
+    period = dashboard.Period(_with_dimensions(args), args.first_day, args.last_day, args.edges)
     _hand_over(dashboard.REPORTS[args.report](period), args)
 
 
 def _audit(args: Namespace) -> None:
-    """Store the data quality checks and show how many sales the summary leaves out."""
+    """Store the data quality checks; show how fresh the sources are and what is left out."""
     warehouse = _with_dimensions(args)
-    audit.store_audits(warehouse)
+    audit.store_audits(warehouse, args.check_time)
+    warehouse.read(tables.SOURCE_FRESHNESS).show(truncate=False)
     audit.exclusion_totals(warehouse).show(truncate=False)
 
 
@@ -227,4 +280,7 @@ def _stream(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of raw Parquet tables."""
-    _hand_over(QUERIES[args.query](args.spark, args.source), args)
+    query = QUERIES[args.query]
+    _, _, *parameters = inspect.signature(query).parameters
+    given = {name: getattr(args, name) for name in parameters if name in args}
+    _hand_over(query(args.spark, args.source, **given), args)

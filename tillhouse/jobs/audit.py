@@ -1,5 +1,7 @@
 """The audit job: stored accounts of what arrived and of what the models left out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.models import read_dimensions
@@ -7,17 +9,21 @@ from tillhouse.operators import audits
 from tillhouse.operators.lines import priced_lines
 from tillhouse.session import map_concurrently
 from tillhouse.sources.schemas import ENTITY_TABLES, LOOKUP_TABLES
-from tillhouse.storage import tables
+from tillhouse.storage import files, tables
 from tillhouse.storage.warehouse import Warehouse
 
 
-def store_audits(warehouse: Warehouse) -> None:
-    """Overwrite the column profile, the orphan keys, the excluded sales and the reconciliation."""
+def store_audits(warehouse: Warehouse, check_time: datetime) -> None:
+    """Overwrite freshness, column profile, orphan keys, excluded sales and the reconciliation."""
     entities = {name: warehouse.read(tables.raw(name)) for name in ENTITY_TABLES}
     lookups = {name: warehouse.read(tables.raw(name)) for name in LOOKUP_TABLES}
     customers, employees, products = read_dimensions(warehouse)
     priced = priced_lines(warehouse.read(tables.STG_SALES), products)
+    sources, deliveries = dict(entities), tables.raw("sales_deliveries")
+    if files.exists(warehouse.spark, warehouse.path(deliveries)):
+        sources[deliveries.name] = warehouse.read(deliveries)
     findings = {
+        tables.SOURCE_FRESHNESS: audits.table_freshness(sources, check_time),
         tables.COLUMN_PROFILE: audits.column_profile(entities),
         tables.ORPHAN_KEYS: audits.orphan_keys(entities | lookups),
         tables.EXCLUDED_SALES: audits.excluded_sales(entities, customers, employees, products),

@@ -1,6 +1,6 @@
 """Serving the dashboard from a warehouse that the daily job has built."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,19 @@ class Period:
     """The stored sales of an inclusive range of days, as both kinds of line. No other day is read.
 
     The marts cover all time, so a report under a date filter starts from here instead.
+
+    Args:
+        band_edges: The edges of the bands of average order value.
     """
 
-    def __init__(self, warehouse: Warehouse, first_day: date = date.min, last_day: date = date.max):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        first_day: date = date.min,
+        last_day: date = date.max,
+        band_edges: Sequence[int] = reports.BAND_EDGES,
+    ):
+        self.band_edges = band_edges
         sales = reports.in_date_range(warehouse.read(tables.STG_SALES), first_day, last_day)
         customers, self.employees, products = read_dimensions(warehouse)
         self.priced = lines.priced_lines(sales, products)
@@ -36,7 +46,9 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "revenue_trend": lambda period: reports.revenue_trend(period.summary),
     "category_revenue": lambda period: reports.category_revenue(period.summary),
     "region_revenue": lambda period: reports.region_revenue(period.summary),
-    "aov_segments": lambda period: reports.order_value_bands(customer_spend(period.priced)),
+    "aov_segments": lambda period: reports.order_value_bands(
+        customer_spend(period.priced), period.band_edges
+    ),
     "repeat_customers": lambda period: reports.repeat_customers(customer_spend(period.priced)),
 }
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import top_n_per_group
 from tillhouse.operators.staging import clean_sales
 from tillhouse.storage.scratch import materialized
 
@@ -28,14 +29,7 @@ def screen_deliveries(deliveries: DataFrame) -> ScreenedDeliveries:
     """Ignore undated and repeated rows; reject those without an id or at odds within their load."""
     dated = deliveries.where("sales_date IS NOT NULL")
     key = [LOAD, "sales_id"]
-    values = F.struct(*dated.drop(*key).columns)
-    # Grouped, not windowed, so that an id with very many rows shrinks before the shuffle.
-    by_id = materialized(
-        dated.where("sales_id IS NOT NULL")
-        .groupBy(*key)
-        .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
-        .select(*key, "agreed", "values.*")
-    )
+    by_id = materialized(_one_row_per_id(dated, key))
     conflicting = dated.join(by_id.where("NOT agreed"), key, "left_semi")
     rejected = dated.where("sales_id IS NULL").unionByName(conflicting).distinct()
     reason = F.expr("if(sales_id IS NULL, 'missing_id', 'conflicting_rows')")
@@ -45,6 +39,25 @@ def screen_deliveries(deliveries: DataFrame) -> ScreenedDeliveries:
     )
 
 
+def latest_landed(landed: DataFrame) -> DataFrame:
+    """Per id, the second column, its row in the highest ``drop_id`` whose rows agree about it."""
+    key = landed.columns[1]
+    agreed = _one_row_per_id(landed, ["drop_id", key]).where("agreed")
+    return top_n_per_group(agreed, [key], [F.desc("drop_id")], 1).select(landed.columns)
+
+
+def _one_row_per_id(rows: DataFrame, load_and_id: list[str]) -> DataFrame:
+    """One row per load and non-null id, and whether all its rows ``agreed``."""
+    values = F.struct(*rows.drop(*load_and_id).columns)
+    # Grouped, not windowed, so that an id with very many rows shrinks before the shuffle.
+    return (
+        rows.where(F.isnotnull(load_and_id[-1]))
+        .groupBy(*load_and_id)
+        .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
+        .select(*load_and_id, "agreed", "values.*")
+    )
+
+
 def change_audit(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What each load, applied in turn to the staged ``sales``, does with the rows it brings.
 

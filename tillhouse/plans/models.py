@@ -1,11 +1,12 @@
 """The warehouse's models: staged sales, dimensions and marts."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import amounts_as_double
+from tillhouse.jobs import history
 from tillhouse.jobs.models import build_models, publish_dimensions
 from tillhouse.operators import marts
 from tillhouse.operators.reports import in_date_range
@@ -56,6 +57,15 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, tables.DIM_PRODUCTS)
 
 
+def dimension_history(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """All versions of customers and products: of the first export, and of one a week later."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
+    for export, day in (("raw", as_of - timedelta(weeks=1)), ("later", as_of)):
+        exported = data.raw(f"{export}_customers"), data.raw(f"{export}_products")
+        history.record_export(warehouse, *exported, day)
+    return history.version_listing(warehouse)
+
+
 def _published(
     spark: SparkSession, data_dir: str, view: Table, as_of: date = RUN_DATE
 ) -> DataFrame:

@@ -13,20 +13,12 @@ from tillhouse.sources.schemas import ENTITY_TABLES, LOOKUP_TABLES
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.storage import tables
 
-# The column that tells how recent each source is.
-_LOAD_TIME = {
-    "sales_deliveries": "record_loaded_at",
-    "raw_sales": "sales_date",
-    "raw_products": "modify_date",
-}
-
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 5, 9)
+    spark: SparkSession, data_dir: str, check_time: datetime = datetime(2024, 4, 5, 9)
 ) -> DataFrame:
     """The age of each source's newest record, and whether that is over six hours."""
-    times = {name: read_table(spark, data_dir, name).select(at) for name, at in _LOAD_TIME.items()}
-    return audits.source_freshness(times, as_of)
+    return audits.table_freshness(read_tables(spark, data_dir, audits.LOAD_TIMES), check_time)
 
 
 def landing_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
