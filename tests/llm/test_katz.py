@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, invented_text, with_clashing_columns
 from tests.support import physical_plan, rows_of
-from tillhouse.llm import katz, packets, queries
+from tillhouse.llm import arrays, katz, packets, queries
 from tillhouse.llm.lexicon import Lexicon
 
 START, END, UNKNOWN = "<s> ", "</s> ", "<unknown> "
@@ -79,7 +80,8 @@ def test_scores_equal_the_literal_model(spark, tmp_path, order):
     literal, expected = LiteralModel(TRAINING, order), Counter()
     for doc_id, text in rows:
         expected[doc_id] += literal.score(text)
-    scores = katz.KatzModel.load(spark, folder).score(with_clashing_columns(documents(spark, rows)))
+    docs = with_clashing_columns(documents(spark, rows))
+    scores = katz.KatzModel.load(spark, folder).score(docs, copies=order)
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-9)
 
 
@@ -96,7 +98,7 @@ def test_an_empty_corpus_and_the_plan_of_a_lookup(spark, tmp_path):
     assert rows_of(model.score(docs)) == [(1, 0.0)]
     assert rows_of(model.lexicon.additive_scores(docs)) == [pytest.approx((1, 3, 0, 0.0))]
     asked = spark.createDataFrame([(0, b"")], packets.SCHEMA)
-    plan = physical_plan(katz._answer(asked, model.levels[0], None))
+    plan = physical_plan(katz._answer(asked, model.levels[0], None, copies=1))
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
@@ -111,17 +113,24 @@ def test_no_result_depends_on_which_words_have_a_rank(spark, tmp_path, monkeypat
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(2**24 - 2, 2**24) | st.integers(0, 3)))
+@given(st.lists(st.integers(-9, 2**63 - 1) | st.integers(2**24 - 2, 2**24) | st.integers(0, 3)))
 def test_packets_round_trip(values):
     records = np.array([values, sorted(values), sorted(values[3:]) + values[:3]], np.int64)
-    assert packets.unpack(packets.pack(records)).tolist() == records.tolist()
+    assert packets.unpack(pa.array([packets.pack(records)]), 3).tolist() == records.tolist()
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(*[st.lists(st.integers(-9, 9))] * 2)
+def test_keys_that_want_the_same_slot_are_all_found(wanted, keys):
+    found = arrays.find(np.array(wanted, np.int64) << 40, np.array(keys, np.int64) << 40)
+    assert found.tolist() == [keys.index(key) if key in keys else -1 for key in wanted]
 
 
 def test_packets_reach_very_many_shards_through_relays(spark):
     exchange, values = packets.Exchange(shards=23, fan_out=3), np.arange(500)
     sent = exchange.send(values[None], values % 23)
     delivered = exchange.deliver(spark.createDataFrame(sent), fields=1).collect()
-    arrived = [(v, shard) for shard, packet in delivered for v in packets.unpack(packet)[0]]
+    arrived = [(v, shard) for shard, p in delivered for v in packets.unpack(pa.array([p]), 1)[0]]
     assert len(sent) == 3 and sorted(arrived) == [(v, v % 23) for v in values]
 
 

@@ -4,10 +4,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads every input bit upwards.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_CACHED_ROWS = 1 << 14
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -32,18 +32,45 @@ def run_starts(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
 
 def hash_rows(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
     """A signed 64-bit hash of each row of 64-bit columns; the order of the columns matters."""
-    state = np.full(rows, _SPREAD)
-    for column in columns:
-        state += column.view(np.uint64)
-        for _ in range(2):
+    columns, hashes = [*columns, np.broadcast_to(_SPREAD, rows)], np.full(rows, _SPREAD)
+    for start in range(0, rows, _CACHED_ROWS):
+        state = hashes[start : start + _CACHED_ROWS]
+        for column in columns:
+            state += column[start : start + _CACHED_ROWS].view(np.uint64)
             state *= _SPREAD
             state ^= state >> np.uint64(32)
-    return state.view(np.int64)
+    return hashes.view(np.int64)
+
+
+class HashIndex:
+    """Finds 64-bit hashes among ``keys``.
+
+    A key takes the slot that its low bits name. Those that lose it are hashed again and get an
+    index of their own.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._mask = keys, (1 << max(14, len(keys).bit_length() + 1)) - 1
+        self._slots, own = np.full(self._mask + 1, -1, np.int32), keys & self._mask
+        self._slots[own[::-1]] = np.arange(len(keys) - 1, -1, -1, dtype=np.int32)
+        beaten = np.flatnonzero(self._slots.take(own) != np.arange(len(keys), dtype=np.int32))
+        losers = beaten[keys[self._slots[own[beaten]]] != keys[beaten]]
+        self._losers = np.append(losers, -1)
+        self._next = HashIndex(hash_rows([keys[losers]], len(losers))) if len(losers) else None
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The first position of each wanted hash, or -1."""
+        found = self._slots.take(wanted & self._mask)
+        if len(self._keys):
+            others = np.flatnonzero((self._keys.take(found) != wanted) & (found >= 0))
+            again = self._next.find(hash_rows([wanted[others]], len(others))) if self._next else -1
+            found[others] = self._losers[again]
+        return found
 
 
 def find(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The position of each wanted value among ``keys``, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+    """:meth:`HashIndex.find` for keys that are searched once."""
+    return HashIndex(keys).find(wanted)
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

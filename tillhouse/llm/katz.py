@@ -31,8 +31,14 @@ from tillhouse.session import default_settings
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialized, scratch_scope
 
-# Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Packets are compressed already, and so large that few of them make a batch.
+    "spark.sql.parquet.compression.codec": "none",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES * 7 // 8),
+}
 
 _MOST_BUCKETS = 100_000
 _MOST_FREQUENT_NGRAMS = 1 << 20
@@ -45,7 +51,7 @@ _WORDS_AT_ONCE = 1 << 20
 
 _PACKET = {"shard": pa.int64(), "packet": pa.binary()}
 _COUNTED = pa.schema(_PACKET | {"spectrum": pa.list_(pa.int64())})
-_ANSWERED = pa.schema(_PACKET | {"doc_id": pa.int64(), "score": pa.float64()})
+_ANSWERED = pa.schema(_PACKET | {"settled": pa.bool_()})
 _STORED = from_arrow_schema(katz_shards.SCHEMA)
 
 
@@ -81,11 +87,15 @@ class KatzModel:
         levels = [Level.load(spark, folder, n) for n in range(1, order + 1)]
         return cls(Lexicon.of(spark.read.parquet(f"{folder}/tokens")), levels)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, copies: int = 1) -> DataFrame:
         """Per ``doc_id``, the ``score``: the log10 probability of its whole text, end included.
 
         A null text is empty. Rows that share an id, null too, are added up; other columns are
         ignored.
+
+        Args:
+            copies: How many tasks share the lookups of one shard. For a corpus many times the size
+                of the training corpus, give about that factor.
         """
         numbering, order = self.lexicon.numbering, len(self.levels)
         summary = self.levels[-1].summary
@@ -103,12 +113,13 @@ class KatzModel:
             texts.plain("text").alias("text"),
         ).mapInArrow(ask_all, packets.SCHEMA)
         sums = []
-        with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        with default_settings(docs.sparkSession, _SETTINGS):
             for level, lower in zip(self.levels[::-1], [*self.levels[-2::-1], None]):
-                answered = materialized(_answer(asked, level, lower and lower.summary))
-                sums.append(answered.where(F.isnull("shard")).select("doc_id", "score"))
-                asked = answered.where(F.isnotnull("shard")).select("shard", "packet")
-        return union_all(sums).groupBy("doc_id").agg(F.sum("score").alias("score"))
+                answered = materialized(_answer(asked, level, lower and lower.summary, copies))
+                sums.append(answered.where("settled").drop("settled"))
+                asked = answered.where("settled IS NULL").drop("settled")
+        delivered = _to_documents(summary, copies).deliver(union_all(sums), fields=3)
+        return delivered.groupBy("shard").applyInArrow(_totals, "doc_id long, score double")
 
 
 def fit(
@@ -129,7 +140,7 @@ def fit(
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    with default_settings(spark, _FREE_SHUFFLES):
+    with default_settings(spark, _SETTINGS):
         count_tokens(docs).write.parquet(f"{folder}/tokens")
         lexicon = Lexicon.of(spark.read.parquet(f"{folder}/tokens"))
         to_share = min(lexicon.tokens // _SMALLEST_SHARD, 4 * spark.sparkContext.defaultParallelism)
@@ -180,13 +191,12 @@ def _count_ngrams(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.bounded(batches, BATCH_BYTES):
-            ngrams, _ = numbering.ngrams(batch["text"], order)
-            counted = katz_shards.tally(ngrams, np.ones(ngrams.shape[1], np.int64))
-            shard = below.route(counted[1:-1], spread=keys_of(counted[:-1]))
+            counted = katz_shards.tally(numbering.ngrams(batch["text"], order)[0])
+            shard = below.route(counted[1:-1], spread_by=counted[:-1])
             yield from exchange.send(counted, shard).to_batches()
 
     def add_up(arrived: pa.Table, stored: pa.Table) -> pa.Table:
-        counted = packets.unpack_all(arrived["packet"], order + 1)
+        counted = packets.unpack(arrived["packet"], order + 1)
         counted = katz_shards.tally(counted[:-1], counted[-1])
         of_suffixes = Shard(stored, order - 1, below).probabilities(counted[1:-1])
         return _forward(counted, of_suffixes, placement, up_to)
@@ -197,7 +207,7 @@ def _count_ngrams(
 
 def _forward(counted: np.ndarray, lower: np.ndarray, placement: Placement, up_to: int) -> pa.Table:
     """Packets that take counted n-grams to their own shards, and a row of counts of counts."""
-    records = np.vstack([counted, lower.view(np.int64)])
+    records = [*counted, lower.view(np.int64)]
     sent = Exchange(placement.shards).send(records, placement.shard_of(counted[:-1]))
     spectrum = np.bincount(counted[-1][counted[-1] <= up_to + 1], minlength=up_to + 2)
     return _stacked(_COUNTED, sent, pa.table({"spectrum": [spectrum]}))
@@ -210,7 +220,7 @@ def _store(counted: DataFrame, folder: str, order: int, placement: Placement, fr
     discounts = katz_shards.good_turing(spectrum)
 
     def build(key: tuple, arrived: pa.Table) -> pa.Table:
-        records = packets.unpack_all(arrived["packet"], order + 2)
+        records = packets.unpack(arrived["packet"], order + 2)
         return katz_shards.build(key[0].as_py(), records, placement, discounts, frequent)
 
     sent = counted.where(F.isnotnull("shard")).select("shard", "packet")
@@ -231,41 +241,63 @@ def _store(counted: DataFrame, folder: str, order: int, placement: Placement, fr
 
 
 def _ask(owners: np.ndarray, ngrams: np.ndarray, summary: Summary) -> pa.Table:
-    shard = summary.route(ngrams, spread=keys_of(owners))
-    return Exchange(summary.placement.shards).send(np.vstack([owners, ngrams]), shard)
+    shard = summary.route(ngrams, spread_by=owners)
+    return Exchange(summary.placement.shards).send([*owners, *ngrams], shard)
 
 
-def _answer(asked: DataFrame, level: Level, below: Summary | None) -> DataFrame:
-    """One step of the recursion: sums of logarithms per document, and packets for the next step."""
+def _answer(asked: DataFrame, level: Level, below: Summary | None, copies: int) -> DataFrame:
+    """One step of the recursion: ``settled`` sums of logarithms, and questions for the next step."""
     order, summary = level.order, level.summary
+    homewards = _to_documents(summary, copies)
 
     def answer(arrived: pa.Table, stored: pa.Table) -> pa.Table:
-        shard, parts = Shard(stored, order, summary), []
+        shard, passed_on, sums = Shard(stored, order, summary), [], [np.empty((3, 0), np.int64)]
         for piece in texts.pieces(arrived["packet"], BATCH_BYTES // 2):
-            owners, ngrams = np.split(packets.unpack_all(arrived["packet"][piece], order + 2), [2])
+            owners, ngrams = np.split(packets.unpack(arrived["packet"][piece], order + 2), [2])
             factors = shard.probabilities(ngrams)
-            unseen = factors == 0
-            factors[unseen] = shard.backoffs(ngrams[:, unseen])
-            parts.append(_sums_by_document(owners, np.log10(factors)))
+            unseen = np.flatnonzero(factors == 0)
+            ngrams = ngrams.take(unseen, axis=1)
+            factors[unseen] = shard.backoffs(ngrams)
+            sums.append(_sums_of_runs(owners, np.log10(factors)))
             if below:
-                parts.append(_ask(owners[:, unseen], ngrams[1:, unseen], below))
-        return _stacked(_ANSWERED, *parts)
+                passed_on.append(_ask(owners.take(unseen, axis=1), ngrams[1:], below))
+        sums = np.hstack(sums)
+        settled = homewards.send(sums, keys_of(sums[:2]) % homewards.shards)
+        settled = settled.append_column("settled", pa.repeat(True, len(settled)))
+        return _stacked(_ANSWERED, settled, *passed_on)
 
     delivered = Exchange(summary.placement.shards).deliver(asked, order + 2)
-    return _at_shards(delivered, level, answer, _ANSWERED)
+    return _at_shards(delivered, level, answer, _ANSWERED, copies)
+
+
+def _to_documents(summary: Summary, copies: int) -> Exchange:
+    """There are at most as many sums as tokens, and they are smaller than n-grams."""
+    return Exchange(math.ceil(summary.placement.shards * copies / 2))
 
 
-def _sums_by_document(owners: np.ndarray, logarithms: np.ndarray) -> pa.Table:
+def _sums_of_runs(owners: np.ndarray, logarithms: np.ndarray) -> np.ndarray:
     starts = arrays.run_starts(owners, len(logarithms))
-    upper, lower = owners[:, starts]
+    return np.vstack([owners[:, starts], np.add.reduceat(logarithms, starts).view(np.int64)])
+
+
+def _totals(arrived: pa.Table) -> pa.Table:
+    upper, lower, sums = packets.unpack(arrived["packet"], fields=3)
     doc_ids = pa.array(upper << 32 | lower, mask=upper == _NO_ID)
-    return pa.table({"doc_id": doc_ids, "score": np.add.reduceat(logarithms, starts)})
+    parts = pa.table({"doc_id": doc_ids, "part": sums.view(np.float64)}).group_by("doc_id", False)
+    return parts.aggregate([("part", "sum")]).rename_columns({"part_sum": "score"})
 
 
-def _at_shards(delivered: DataFrame, level: Level, work: Callable, schema: pa.Schema) -> DataFrame:
+def _at_shards(
+    delivered: DataFrame, level: Level, work: Callable, schema: pa.Schema, copies: int = 1
+) -> DataFrame:
     """Run ``work`` on the packets for each shard together with that shard's stored row."""
-    stored = level.table.select("shard", "ngrams", "contexts").groupBy("shard")
-    return delivered.groupBy("shard").cogroup(stored).applyInArrow(work, from_arrow_schema(schema))
+    stored, keys = level.table.select("shard", "ngrams", "contexts"), ["shard"]
+    if copies > 1:
+        stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        delivered = delivered.withColumn("copy", F.pmod(F.hash("packet"), F.lit(copies)))
+        keys.append("copy")
+    together = delivered.groupBy(keys).cogroup(stored.groupBy(keys))
+    return together.applyInArrow(work, from_arrow_schema(schema))
 
 
 def _stacked(schema: pa.Schema, *parts: pa.Table) -> pa.Table:

@@ -48,7 +48,8 @@ class Placement:
         which = arrays.find(home, self.split)
         moved = np.flatnonzero(which >= 0)
         home[moved] += keys_of(ngrams[-1:, moved]) % self.parts[which[moved]]
-        return home % self.shards
+        # NumPy divides many times faster than it takes remainders.
+        return home - home // self.shards * self.shards
 
 
 @dataclass(frozen=True)
@@ -70,19 +71,21 @@ class Summary:
     counts: np.ndarray
     contexts: np.ndarray
 
-    def route(self, ngrams: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """A shard that can answer for each n-gram. Any can for a frequent one: ``spread`` picks."""
-        anywhere = arrays.find(keys_of(ngrams), self.frequent) >= 0
-        return np.where(anywhere, spread % self.placement.shards, self.placement.shard_of(ngrams))
+    def route(self, ngrams: np.ndarray, spread_by: np.ndarray) -> np.ndarray:
+        """A shard that can answer for each n-gram. For a frequent one any can, so it is spread."""
+        shard = self.placement.shard_of(ngrams)
+        anywhere = np.flatnonzero(arrays.find(keys_of(ngrams), self.frequent) >= 0)
+        shard[anywhere] = keys_of(spread_by[:, anywhere]) % self.placement.shards
+        return shard
 
 
 class Shard:
     """A stored shard of one order, unpacked for lookups."""
 
     def __init__(self, stored: pa.Table, order: int, summary: Summary):
-        records = packets.unpack_all(stored["ngrams"], order + 1)
+        records = packets.unpack(stored["ngrams"], order + 1)
         ngrams, counts = records[:-1], records[-1]
-        totals, backoffs = packets.unpack_all(stored["contexts"], 2)
+        totals, backoffs = packets.unpack(stored["contexts"], 2)
         starts = arrays.run_starts(ngrams[:-1], len(counts))
         contexts = keys_of(ngrams[:-1].take(starts, axis=1))
         which = arrays.find(contexts, summary.placement.split)
@@ -134,12 +137,18 @@ def normalise(count: np.ndarray, freed: np.ndarray, seen: np.ndarray):
     return count + extra, (freed + extra) / (count + extra) / unseen
 
 
-def tally(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The distinct n-grams, sorted by their suffixes, above a row of their summed counts."""
-    order = _sort_order([*ngrams[1:], ngrams[0]])
-    ngrams = ngrams.take(order, axis=1)
-    starts = arrays.run_starts(ngrams, len(order))
-    return np.vstack([ngrams.take(starts, axis=1), np.add.reduceat(counts[order], starts)])
+    order, keys = _sorted([*ngrams[1:], ngrams[0]])
+    starts = arrays.run_starts([keys], len(order))
+    counted, firsts = np.empty((len(ngrams) + 1, len(starts)), np.int64), order[starts]
+    for row, field in zip(counted, ngrams):
+        row[:] = field.take(firsts)
+    if counts is None:
+        counted[-1] = np.diff(starts, append=len(order))
+    else:
+        counted[-1] = np.add.reduceat(counts.take(order), starts)
+    return counted
 
 
 def build(
@@ -149,10 +158,12 @@ def build(
 
     Args:
         records: Its distinct n-grams above their counts and the bits of their suffixes'
-            probabilities.
+            probabilities. They are sorted in place.
         frequent: The count above which an n-gram goes into the summary.
     """
-    records = records.take(_sort_order([*records[:-3][::-1], records[-3]]), axis=1)
+    order, _ = _sorted([*records[:-3][::-1], records[-3]])
+    for field in records:
+        field[:] = field.take(order)
     ngrams, counts, lower = records[:-2], records[-2], records[-1].view(np.float64)
     starts = arrays.run_starts(ngrams[:-1], len(counts))
     freed = counts - _discounted(counts, discounts)
@@ -175,8 +186,8 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts.take(counts, mode="clip")
 
 
-def _sort_order(fields: Sequence[np.ndarray]) -> np.ndarray:
-    """The lexicographic order, from one sort of a key into which all fields are squeezed."""
+def _sorted(fields: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicographic order, and in that order the one key into which all fields are squeezed."""
     key, values = np.zeros(len(fields[0]), np.uint64), 1
     for field in fields:
         large = np.flatnonzero(field >= _SMALL_NUMBERS)
@@ -185,7 +196,9 @@ def _sort_order(fields: Sequence[np.ndarray]) -> np.ndarray:
         if values * radix > 2**64:
             taken, key = np.unique(key, return_inverse=True)
             key, values = key.view(np.uint64), len(taken)
-        digits = field.astype(np.uint64)
-        digits[large] = _SMALL_NUMBERS + ranks
-        key, values = key * np.uint64(radix) + digits, values * radix
-    return np.argsort(key)
+        key *= np.uint64(radix)
+        key += field.view(np.uint64)
+        key[large] += (_SMALL_NUMBERS + ranks - field[large]).view(np.uint64)
+        values *= radix
+    order = np.argsort(key)
+    return order, key.take(order)

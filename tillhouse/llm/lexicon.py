@@ -6,10 +6,12 @@ A word is known by a 62-bit hash of its spelling.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +25,18 @@ BOUNDARY = 0
 BATCH_BYTES = 6 << 20
 
 _LEAST_KEY = 1 << 62
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_WORDS_AT_ONCE = 1 << 22
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The ``count`` of each token's ``key`` in all texts."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.bounded(batches, 2 * BATCH_BYTES):
-            keys, words = _keyed_words(batch["text"])
-            counts = np.append(np.bincount(words.positions), len(batch))
-            yield pa.record_batch({"key": np.append(keys, BOUNDARY), "count": counts})
+        keyed = (_keyed_words(batch["text"]) for batch in texts.bounded(batches, BATCH_BYTES))
+        tokens = (np.append(keys, np.full(len(per_text), BOUNDARY)) for keys, per_text in keyed)
+        for some in arrays.regrouped((pa.record_batch({"key": t}) for t in tokens), _WORDS_AT_ONCE):
+            yield pa.record_batch(list(np.unique_counts(some["key"])), names=["key", "count"])
 
     rows = docs.select(texts.plain("text").alias("text"))
     partial = rows.mapInArrow(count_batches, "key long, count long")
@@ -44,30 +48,36 @@ class Numbering:
     """Turns texts into numbers inside a task: a frequent word's rank, and any other word's key.
 
     Ranks only make records smaller. No result depends on which words have one.
+
+    Attributes:
+        frequent: The keys and the counts of the frequent words, by rank.
     """
 
     frequent: Broadcast
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each word."""
-        known, ranks, _ = self.frequent.value
-        order, at = np.argsort(keys), np.empty(len(keys), np.intp)
-        at[order] = np.searchsorted(known, keys[order], side="right") - 1
-        return np.where(known[at] == keys, ranks[at], keys)
+        ranks = self._index.find(keys)
+        return np.where(ranks >= 0, ranks, keys)
 
     def words(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts' words in a row, and how many each text has."""
-        keys, words = _keyed_words(batch)
-        return self.numbers(keys)[words.positions], words.per_text
+        keys, per_text = _keyed_words(batch)
+        return self.numbers(keys), per_text
 
     def ngrams(self, batch: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """One column per token, holding the tokens before it and itself; and the tokens per text."""
         words, per_text = self.words(batch)
-        bounds = arrays.offsets(per_text + order)
-        stream = np.full(bounds[-1], BOUNDARY)
-        stream[arrays.ranges(bounds[:-1] + order - 1, per_text)] = words
-        firsts = arrays.ranges(bounds[:-1], per_text + 1)
-        return np.stack([stream[at:][firsts] for at in range(order)]), per_text + 1
+        ngrams = np.empty((order, len(words) + len(per_text)), np.int64)
+        ngrams[-1] = np.insert(words, np.cumsum(per_text), BOUNDARY)
+        for place in reversed(range(order - 1)):
+            ngrams[place, 1:] = ngrams[place + 1, :-1]
+            ngrams[place, arrays.offsets(per_text + 1)[:-1]] = BOUNDARY
+        return ngrams, per_text + 1
+
+    @cached_property
+    def _index(self) -> arrays.HashIndex:
+        return arrays.HashIndex(self.frequent.value[0])
 
 
 @dataclass(frozen=True)
@@ -93,9 +103,8 @@ class Lexicon:
         least = int(fitting.min(initial=tokens + 1))
         top = words.where(F.col("count") >= least).toArrow()
         top = top.sort_by([("count", "descending"), ("key", "ascending")])
-        keys, by_rank = np.append(BOUNDARY, top["key"]), np.append(ends, top["count"])
-        ranks = np.argsort(keys).astype(np.int32)
-        frequent = counts.sparkSession.sparkContext.broadcast((keys[ranks], ranks, by_rank))
+        by_rank = np.append(BOUNDARY, top["key"]), np.append(ends, top["count"])
+        frequent = counts.sparkSession.sparkContext.broadcast(by_rank)
         return cls(counts, tokens, distinct, ends, Numbering(frequent))
 
     def additive_scores(self, docs: DataFrame, pseudo_count: float = 0.5) -> DataFrame:
@@ -107,7 +116,7 @@ class Lexicon:
         numbering = self.numbering
 
         def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            logs = np.log10(numbering.frequent.value[2] + pseudo_count)
+            logs = np.log10(numbering.frequent.value[1] + pseudo_count)
             for batch in texts.bounded(batches, BATCH_BYTES):
                 words, per_text = numbering.words(batch["text"])
                 owners, rare = np.repeat(np.arange(len(batch)), per_text), words >= _LEAST_KEY
@@ -139,6 +148,25 @@ class Lexicon:
         )
 
 
-def _keyed_words(batch: pa.Array) -> tuple[np.ndarray, texts.Words]:
-    words = texts.words_of(pc.ascii_split_whitespace(pc.ascii_lower(batch)))
-    return (texts.fingerprints(words.spellings) >> 2).view(np.int64) | _LEAST_KEY, words
+def _keyed_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all texts' words in a row, and how many each text has.
+
+    A word of up to sixteen bytes is read straight from the text, as two numbers.
+    """
+    lowered = np.asarray(pc.ascii_lower(batch).cast(pa.large_binary()))
+    joined = b" ".join([b"", *lowered, b" " * 16])
+    content = np.frombuffer(joined, np.uint8)
+    blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eight_from = np.ndarray(len(content) - 7, "<u8", joined, strides=1)
+    head, tail = eight_from[starts] & _FIRST_BYTES.take(sizes, mode="clip"), np.zeros_like(sizes)
+    longer = np.flatnonzero(sizes > 8)
+    tail[longer] = eight_from[starts[longer] + np.minimum(sizes[longer], 16) - 8]
+    longest = longer[sizes[longer] > 16]
+    spans = zip(starts[longest].tolist(), sizes[longest].tolist())
+    head[longest] = [xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in spans]
+    keys = arrays.hash_rows([head, sizes, tail], len(sizes)) & (_LEAST_KEY - 1) | _LEAST_KEY
+    text_starts = arrays.offsets([len(text) + 1 for text in lowered])
+    return keys, np.diff(np.searchsorted(starts, text_starts))

@@ -1,9 +1,10 @@
 """Shuffling and storing billions of tiny records as compressed packets.
 
 A Spark row takes tens of bytes, and a record of word numbers only a few. A task therefore sends
-one packet to each shard. Records are the columns of a matrix of non-negative 64-bit integers.
+one packet to each shard. Records are the columns of a matrix of 64-bit integers.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,50 +17,49 @@ from tillhouse.llm import arrays
 
 SCHEMA = "shard long, packet binary"
 
-# Values below this take three bytes. Larger ones are replaced by it and listed separately.
+# Values below this take three bytes at most. Larger ones are replaced by it and listed separately.
 _ESCAPE = 2**24 - 1
-_PLANES = 3
+_COUNT_BYTES = 4
 _END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
-def pack(records: np.ndarray) -> bytes:
+def pack(fields: Sequence[np.ndarray]) -> bytes:
     """Compress each field by itself, and a field that mostly rises as its steps."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    rising = [_mostly_rises(field) for field in records]
-    parts = [stream.compress(np.array([*records.shape, *rising], "<u4"))]
-    for field, as_steps in zip(records.view(np.uint64), rising):
-        values = _to_steps(field) if as_steps else field
-        low_bytes = np.minimum(values, _ESCAPE).astype("<u4").view(np.uint8)
-        for section in (*(low_bytes[at::4] for at in range(_PLANES)), values[values >= _ESCAPE]):
+    stream, kinds, parts = zstandard.ZstdCompressor(level=1).compressobj(), [], []
+    for field in fields:
+        as_steps = _mostly_rises(field)
+        values = _to_steps(field.view(np.uint64)) if as_steps else field.view(np.uint64)
+        short = np.minimum(values, _ESCAPE).astype(np.uint32)
+        planes = (int(short.max(initial=0)).bit_length() + 7) // 8
+        sections = [(short >> 8 * plane).astype(np.uint8) for plane in range(planes)]
+        for section in (*sections, values[short == _ESCAPE]):
             # A block of its own gives each section its own statistics.
-            parts += stream.compress(section.tobytes()), stream.flush(_END_BLOCK)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(packet: bytes) -> np.ndarray:
-    """The records of one packet."""
-    stream = zstandard.ZstdDecompressor().stream_reader(packet)
-
-    def take(count: int, kind: str) -> np.ndarray:
-        return np.frombuffer(stream.read(int(count) * np.dtype(kind).itemsize), kind)
-
-    fields, size = take(2, "<u4")
-    records, low_bytes = np.empty((fields, size), np.uint64), np.zeros(4 * int(size), np.uint8)
-    for values, as_steps in zip(records, take(fields, "<u4")):
-        for at in range(_PLANES):
-            low_bytes[at::4] = take(size, "u1")
-        values[:] = low_bytes.view("<u4")
-        escaped = np.flatnonzero(values == _ESCAPE)
-        values[escaped] = take(len(escaped), "<u8")
-        if as_steps:
-            values[:] = _from_steps(values)
+            parts += stream.compress(section), stream.flush(_END_BLOCK)
+        kinds += as_steps, planes
+    return b"".join([len(fields[0]).to_bytes(_COUNT_BYTES), bytes(kinds), *parts, stream.flush()])
+
+
+def unpack(packets: Sequence[pa.BinaryScalar], fields: int) -> np.ndarray:
+    """The records of any number of packets."""
+    buffers = [packet.as_buffer() for packet in packets]
+    bounds = arrays.offsets([int.from_bytes(buffer[:_COUNT_BYTES]) for buffer in buffers])
+    records = np.empty((fields, bounds[-1]), np.uint64)
+    for buffer, start, end in zip(buffers, bounds, bounds[1:]):
+        _unpack_into(records[:, start:end], buffer[_COUNT_BYTES:])
     return records.view(np.int64)
 
 
-def unpack_all(packets: pa.ChunkedArray, fields: int) -> np.ndarray:
-    """The first fields of the records of any number of packets."""
-    parts = [unpack(packet.as_py())[:fields] for packet in packets]
-    return np.hstack([np.empty((fields, 0), np.int64), *parts])
+def _unpack_into(records: np.ndarray, content: pa.Buffer) -> None:
+    kinds = np.frombuffer(content, np.uint8, 2 * len(records)).reshape(-1, 2)
+    stream = zstandard.ZstdDecompressor().stream_reader(content[kinds.size :])
+    for values, (as_steps, planes) in zip(records, kinds):
+        short = np.zeros(len(values), np.uint32)
+        for plane in range(planes):
+            short |= np.frombuffer(stream.read(len(short)), np.uint8).astype(np.uint32) << 8 * plane
+        values[:], escaped = short, np.flatnonzero(short == _ESCAPE)
+        values[escaped] = np.frombuffer(stream.read(8 * len(escaped)), np.uint64)
+        if as_steps and planes:
+            values[:] = _from_steps(values)
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,9 @@ class Exchange:
     shards: int
     fan_out: int = 512
 
-    def send(self, records: np.ndarray, shard: np.ndarray) -> pa.Table:
+    def send(self, fields: Sequence[np.ndarray], shard: np.ndarray) -> pa.Table:
         """Packets for :meth:`deliver`, in which records keep their order."""
-        return _addressed(records, shard, self._spans[0])
+        return _addressed(fields, shard, self._spans[0])
 
     def deliver(self, packets: DataFrame, fields: int) -> DataFrame:
         """The sent records, in packets that are each for one ``shard``."""
@@ -95,29 +95,32 @@ class Exchange:
 
 def _relay(fields: int, span: int):
     def relay(arrived: pa.Table) -> pa.Table:
-        records = unpack_all(arrived["packet"], fields + 1)
+        records = unpack(arrived["packet"], fields + 1)
         return _addressed(records[:-1], records[-1], span)
 
     return relay
 
 
-def _addressed(records: np.ndarray, shard: np.ndarray, span: int) -> pa.Table:
+def _addressed(fields: Sequence[np.ndarray], shard: np.ndarray, span: int) -> pa.Table:
     """One packet per range of ``span`` shards. Records that must travel on carry their shard."""
-    address = shard // span
-    order = np.argsort(address.astype(np.uint16), kind="stable")
-    records = (np.vstack([records, shard]) if span > 1 else records).take(order, axis=1)
-    starts = arrays.run_starts([address[order]], len(order))
-    packed = [pack(records[:, a:b]) for a, b in zip(starts, [*starts[1:], len(order)])]
-    return pa.table({"shard": address[order[starts]], "packet": pa.array(packed, pa.binary())})
+    address, fields = (shard // span, [*fields, shard]) if span > 1 else (shard, fields)
+    nearby = address.astype(np.uint16)
+    order, sizes = np.argsort(nearby, kind="stable"), np.bincount(nearby)
+    groups = np.split(order, np.cumsum(sizes[sizes > 0]))[:-1]
+    packed = [pack([field.take(rows) for field in fields]) for rows in groups]
+    addresses = address[[rows[0] for rows in groups]]
+    return pa.table({"shard": addresses, "packet": pa.array(packed, pa.binary())})
 
 
 def _mostly_rises(field: np.ndarray) -> bool:
-    return np.count_nonzero(field[1:] >= field[:-1]) > 0.7 * len(field)
+    rises = np.count_nonzero(field[1:] >= field[:-1])
+    return bool(rises > 0.7 * len(field) and field.min() >= 0)
 
 
 def _to_steps(values: np.ndarray) -> np.ndarray:
     """Twice the rise from the value before or, where there is none, twice the value plus one."""
-    steps = np.diff(values, prepend=np.uint64(0)) << 1
+    steps = values << 1
+    steps[1:] -= values[:-1] << 1
     falls = np.flatnonzero(values[1:] < values[:-1]) + 1
     steps[falls] = values[falls] << 1 | 1
     return steps

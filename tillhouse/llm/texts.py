@@ -50,12 +50,17 @@ def bounded(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def words_of(split_texts: pa.ListArray) -> Words:
     """Index texts that were split at white space, without the empty words at their ends."""
-    words = split_texts.flatten()
-    filled = pc.not_equal(pc.binary_length(words), 0)
-    owners = pc.list_parent_indices(split_texts).filter(filled).to_numpy()
-    indexed = words.filter(filled).dictionary_encode()
-    per_text = np.bincount(owners, minlength=len(split_texts))
-    return Words(indexed.dictionary, indexed.indices.to_numpy(), per_text)
+    indexed = split_texts.flatten().dictionary_encode()
+    spellings, positions = indexed.dictionary, indexed.indices.to_numpy()
+    per_text = split_texts.value_lengths().to_numpy().astype(np.int64)
+    if (empty := spellings.index("").as_py()) >= 0:
+        blanks = np.flatnonzero(positions == empty)
+        owners = np.searchsorted(np.cumsum(per_text), blanks, side="right")
+        per_text -= np.bincount(owners, minlength=len(per_text))
+        positions = np.delete(positions, blanks)
+        positions -= positions > empty
+        spellings = pa.concat_arrays([spellings[:empty], spellings[empty + 1 :]])
+    return Words(spellings, positions, per_text)
 
 
 def fingerprints(words: pa.Array) -> np.ndarray:
