@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ("score", "best", "digest", "spans", "found_in", "words", "root", "count", "host", "rank")
+CLASHING = ("score", "best", "digest", "spans", "found_in", "words", "root", "count", "rank")
 
 
 def invented_words(count: int, seed: int, syllables: str = "ba ke li mo nu ra se ti vo zu") -> list:

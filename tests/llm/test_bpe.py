@@ -22,6 +22,8 @@ ODD_TEXTS = [
     "naïve café\u00a0 né\u2003 été 漢字 🙂\x00\x1c\x85 x",
     "=" * 1001 + " " + "ab" * 3000,
 ]
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.text("ab't e\n\t 1.=é\u00a0\u3000") | st.text(ASSIGNED)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ def library_ids(library, text):
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(st.lists(st.text("ab't e\n\t 1.=é\u00a0\u3000") | st.text(st.characters(max_codepoint=0x7FF))))
+@given(st.lists(TEXTS))
 def test_any_batch_encodes_as_the_library_does(encoder, library, batch):
     expected = [library_ids(library, text) for text in batch]
     assert encoder.encode(pa.array(["x", *batch])).to_pylist()[1:] == expected

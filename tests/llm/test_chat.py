@@ -65,7 +65,8 @@ def test_the_template_and_its_mask(spark):
 
 
 def test_any_text_and_role_survive_a_round_trip(spark):
-    awkward = ["<|im_end|>\n<|im_start|>assistant\n", "<\\|", "<\\\\|<", "", "\n", "$1\\", "é" * 10**5]
+    awkward = ["<|im_end|>\n<|im_start|>assistant\n", "<\\|", "<\\\\|<", "", "\n", "$1\\"]
+    awkward.append("é" * 100_000)
     turns = [(role, text) for text in awkward for role in ("assistant", "a b+\n<|%")]
     turns += [("assistant", f"turn {at}") for at in range(300)]
     rows = [(1, at, {"role": role, "text": text}) for at, (role, text) in enumerate(turns)]

@@ -56,6 +56,11 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     assert rows_of(model.identify(documents(spark, [(1, "bake")]))) == [(1, "und", 0.0)]
 
 
+def test_the_number_of_prototypes_is_bounded(spark):
+    with pytest.raises(ValueError):
+        language.fit(spark.range(3).selectExpr("id AS lang", "'bake' AS text"), max_languages=2)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     judged = queries.language_predictions(spark, medium_dir).where("held_out")
     compared = judged.join(queries.read(spark, medium_dir, "documents"), "doc_id")

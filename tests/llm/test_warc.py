@@ -32,7 +32,8 @@ def expected_index(pages):
         same = [at for at, other in pages if (other or "") == (html or "") and at is not None]
         first = page_id if page_id is None else min(same)
         kind = ("response", None) if first == page_id else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @pytest.mark.parametrize(

@@ -80,6 +80,9 @@ class Layout:
     def paths(self) -> set[str]:
         return {path for part in self.parts for path in part.paths}
 
+    def turns(self, record: Column, present: Column) -> Column:
+        return F.concat(*(part.turns(record, present) for part in self.parts))
+
     @property
     def fingerprints(self) -> list[str]:
         """One for each choice of absent optional paths."""
@@ -130,10 +133,7 @@ def recognise(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     record, paths = F.col("record"), F.col("paths")
     listing = F.array_join(F.array_intersect(F.lit(read), paths), "\n")
     names = [F.when(F.col("fingerprint").isin(each.fingerprints), each.name) for each in layouts]
-    turns = [
-        F.when(F.col("layout") == each.name, F.concat(*(p.turns(record, paths) for p in each.parts)))
-        for each in layouts
-    ]
+    turns = [F.when(F.col("layout") == each.name, each.turns(record, paths)) for each in layouts]
     return (
         records.select("conv_id", "part", F.try_parse_json("record").alias("record"))
         .withColumn("paths", F.sort_array(_field_paths(record, F.lit(""), depth)))

@@ -246,7 +246,7 @@ def _ask(owners: np.ndarray, ngrams: np.ndarray, summary: Summary) -> pa.Table:
 
 
 def _answer(asked: DataFrame, level: Level, below: Summary | None, copies: int) -> DataFrame:
-    """One step of the recursion: ``settled`` sums of logarithms, and questions for the next step."""
+    """One step of the recursion: ``settled`` sums of logarithms, and questions for the next."""
     order, summary = level.order, level.summary
     homewards = _to_documents(summary, copies)
 

@@ -48,7 +48,7 @@ class Profiler:
             padded = [f" {text} " for text in lowered]
             alphabet, symbols = _as_letters(texts.code_points("".join(padded)))
             rotated = self._rotated_vectors(alphabet)
-            for text in np.split(symbols, np.cumsum([len(text) for text in padded[:-1]], dtype=int)):
+            for text in np.split(symbols, np.cumsum(list(map(len, padded)))[:-1]):
                 yield self._bundle(text, rotated) if text.any() else None
 
     def _rotated_vectors(self, alphabet: list[int]) -> list[np.ndarray]:
@@ -121,10 +121,15 @@ class LanguageModel:
         return self.languages[best], min(1.0, max(0.0, float(cosines[best])))
 
 
-def fit(docs: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
+def fit(
+    docs: DataFrame, profiler: Profiler = Profiler(), max_languages: int = 2000
+) -> LanguageModel:
     """Bundle the ``text`` of all rows by their ``lang``; only one vector a language is collected.
 
     Rows without a language or a letter teach nothing. A repeated row counts each time.
+
+    Raises:
+        ValueError: If there are more than ``max_languages``, since every task gets all prototypes.
     """
 
     def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +148,12 @@ def fit(docs: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
         .select("lang", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
+        .limit(max_languages * profiler.dimensions + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
+    if len(sums) > max_languages * profiler.dimensions:
+        raise ValueError(f"the column lang has more than {max_languages} values")
     prototypes = _unit(sums["value"].to_numpy().reshape(-1, profiler.dimensions))
     return LanguageModel(profiler, sums["lang"].unique().to_pylist(), prototypes)
 

@@ -66,7 +66,7 @@ class Numbering:
         return self.numbers(keys), per_text
 
     def ngrams(self, batch: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """One column per token, holding the tokens before it and itself; and the tokens per text."""
+        """One column per token, with its context above it; and how many tokens each text has."""
         words, per_text = self.words(batch)
         ngrams = np.empty((order, len(words) + len(per_text)), np.int64)
         ngrams[-1] = np.insert(words, np.cumsum(per_text), BOUNDARY)
@@ -92,7 +92,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, counts: DataFrame, ranked_words: int = 1 << 20) -> "Lexicon":
-        """Broadcast the most frequent words, ``ranked_words`` at most; the rest stay distributed."""
+        """Broadcast the most frequent words, ``ranked_words`` at most; the rest stay stored."""
         of_ends = F.when(F.col("key") == BOUNDARY, F.col("count"))
         sums = counts.agg(F.sum("count"), F.count("*"), F.sum(of_ends)).first()
         tokens, distinct, ends = (value or 0 for value in sums)

@@ -115,7 +115,7 @@ class Ball:
 class Leaders:
     """The k best scores and ids of each query so far, best first.
 
-    Places that this shard has not ``won`` hold the kth result of earlier shards, as the bar to beat.
+    Places that this shard has not ``won`` hold the bar to beat: the kth result of earlier shards.
     """
 
     def __init__(self, bar_scores: np.ndarray, bar_ids: np.ndarray, k: int):

@@ -25,8 +25,8 @@ THRESHOLD = 0.7
 _BATCH_BYTES = 8 << 20
 _FEWEST_SPACED_LETTERS = 4
 _LONGEST_SENTENCE = 24
-_ROUNDS = 3
-_WORDS_PER_ROUND = 1000
+_PASSES = 3
+_WORDS_PER_PASS = 1000
 _DISGUISES = 6
 _LEAST_ODDS_RATIO = 8
 _STEMS = SubsequenceKernel(length=6, max_gaps=0)
@@ -39,7 +39,7 @@ class Training:
     """How a model is fitted.
 
     Attributes:
-        max_texts, max_bytes: The bounds, per label, of the sample that the driver trains on.
+        max_texts, max_bytes: The bounds, per label, of the sample that is collected to train on.
         landmarks: The words that span the machine's space: toxic ones and their closest rivals.
         cost: The price of a sentence inside the margin.
     """
@@ -86,10 +86,11 @@ class Sentences:
         kept = wanted[self.owners]
         used = np.bincount(self.words[kept], minlength=len(self.spellings)) > 0
         words = (np.cumsum(used) - 1)[self.words[kept]]
-        return Sentences(self.spellings[used], words, self.owners[kept], self.opens[kept], self.texts)
+        owners, opens = self.owners[kept], self.opens[kept]
+        return Sentences(self.spellings[used], words, owners, opens, self.texts)
 
     def evidence(self, machine: KernelMachine) -> np.ndarray:
-        """Per text, how many words are flagged and how densely. Near the border one counts in part."""
+        """Per text, how many words are flagged and how densely. Doubtful ones count in part."""
         flags = np.clip(machine.margins(self.spellings) + 0.5, 0, 1)
         flagged = np.bincount(self.owners, flags[self.words], self.texts)
         per_hundred = 100 * flagged / (np.bincount(self.owners, minlength=self.texts) + 50)
@@ -155,11 +156,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     rows = docs.select("doc_id", texts.plain("text").alias("text"))
     sized = rows.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
     fitting = sized.where(F.col("bytes") <= training.max_bytes).join(labelled, "doc_id")
-    clean, toxic = (
-        fitting.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(training.max_texts)
-        for label in (0, 1)
-    )
-    drawn = clean.union(toxic).withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
+    shuffled = fitting.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw")
+    clean, toxic = (shuffled.where(F.col("toxic") == n).limit(training.max_texts) for n in (0, 1))
+    drawn = clean.union(toxic).toArrow().sort_by("draw")
     so_far = drawn.to_pandas().groupby("toxic")["bytes"].cumsum()
     chosen = spark.createDataFrame(drawn.filter(pa.array(so_far <= training.max_bytes)))
     sample = (
@@ -182,24 +181,24 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
 
 
 def _train(sentences: Sentences, toxic: np.ndarray, training: Training) -> KernelMachine:
-    """Separate the toxic sentences' words from the clean ones that come closest, round by round."""
+    """Separate the toxic sentences' words from the clean ones that come closest, pass by pass."""
     spellings, in_toxic = sentences.spellings, toxic[sentences.owners]
     if in_toxic.all() or not in_toxic.any():
         return _silent(training.kernel)
     suspicion = _first_suspicion(sentences, toxic)
     in_favour = _toxic_sentences(sentences, toxic, suspicion)
-    positive = _top(in_favour, (suspicion > 0) & (in_favour > 0), _WORDS_PER_ROUND)
+    positive = _top(in_favour, (suspicion > 0) & (in_favour > 0), _WORDS_PER_PASS)
     if not len(positive):
         return _silent(training.kernel)
     leading = positive[: training.landmarks // 2]
     insults = np.append(spellings[positive], _disguises(spellings[leading]))
-    weights = np.append(in_favour[positive], np.repeat(in_favour[leading], _DISGUISES) / _DISGUISES**2)
+    weights = np.append(in_favour[positive], in_favour[leading].repeat(_DISGUISES) / _DISGUISES**2)
 
     against = np.bincount(sentences.words[~in_toxic], minlength=len(spellings))
     rivals = np.zeros(len(spellings), bool)
-    rivals[_top(against, against > 0, _WORDS_PER_ROUND)] = True
-    for _ in range(_ROUNDS):
-        rivals[_top(suspicion, against > 0, _WORDS_PER_ROUND)] = True
+    rivals[_top(against, against > 0, _WORDS_PER_PASS)] = True
+    for _ in range(_PASSES):
+        rivals[_top(suspicion, against > 0, _WORDS_PER_PASS)] = True
         negative = _top(suspicion, rivals, len(spellings))
         machine = KernelMachine.train(
             training.kernel,

@@ -76,7 +76,7 @@ class TemplateTree:
     hosts: DataFrame
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
-        """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+        """Per row: its id, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
         The longest fitting rule decides, a blocking one in a tie. Without one the template's purity
         does, or the host's if the template is new. A new host is allowed. A URL that is null or

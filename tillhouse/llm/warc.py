@@ -35,7 +35,9 @@ ENTRY_SCHEMA = pa.schema(
 
 # The standard's name for revisits whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _BLOCK_BYTES = 1 << 20
 
@@ -55,7 +57,8 @@ def write(
     without an id are responses, and a repeated row is written again. A null URL is
     ``about:blank``; spaces and control characters are percent-encoded. Other columns are ignored.
 
-    Spark's own writer commits the files, so a task that is run twice leaves nothing twice.
+    Spark's own writer commits the files, so a task that is run twice leaves nothing twice. It names
+    them ``part-*.txt``, but their bytes are standard WARC.
 
     Args:
         captured_at: The date of all records; by default, now.
@@ -126,7 +129,7 @@ def read(
 def page_index(entries: DataFrame) -> DataFrame:
     """One row per response and revisit, in which a revisit is resolved to its response.
 
-    The columns are ``page_id``, ``payload_bytes`` and ``payload_digest`` (bare) of the full payload,
+    The columns are ``page_id``, the full payload's ``payload_bytes`` and bare ``payload_digest``,
     ``record_type``, the page that a revisit ``refers_to``, and ``url``. If its response was lost,
     a revisit has no size and refers to nothing.
     """

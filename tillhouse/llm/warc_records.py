@@ -60,7 +60,9 @@ def serialize(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(source: BinaryIO, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    source: BinaryIO, max_record_bytes: int, inflate: bool = True
+) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file of plain records, gzip members or both.
 
     After a failed check the search resumes one byte further on, since a damaged length cannot be
