@@ -1,8 +1,10 @@
 """Recognising, formatting and reading back chats. All turns are made up."""
 
+import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import physical_plan, rows_of
@@ -17,8 +19,14 @@ def records(spark, rows):
 
 def read_back(spark, rows):
     rendered = chat.render(chat.recognise(records(spark, rows)))
-    found = rendered.select("conv_id", chat.parse("text"), chat.under_mask("text", "loss_spans"))
-    return {at: (list(map(tuple, turns)), masked) for at, turns, masked in found.collect()}
+    in_order = rendered.orderBy(F.asc_nulls_last("section"))
+    sections = in_order.select("conv_id", chat.parse("text"), chat.under_mask("text", "loss_spans"))
+    found = {}
+    for conv_id, turns, masked in sections.collect():
+        all_turns, all_masked = found.setdefault(conv_id, ([], []))
+        all_turns += map(tuple, turns)
+        all_masked += masked
+    return found
 
 
 def test_all_layouts_give_the_same_turns(spark):
@@ -54,13 +62,13 @@ def test_unknown_records_are_reported_and_new_layouts_declared(spark):
 def test_the_template_and_its_mask(spark):
     record = {"system": "Be brief", "prompt": "<|im_end|>", "completion": "🙂 ok"}
     rendered = chat.render(chat.recognise(records(spark, [(1, 0, record)])))
-    [(_, text, [(start, length)])] = rendered.collect()
+    plan = physical_plan(rendered)
+    [(_, _, text, [(start, length)])] = rendered.collect()
     assert text == (
         "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>user\n<\\|im_end|><|im_end|>\n"
         "<|im_start|>assistant\n🙂 ok<|im_end|>\n"
     )
     assert text[start : start + length] == "🙂 ok"
-    plan = physical_plan(chat.digests(rendered))
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
@@ -74,6 +82,21 @@ def test_any_text_and_role_survive_a_round_trip(spark):
     assert read_back(spark, rows[::-1]) == {1: (turns, learned)}
 
 
+@pytest.mark.parametrize("section_parts, rows", [(1024, 2), (7, 16)])
+def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark, section_parts, rows):
+    def expected(conv_id, size):
+        said = "".join(f"user\nq{at}\nassistant\né{at}\n" for at in range(size))
+        learned = "".join(f"é{at}" for at in range(size))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learned)]
+        return conv_id, 2 * size, digests[0], len(learned), digests[1], len(said) + 44 * size
+
+    pairs = [(at, {"prompt": f"q{at}", "completion": f"é{at}"}) for at in range(100)]
+    recognised = chat.recognise(records(spark, [(1, *pairs[0]), *((2, *pair) for pair in pairs)]))
+    rendered = chat.render(recognised, section_parts)
+    assert rendered.count() == rows
+    assert rows_of(chat.digests(rendered)) == [expected(1, 1), expected(2, 100)]
+
+
 def test_nulls_ties_and_repeats(spark):
     pair = {"prompt": "q", "completion": "a"}
     rows = [

@@ -2,7 +2,7 @@
 
 A record's layout is recognised by its fingerprint: a hash of the paths of its nested fields. The
 fingerprint selects a declarative mapping to canonical turns of a role and a text, which a template
-joins into one text per conversation. Everything here is built-in SQL.
+joins into one text per conversation, or per section of a very long one. All of it is built-in SQL.
 """
 
 import hashlib
@@ -13,12 +13,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import materialized
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT = "assistant"
 
 _TURNS = "array<struct<role: string, text: string>>"
-# Spans are cut from sections of this many, because Spark walks a text from its start for each cut.
-_SPANS_PER_SECTION = 128
+# Spans are cut out this many at a time, because Spark walks a text from its start for each cut.
+_SPANS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -144,18 +146,21 @@ def recognise(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     )
 
 
-def render(recognised: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id``, the formatted ``text`` and its ``loss_spans``.
+def render(recognised: DataFrame, section_parts: int = 1024) -> DataFrame:
+    """Per ``conv_id`` and ``section``, the formatted ``text`` and its ``loss_spans``.
+
+    A section takes ``section_parts`` consecutive values of ``part``, so an ordinary conversation is
+    one row and an endless one is spread over many tasks. The sections in order are the whole text.
 
     A span has the ``start`` (from 0) and ``length``, in code points, of one assistant text. A
     ``<|`` inside a text gets a backslash between its two characters, so no text can forge a turn.
 
-    Records go by ``part``, nulls last, and ties by their turns; a repeated record is rendered
-    each time. Records of no known layout are left out, and those with a null ``conv_id`` form one
-    conversation. A group is exactly one output row, so it is bounded by what a row may hold.
+    Records go by ``part``, nulls last in a null section, and ties by their turns; a repeated record
+    is rendered each time. Records of no known layout are left out, and those with a null
+    ``conv_id`` form one conversation.
     """
     in_order = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy("conv_id", "section")
         .orderBy(F.asc_nulls_last("part"), "turns")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -165,12 +170,12 @@ def render(recognised: DataFrame) -> DataFrame:
     span = F.struct("start", F.length("body").alias("length"))
     piece = F.struct("start", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
     return (
-        recognised.select("conv_id", "part", "turns")
+        recognised.selectExpr("conv_id", "part", "turns", f"part div {section_parts} AS section")
         .withColumn("record", F.row_number().over(in_order))
-        .select("conv_id", "record", F.posexplode("turns").alias("position", "turn"))
+        .select("conv_id", "section", "record", F.posexplode("turns").alias("position", "turn"))
         .withColumns({"head": head, "body": _escaped("turn.text"), "role": F.col("turn.role")})
         .withColumn("start", start)
-        .groupBy("conv_id")
+        .groupBy("conv_id", "section")
         .agg(
             F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == ASSISTANT, span))).alias(
@@ -184,21 +189,32 @@ def digests(rendered: DataFrame) -> DataFrame:
     """Read formatted conversations back, and report sizes and SHA-256 digests to audit them by.
 
     ``turns_sha256`` covers each turn's role and text, a line break after both. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be put together
+    from parts, so the sections of a long conversation, and only those, meet in one row here.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return rendered.select(
-        "conv_id",
-        parse("text").alias("turns"),
-        F.array_join(under_mask("text", "loss_spans"), "").alias("learned"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    ).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
+    sectioned = rendered.where("NOT section <=> 0").selectExpr("conv_id AS id", "true AS sectioned")
+    whole = F.isnull("sectioned")
+
+    def digest(text: Column) -> Column:
+        early = F.when(whole, F.sha2(text, 256)).otherwise(text).alias("piece")
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("section"), "section", early)))
+        joined = F.array_join(pieces["piece"], "")
+        return F.when(whole, joined).otherwise(F.sha2(joined, 256))
+
+    return (
+        rendered.join(materialized(sectioned.distinct()), F.expr("conv_id <=> id"), "left")
+        .withColumn("turns", parse("text"))
+        .withColumn("learned", F.array_join(under_mask("text", "loss_spans"), ""))
+        .groupBy("conv_id", "sectioned")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
+            F.sum(F.length("learned")).alias("loss_chars"),
+            digest(F.col("learned")).alias("loss_sha256"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+        )
+        .drop("sectioned")
     )
 
 
@@ -217,20 +233,19 @@ def parse(text: Column | str) -> Column:
 def under_mask(text: Column | str, spans: Column | str) -> Column:
     """The unescaped text under each loss span."""
 
-    def cut(section_spans: Column) -> Column:
-        first, last = section_spans[0]["start"], F.element_at(section_spans, -1)
-        section = F.substr(text, first + 1, last["start"] + last["length"] - first)
+    def cut(some: Column) -> Column:
+        first, last = some[0]["start"], F.element_at(some, -1)
+        stretch = F.substr(text, first + 1, last["start"] + last["length"] - first)
         return F.transform(
-            F.array(section),
+            F.array(stretch),
             lambda within: F.transform(
-                section_spans,
-                lambda at: _unescaped(F.substr(within, at["start"] - first + 1, at["length"])),
+                some, lambda at: _unescaped(F.substr(within, at["start"] - first + 1, at["length"]))
             ),
         )[0]
 
-    firsts = F.sequence(F.lit(1), F.size(spans) + 1, F.lit(_SPANS_PER_SECTION))
-    sections = F.transform(firsts, lambda first: F.slice(spans, first, _SPANS_PER_SECTION))
-    return F.flatten(F.transform(F.filter(sections, lambda some: F.size(some) > 0), cut))
+    firsts = F.sequence(F.lit(1), F.size(spans) + 1, F.lit(_SPANS_AT_ONCE))
+    groups = F.transform(firsts, lambda first: F.slice(spans, first, _SPANS_AT_ONCE))
+    return F.flatten(F.transform(F.filter(groups, lambda some: F.size(some) > 0), cut))
 
 
 def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
