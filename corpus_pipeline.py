@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage
 ``sf_dir`` is the corpus folder, with the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tillhouse.llm import bpe, language, toxicity
 from tillhouse.llm.decontamination import Benchmark
 from tillhouse.llm.duplicates import JaccardJoin
 from tillhouse.llm.queries import read, standard_vocabulary
-from tillhouse.storage.scratch import materialized
+from tillhouse.session import build_session
+from tillhouse.storage.scratch import materialized, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its scratch tables at the end."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--source", required=True, help="the corpus folder")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
