@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm import sieve
 from tillhouse.llm.texts import ascii_lower
 from tillhouse.operators.joins import union_all
 from tillhouse.storage.scratch import materialized
@@ -86,17 +87,19 @@ class Benchmark:
     def remove_documents(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, in which no window occurs."""
         found = self._findings(docs)
-        return docs.join(found, _same_row(docs, F.xxhash64(docs["text"]), found), "left_anti")
+        docs, clean = sieve.split(docs, found.select("found_in.doc_id"))
+        is_hit = _same_row(docs, F.xxhash64(docs["text"]), found)
+        return clean.union(docs.join(found, is_hit, "left_anti"))
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with hit words and the separators after them cut from ``text``."""
         found = self._findings(docs)
+        docs, clean = sieve.split(docs, found.select("found_in.doc_id"))
         spans = found["spans"]
         text = F.when(spans.isNull(), docs["text"]).otherwise(_cut_out(docs["text"], spans))
         joined = docs.join(found, _same_row(docs, F.xxhash64(docs["text"]), found), "left")
-        return joined.select(
-            *(text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns)
-        )
+        columns = [text if name == "text" else docs[f"`{name}`"] for name in docs.columns]
+        return clean.union(joined.select(columns))
 
     def _findings(self, docs: DataFrame) -> DataFrame:
         """The spans and items of each distinct row that has a hit."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import components, texts
+from tillhouse.llm import components, sieve, texts
 from tillhouse.llm.forest import LABEL, Forest, jaccard, least_connected
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_width
@@ -89,7 +89,7 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """The rows, unchanged, of which one stays per class: that with the least id."""
-        docs, name = self.docs, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
+        name = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
         linked = materialized(self._classified().where(F.col("n_links") > 0))
         keepers = linked.groupBy("root").agg(F.min(name).alias("keeper"))
         # Most keepers need no attention. One whose row is repeated is removed and put back once.
@@ -99,11 +99,12 @@ class JaccardJoin:
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
         )
-        others = docs.join(removed, _same_row(docs, removed), "left_anti")
+        suspects, others = sieve.split(self.docs, removed.select("doc_id"))
+        others = others.union(suspects.join(removed, _same_row(suspects, removed), "left_anti"))
         repeated = removed.where("stays")
         if repeated.isEmpty():
             return others
-        again = docs.join(repeated, _same_row(docs, repeated), "left_semi")
+        again = suspects.join(repeated, _same_row(suspects, repeated), "left_semi")
         return others.union(again.dropDuplicates(["doc_id", "text"]))
 
     def _classified(self) -> DataFrame:
@@ -158,7 +159,7 @@ class JaccardJoin:
         sizes = cells.groupBy("cell").agg(F.greatest(to_fit, to_share).alias("blocks"))
 
         wanted = materialized(self.distinct.join(cells, "text_id", "left_semi"))
-        docs = self.docs.select("doc_id", "text")
+        docs, _ = sieve.split(self.docs.select("doc_id", "text"), wanted.select("doc_id"))
         with_text = docs.join(wanted, _same_row(docs, wanted)).select(
             "text_id", wanted["doc_id"], "copies", "signature", texts.plain("text").alias("text")
         )
