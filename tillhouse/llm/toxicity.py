@@ -22,7 +22,7 @@ from tillhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
 
 THRESHOLD = 0.7
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 _FEWEST_SPACED_LETTERS = 4
 _LONGEST_SENTENCE = 24
 _PASSES = 3
@@ -141,6 +141,8 @@ def _fit_sample(sample: pa.Table, training: Training) -> ToxicityModel:
     if toxic.all() or not toxic.any():
         return ToxicityModel(_silent(training.kernel), np.array([0, 0, -np.inf]))
     sentences = Sentences.of(sample["text"].combine_chunks())
+    # Arrow keeps what it has freed, which NumPy could not use for the training that follows.
+    pa.default_memory_pool().release_unused()
     fold = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % _FOLDS
     unseen = sum(
         sentences.only(fold == left).evidence(_train(sentences.only(fold != left), toxic, training))
