@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import arrays, katz_shards, packets, texts
 from tillhouse.llm.katz_shards import Placement, Shard, Summary, keys_of
-from tillhouse.llm.lexicon import BATCH_BYTES, BOUNDARY, Lexicon, count_tokens
+from tillhouse.llm.lexicon import BATCH_BYTES, BOUNDARY, Lexicon, count_tokens, text_bytes
 from tillhouse.llm.packets import Exchange
 from tillhouse.operators.joins import union_all
 from tillhouse.session import default_settings
@@ -45,8 +45,8 @@ _MOST_FREQUENT_NGRAMS = 1 << 20
 # A context is split into parts of at most this share of a shard.
 _PART_SHARE = 1 / 16
 _SMALLEST_SHARD = 1 << 15
-# An id travels as two non-negative halves. This upper half, which no id has, stands for null.
-_NO_ID = 1 << 32
+# Stands for a null id inside packets.
+_NO_ID = -(2**63)
 _WORDS_AT_ONCE = 1 << 20
 
 _PACKET = {"shard": pa.int64(), "packet": pa.binary()}
@@ -103,22 +103,18 @@ class KatzModel:
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in texts.bounded(batches, BATCH_BYTES):
                 ngrams, per_text = numbering.ngrams(batch["text"], order)
-                owners = np.repeat(np.stack([batch["upper"], batch["lower"]]), per_text, axis=1)
+                owners = np.repeat(batch["doc_id"].to_numpy(), per_text)
                 yield from _ask(owners, ngrams, summary).to_batches()
 
-        doc_id = F.col("doc_id").cast("long")
-        asked = docs.select(
-            F.coalesce(F.shiftrightunsigned(doc_id, 32), F.lit(_NO_ID)).alias("upper"),
-            F.zeroifnull(doc_id.bitwiseAND(_NO_ID - 1)).alias("lower"),
-            texts.plain("text").alias("text"),
-        ).mapInArrow(ask_all, packets.SCHEMA)
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
+        asked = docs.select(doc_id, text_bytes()).mapInArrow(ask_all, packets.SCHEMA)
         sums = []
         with default_settings(docs.sparkSession, _SETTINGS):
             for level, lower in zip(self.levels[::-1], [*self.levels[-2::-1], None]):
                 answered = materialized(_answer(asked, level, lower and lower.summary, copies))
                 sums.append(answered.where("settled").drop("settled"))
                 asked = answered.where("settled IS NULL").drop("settled")
-        delivered = _to_documents(summary, copies).deliver(union_all(sums), fields=3)
+        delivered = _to_documents(summary, copies).deliver(union_all(sums), fields=2)
         return delivered.groupBy("shard").applyInArrow(_totals, "doc_id long, score double")
 
 
@@ -201,7 +197,7 @@ def _count_ngrams(
         of_suffixes = Shard(stored, order - 1, below).probabilities(counted[1:-1])
         return _forward(counted, of_suffixes, placement, up_to)
 
-    sent = docs.select(texts.plain("text").alias("text")).mapInArrow(count, packets.SCHEMA)
+    sent = docs.select(text_bytes()).mapInArrow(count, packets.SCHEMA)
     return _at_shards(exchange.deliver(sent, order + 1), lower, add_up, _COUNTED)
 
 
@@ -241,8 +237,8 @@ def _store(counted: DataFrame, folder: str, order: int, placement: Placement, fr
 
 
 def _ask(owners: np.ndarray, ngrams: np.ndarray, summary: Summary) -> pa.Table:
-    shard = summary.route(ngrams, spread_by=owners)
-    return Exchange(summary.placement.shards).send([*owners, *ngrams], shard)
+    shard = summary.route(ngrams, spread_by=owners[None])
+    return Exchange(summary.placement.shards).send([owners, *ngrams], shard)
 
 
 def _answer(asked: DataFrame, level: Level, below: Summary | None, copies: int) -> DataFrame:
@@ -251,22 +247,23 @@ def _answer(asked: DataFrame, level: Level, below: Summary | None, copies: int)
     homewards = _to_documents(summary, copies)
 
     def answer(arrived: pa.Table, stored: pa.Table) -> pa.Table:
-        shard, passed_on, sums = Shard(stored, order, summary), [], [np.empty((3, 0), np.int64)]
+        shard, passed_on, sums = Shard(stored, order, summary), [], [np.empty((2, 0), np.int64)]
         for piece in texts.pieces(arrived["packet"], BATCH_BYTES // 2):
-            owners, ngrams = np.split(packets.unpack(arrived["packet"][piece], order + 2), [2])
+            records = packets.unpack(arrived["packet"][piece], order + 1)
+            owners, ngrams = records[0], records[1:]
             factors = shard.probabilities(ngrams)
             unseen = np.flatnonzero(factors == 0)
             ngrams = ngrams.take(unseen, axis=1)
             factors[unseen] = shard.backoffs(ngrams)
             sums.append(_sums_of_runs(owners, np.log10(factors)))
             if below:
-                passed_on.append(_ask(owners.take(unseen, axis=1), ngrams[1:], below))
+                passed_on.append(_ask(owners[unseen], ngrams[1:], below))
         sums = np.hstack(sums)
-        settled = homewards.send(sums, keys_of(sums[:2]) % homewards.shards)
+        settled = homewards.send(sums, keys_of(sums[:1]) % homewards.shards)
         settled = settled.append_column("settled", pa.repeat(True, len(settled)))
         return _stacked(_ANSWERED, settled, *passed_on)
 
-    delivered = Exchange(summary.placement.shards).deliver(asked, order + 2)
+    delivered = Exchange(summary.placement.shards).deliver(asked, order + 1)
     return _at_shards(delivered, level, answer, _ANSWERED, copies)
 
 
@@ -276,13 +273,13 @@ def _to_documents(summary: Summary, copies: int) -> Exchange:
 
 
 def _sums_of_runs(owners: np.ndarray, logarithms: np.ndarray) -> np.ndarray:
-    starts = arrays.run_starts(owners, len(logarithms))
-    return np.vstack([owners[:, starts], np.add.reduceat(logarithms, starts).view(np.int64)])
+    starts = arrays.run_starts([owners], len(logarithms))
+    return np.stack([owners[starts], np.add.reduceat(logarithms, starts).view(np.int64)])
 
 
 def _totals(arrived: pa.Table) -> pa.Table:
-    upper, lower, sums = packets.unpack(arrived["packet"], fields=3)
-    doc_ids = pa.array(upper << 32 | lower, mask=upper == _NO_ID)
+    owners, sums = packets.unpack(arrived["packet"], fields=2)
+    doc_ids = pa.array(owners, mask=owners == _NO_ID)
     parts = pa.table({"doc_id": doc_ids, "part": sums.view(np.float64)}).group_by("doc_id", False)
     return parts.aggregate([("part", "sum")]).rename_columns({"part_sum": "score"})
 

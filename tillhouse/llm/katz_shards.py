@@ -6,6 +6,7 @@ the rows above it their contexts.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -95,18 +96,22 @@ class Shard:
         counts = np.append(summary.counts, counts)
 
         # The first entries are the summary's, and the last one answers for what is not found.
-        self._ngrams = np.append(summary.frequent, keys_of(ngrams))
+        self._ngrams = arrays.HashIndex(np.append(summary.frequent, keys_of(ngrams)))
         self._probabilities = np.append(_discounted(counts, summary.discounts) / totals, 0)
         self._contexts = np.append(summary.placement.split, contexts)
         self._backoffs = np.concatenate([summary.backoffs, backoffs.view(np.float64), [1]])
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The discounted probability of each n-gram; 0 if it was never seen."""
-        return self._probabilities[arrays.find(keys_of(ngrams), self._ngrams)]
+        return self._probabilities[self._ngrams.find(keys_of(ngrams))]
 
     def backoffs(self, ngrams: np.ndarray) -> np.ndarray:
         """The backoff weight of each n-gram's context; 1 if that was never seen."""
-        return self._backoffs[arrays.find(keys_of(ngrams[:-1]), self._contexts)]
+        return self._backoffs[self._context_index.find(keys_of(ngrams[:-1]))]
+
+    @cached_property
+    def _context_index(self) -> arrays.HashIndex:
+        return arrays.HashIndex(self._contexts)
 
 
 def good_turing(ngrams_with_count: np.ndarray) -> np.ndarray:
@@ -139,16 +144,16 @@ def normalise(count: np.ndarray, freed: np.ndarray, seen: np.ndarray):
 
 def tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The distinct n-grams, sorted by their suffixes, above a row of their summed counts."""
-    order, keys = _sorted([*ngrams[1:], ngrams[0]])
-    starts = arrays.run_starts([keys], len(order))
-    counted, firsts = np.empty((len(ngrams) + 1, len(starts)), np.int64), order[starts]
-    for row, field in zip(counted, ngrams):
-        row[:] = field.take(firsts)
+    squeezed = _Squeezed([*ngrams[1:], ngrams[0]])
     if counts is None:
-        counted[-1] = np.diff(starts, append=len(order))
+        keys, counts = np.unique_counts(squeezed.keys)
     else:
-        counted[-1] = np.add.reduceat(counts.take(order), starts)
-    return counted
+        order = np.argsort(squeezed.keys)
+        keys = squeezed.keys.take(order)
+        starts = arrays.run_starts([keys], len(keys))
+        keys, counts = keys[starts], np.add.reduceat(counts.take(order), starts)
+    *suffixes, firsts = squeezed.fields(keys)
+    return np.stack([firsts, *suffixes, counts])
 
 
 def build(
@@ -161,7 +166,7 @@ def build(
             probabilities. They are sorted in place.
         frequent: The count above which an n-gram goes into the summary.
     """
-    order, _ = _sorted([*records[:-3][::-1], records[-3]])
+    order = np.argsort(_Squeezed([*records[:-3][::-1], records[-3]]).keys)
     for field in records:
         field[:] = field.take(order)
     ngrams, counts, lower = records[:-2], records[-2], records[-1].view(np.float64)
@@ -186,19 +191,34 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts.take(counts, mode="clip")
 
 
-def _sorted(fields: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The lexicographic order, and in that order the one key into which all fields are squeezed."""
-    key, values = np.zeros(len(fields[0]), np.uint64), 1
-    for field in fields:
-        large = np.flatnonzero(field >= _SMALL_NUMBERS)
-        distinct, ranks = np.unique(field[large], return_inverse=True)
-        radix = _SMALL_NUMBERS + len(distinct)
-        if values * radix > 2**64:
-            taken, key = np.unique(key, return_inverse=True)
-            key, values = key.view(np.uint64), len(taken)
-        key *= np.uint64(radix)
-        key += field.view(np.uint64)
-        key[large] += (_SMALL_NUMBERS + ranks - field[large]).view(np.uint64)
-        values *= radix
-    order = np.argsort(key)
-    return order, key.take(order)
+class _Squeezed:
+    """Several fields of word numbers as one 64-bit key per row, which sorts like the fields do.
+
+    Large numbers are replaced by their ranks, and so is the key so far if it runs out of bits.
+    """
+
+    def __init__(self, fields: Sequence[np.ndarray]):
+        self.keys, self._steps, used = np.zeros(len(fields[0]), np.int64), [], 0
+        for field in fields:
+            large, before = np.flatnonzero(field >= _SMALL_NUMBERS), None
+            distinct, ranks = np.unique(field[large], return_inverse=True)
+            bits = (_SMALL_NUMBERS + len(distinct)).bit_length()
+            if used + bits > 63:
+                before, self.keys = np.unique(self.keys, return_inverse=True)
+                used = len(before).bit_length()
+            self.keys <<= bits
+            self.keys += field
+            self.keys[large] += _SMALL_NUMBERS + ranks - field[large]
+            self._steps.append((bits, distinct, before))
+            used += bits
+
+    def fields(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The fields that some of the keys stand for."""
+        fields = []
+        for bits, distinct, before in reversed(self._steps):
+            field = keys & (1 << bits) - 1
+            large = np.flatnonzero(field >= _SMALL_NUMBERS)
+            field[large] = distinct[field[large] - _SMALL_NUMBERS]
+            keys = keys >> bits if before is None else before[keys >> bits]
+            fields.insert(0, field)
+        return fields

@@ -6,14 +6,12 @@ A word is known by a 62-bit hash of its spelling.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, texts
@@ -29,6 +27,11 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _WORDS_AT_ONCE = 1 << 22
 
 
+def text_bytes() -> Column:
+    """The ``text`` as tasks take it. Tokens need no decoding, so it is not even validated."""
+    return F.coalesce("text", F.lit("")).cast("binary").alias("text")
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The ``count`` of each token's ``key`` in all texts."""
 
@@ -38,9 +41,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         for some in arrays.regrouped((pa.record_batch({"key": t}) for t in tokens), _WORDS_AT_ONCE):
             yield pa.record_batch(list(np.unique_counts(some["key"])), names=["key", "count"])
 
-    rows = docs.select(texts.plain("text").alias("text"))
+    rows = docs.select(text_bytes())
     partial = rows.mapInArrow(count_batches, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    # Tasks have added up their own counts, so Spark need not try again ahead of the shuffle.
+    return partial.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Numbering:
     Ranks only make records smaller. No result depends on which words have one.
 
     Attributes:
-        frequent: The keys and the counts of the frequent words, by rank.
+        frequent: The ``keys`` and the ``counts`` of the frequent words, by rank.
     """
 
     frequent: Broadcast
@@ -75,9 +79,13 @@ class Numbering:
             ngrams[place, arrays.offsets(per_text + 1)[:-1]] = BOUNDARY
         return ngrams, per_text + 1
 
-    @cached_property
+    @property
     def _index(self) -> arrays.HashIndex:
-        return arrays.HashIndex(self.frequent.value[0])
+        """Kept with the broadcast value, which a worker holds on to from one task to the next."""
+        received = self.frequent.value
+        if "index" not in received:
+            received["index"] = arrays.HashIndex(received["keys"])
+        return received["index"]
 
 
 @dataclass(frozen=True)
@@ -103,7 +111,7 @@ class Lexicon:
         least = int(fitting.min(initial=tokens + 1))
         top = words.where(F.col("count") >= least).toArrow()
         top = top.sort_by([("count", "descending"), ("key", "ascending")])
-        by_rank = np.append(BOUNDARY, top["key"]), np.append(ends, top["count"])
+        by_rank = {"keys": np.append(BOUNDARY, top["key"]), "counts": np.append(ends, top["count"])}
         frequent = counts.sparkSession.sparkContext.broadcast(by_rank)
         return cls(counts, tokens, distinct, ends, Numbering(frequent))
 
@@ -116,7 +124,7 @@ class Lexicon:
         numbering = self.numbering
 
         def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            logs = np.log10(numbering.frequent.value[1] + pseudo_count)
+            logs = np.log10(numbering.frequent.value["counts"] + pseudo_count)
             for batch in texts.bounded(batches, BATCH_BYTES):
                 words, per_text = numbering.words(batch["text"])
                 owners, rare = np.repeat(np.arange(len(batch)), per_text), words >= _LEAST_KEY
@@ -126,7 +134,7 @@ class Lexicon:
                 columns = {"n_tokens": per_text + 1, "logs": sums, "rare": left}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-        rows = docs.select(F.col("doc_id").cast("long"), texts.plain("text").alias("text"))
+        rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
         schema = "doc_id long, n_tokens long, logs double, rare array<long>"
         partial = materialized(rows.mapInArrow(score_frequent, schema))
         known = F.col("n_tokens") - F.size("rare") if self.tokens else F.lit(0)
@@ -153,8 +161,8 @@ def _keyed_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A word of up to sixteen bytes is read straight from the text, as two numbers.
     """
-    lowered = np.asarray(pc.ascii_lower(batch).cast(pa.large_binary()))
-    joined = b" ".join([b"", *lowered, b" " * 16])
+    separate = np.asarray(batch)
+    joined = b" ".join([b"", *separate, b" " * 16]).lower()
     content = np.frombuffer(joined, np.uint8)
     blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
@@ -168,5 +176,5 @@ def _keyed_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spans = zip(starts[longest].tolist(), sizes[longest].tolist())
     head[longest] = [xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in spans]
     keys = arrays.hash_rows([head, sizes, tail], len(sizes)) & (_LEAST_KEY - 1) | _LEAST_KEY
-    text_starts = arrays.offsets([len(text) + 1 for text in lowered])
+    text_starts = arrays.offsets([len(text) + 1 for text in separate])
     return keys, np.diff(np.searchsorted(starts, text_starts))

@@ -20,6 +20,7 @@ SCHEMA = "shard long, packet binary"
 # Values below this take three bytes at most. Larger ones are replaced by it and listed separately.
 _ESCAPE = 2**24 - 1
 _COUNT_BYTES = 4
+_PROBE_EVERY = 16
 _END_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
@@ -58,7 +59,7 @@ def _unpack_into(records: np.ndarray, content: pa.Buffer) -> None:
             short |= np.frombuffer(stream.read(len(short)), np.uint8).astype(np.uint32) << 8 * plane
         values[:], escaped = short, np.flatnonzero(short == _ESCAPE)
         values[escaped] = np.frombuffer(stream.read(8 * len(escaped)), np.uint64)
-        if as_steps and planes:
+        if as_steps:
             values[:] = _from_steps(values)
 
 
@@ -106,15 +107,21 @@ def _addressed(fields: Sequence[np.ndarray], shard: np.ndarray, span: int) -> pa
     address, fields = (shard // span, [*fields, shard]) if span > 1 else (shard, fields)
     nearby = address.astype(np.uint16)
     order, sizes = np.argsort(nearby, kind="stable"), np.bincount(nearby)
-    groups = np.split(order, np.cumsum(sizes[sizes > 0]))[:-1]
-    packed = [pack([field.take(rows) for field in fields]) for rows in groups]
-    addresses = address[[rows[0] for rows in groups]]
+    # Scattering fills a few hundred runs in step, which suits the cache better than gathering.
+    places, grouped = np.empty_like(order), np.empty((len(fields), len(order)), np.int64)
+    places[order] = np.arange(len(order))
+    for row, field in zip(grouped, fields):
+        row[places] = field
+    bounds = arrays.offsets(sizes[sizes > 0])
+    packed = [pack(grouped[:, start:end]) for start, end in zip(bounds, bounds[1:])]
+    addresses = address[order[bounds[:-1]]]
     return pa.table({"shard": addresses, "packet": pa.array(packed, pa.binary())})
 
 
 def _mostly_rises(field: np.ndarray) -> bool:
-    rises = np.count_nonzero(field[1:] >= field[:-1])
-    return bool(rises > 0.7 * len(field) and field.min() >= 0)
+    """Never if all values are 0, or if any is negative: a step has no bit for the sign."""
+    rises = field[1::_PROBE_EVERY] >= field[:-1:_PROBE_EVERY]
+    return bool(np.count_nonzero(rises) > 0.7 * len(rises) and np.bitwise_or.reduce(field) > 0)
 
 
 def _to_steps(values: np.ndarray) -> np.ndarray:
