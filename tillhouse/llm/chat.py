@@ -172,7 +172,9 @@ def render(recognised: DataFrame, section_parts: int = 1024) -> DataFrame:
     return (
         recognised.selectExpr("conv_id", "part", "turns", f"part div {section_parts} AS section")
         .withColumn("record", F.row_number().over(in_order))
-        .select("conv_id", "section", "record", F.posexplode("turns").alias("position", "turn"))
+        # The outer form keeps Spark from parsing each record again just to see if it has a turn.
+        .select("*", F.posexplode_outer("turns").alias("position", "turn"))
+        .where("position IS NOT NULL")
         .withColumns({"head": head, "body": _escaped("turn.text"), "role": F.col("turn.role")})
         .withColumn("start", start)
         .groupBy("conv_id", "section")
