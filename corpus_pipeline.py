@@ -16,9 +16,21 @@ from tillhouse.llm.queries import read, standard_vocabulary
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialized, scratch_scope
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of text take hundreds of megabytes outside an executor's heap.
+
+    A stage's result is computed after the stage returns, so the setting stays in the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "5m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are like no language by more than chance."""
+    _prefer_small_batches(spark)
     model = language.fit(docs)
     return model.accepted(docs, min_score=model.profiler.dimensions**-0.5)
 
