@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -22,8 +24,7 @@ ODD_TEXTS = [
     "naïve café\u00a0 né\u2003 été 漢字 🙂\x00\x1c\x85 x",
     "=" * 1001 + " " + "ab" * 3000,
 ]
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-TEXTS = st.text("ab't e\n\t 1.=é\u00a0\u3000") | st.text(ASSIGNED)
+TEXTS = st.text("ab't e\n\t 1.=é\u00a0\u3000\u088f") | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,13 @@ def test_any_batch_encodes_as_the_library_does(encoder, library, batch):
     assert encoder.encode(pa.array(["x", *batch])).to_pylist()[1:] == expected
 
 
+def test_letters_of_the_newest_unicode_versions_split_as_in_the_library(encoder, library):
+    recent = [chr(code) for code in range(0x110000) if unicodedata.category(chr(code)) == "Cn"]
+    batch = [f"{letter}'s a{letter}1" for letter in regex.findall(r"[\p{L}\p{N}]", "".join(recent))]
+    expected = [text.ids for text in library.encode_batch(batch, add_special_tokens=False)]
+    assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == expected
+
+
 @settings(deadline=None, max_examples=200, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=12), st.text("ab"))
 def test_backtracking_equals_replayed_merges_for_any_vocabulary(choices, text):

@@ -9,6 +9,7 @@ entered twice, so the time is linear in the text.
 
 import json
 import math
+import sys
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from tillhouse.llm import arrays, texts
 # How byte-level tokenizers cut a text into pieces; no merge crosses from one piece to the next.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 _BATCH_BYTES = 2 << 20
 _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 18
@@ -41,11 +44,14 @@ class Vocabulary:
         spellings: The bytes of each token, by id.
         merges: The ids of the left part, the right part and the result of each merge, by rank.
         special: The ids of strings that are one token wherever they stand.
+        unassigned: Letters and digits newer than the Unicode version of the tokenizer's library,
+            which splits them off as it does symbols.
     """
 
     spellings: list[bytes]
     merges: list[tuple[int, int, int]]
     special: dict[str, int]
+    unassigned: str = ""
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -62,6 +68,7 @@ class Vocabulary:
             [spelled.get(token, b"") for token in range(max(spelled) + 1)],
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
             special,
+            _unassigned_in_library(),
         )
 
 
@@ -126,7 +133,9 @@ class Encoder:
 
         self._special = vocabulary.special
         self._split_special = regex.compile(r"(\L<names>)", names=list(self._special)).split
-        self._pieces = regex.compile(PIECE_PATTERN).findall
+        self._pattern = regex.compile(PIECE_PATTERN)
+        self._unassigned = frozenset(vocabulary.unassigned)
+        self._as_symbols = dict.fromkeys(map(ord, vocabulary.unassigned), "#")
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._encode_piece = lru_cache(_REMEMBERED_PIECES)(self._backtrack)
 
@@ -143,15 +152,22 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), in_order)
 
     def _encode_word(self, word: str) -> bytes:
-        if word.removeprefix(" ").isalpha() and not any(map(word.__contains__, self._special)):
+        assigned = word.isascii() or self._unassigned.isdisjoint(word)
+        only_letters = assigned and word.removeprefix(" ").isalpha()
+        if only_letters and not any(map(word.__contains__, self._special)):
             return self._encode_piece(word)
+        pieces = self._pattern.findall if assigned else self._pieces_with_symbols
         return b"".join(
             array("i", [self._special[part]]).tobytes()
             if part in self._special
-            else b"".join(map(self._encode_piece, self._pieces(part)))
+            else b"".join(map(self._encode_piece, pieces(part)))
             for part in (self._split_special(word) if self._special else [word])
         )
 
+    def _pieces_with_symbols(self, text: str) -> list[str]:
+        matches = self._pattern.finditer(text.translate(self._as_symbols))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _backtrack(self, piece: str) -> bytes:
         """The packed ids of one piece."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
@@ -241,6 +257,14 @@ def _cut_before_spaces(batch: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
+def _unassigned_in_library() -> str:
+    """What is a letter or digit to the ``regex`` module but not to the ``tokenizers`` library."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known_here = "".join(regex.findall(_LETTERS_AND_DIGITS, everything))
+    strike_out = tokenizers.normalizers.Replace(tokenizers.Regex(_LETTERS_AND_DIGITS), " ")
+    return strike_out.normalize_str(known_here).replace(" ", "")
+
+
 def _bytes_by_character() -> dict[str, int]:
     """Vocabulary files write a visible byte as itself, and the others as characters from U+0100."""
     visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
