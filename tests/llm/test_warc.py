@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from tests.llm.corpus import invented_text, with_clashing_columns
 from tests.support import in_order, rows_of
 from tillhouse.llm import queries, warc
 from tillhouse.llm.warc_records import Gap, Record, salvage, serialize
+from tillhouse.session import default_settings
 
 
 def record(number, block=None):
@@ -68,6 +70,30 @@ def test_an_archive_inside_a_sound_record_is_just_a_payload():
     assert salvaged(record(0, record(7) + gzip.compress(record(8)))) == (["0"], [])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_off_member_keeps_each_record_before_the_cut_once(level):
+    packer = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
+    arrived = packer.compress(record(1) + record(2) + record(3)[:200])
+    first = gzip.compress(record(0))
+    ids, gaps = salvaged(first + arrived + packer.flush(zlib.Z_SYNC_FLUSH))
+    assert ids == list("012")
+    assert (gaps[0].offset, gaps[0].reason) == (len(first), "truncated gzip member")
+
+
+def test_a_cut_off_member_does_not_swallow_the_members_after_it():
+    stored = gzip.compress(record(0) + record(1, bytes(9000)), compresslevel=0)
+    assert salvaged(stored[:1000] + gzip.compress(record(2)))[0] == ["0", "2"]
+
+
+def test_more_revisits_than_can_be_broadcast(spark, tmp_path):
+    pages = [(None, "a"), *((at, "a" if at % 3 == 0 else str(at // 2)) for at in range(90))]
+    frame = spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'' AS url")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warc.write(frame, str(tmp_path / "out"))
+    index = warc.page_index(warc.read(spark, str(tmp_path / "out")))
+    assert rows_of(index.drop("url")) == in_order(expected_index(pages))
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     pages = [(3, "é"), (1, "é"), (1, "é"), (None, "é"), (4, None), (5, ""), (6, "x" * (17 << 20))]

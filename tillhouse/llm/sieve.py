@@ -9,8 +9,10 @@ _IDS_PER_WORD = 4
 _BITS_PER_ID = 4
 
 
-def split(docs: DataFrame, ids: DataFrame, max_words: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``doc_id`` may be in the one column of ``ids``, and those whose is surely not.
+def split(
+    docs: DataFrame, ids: DataFrame, max_words: int = 1 << 23, key: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``ids``, and those whose is surely not.
 
     A Bloom filter of at most ``max_words`` 64-bit words is broadcast. The more ids there are beyond
     what it can tell apart, the more rows fall into the first part; none is ever lost.
@@ -19,7 +21,7 @@ def split(docs: DataFrame, ids: DataFrame, max_words: int = 1 << 23) -> tuple[Da
     word, mask = _place(ids[0], words)
     filled = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     bloom = F.broadcast(materialized(filled))
-    word, mask = _place(docs["doc_id"], words)
+    word, mask = _place(docs[key], words)
     passes = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(mask) == mask)
     return docs.join(bloom, passes, "left_semi"), docs.join(bloom, passes, "left_anti")
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm import sieve
 from tillhouse.llm.warc_records import Gap, Record, salvage, serialize, sha1_label
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.storage.scratch import materialized
 
 RESPONSE, REVISIT, GAP = "response", "revisit", "gap"
@@ -83,7 +84,7 @@ def write(
             yield pa.record_batch({"block": [b"".join(group)[:-1]]})
 
     (
-        rows.join(revisits, ["page_id", "content"], "left")
+        _with_originals(rows, revisits)
         .drop("content")
         .mapInArrow(to_blocks, "block binary")
         .select(F.col("block").cast("string"))
@@ -103,7 +104,8 @@ def read(
     A record has its ``file``, ``offset``, ``record_type``, header ``fields`` by lower-case name,
     and ``payload``. Bytes that fail a check (gzip checksum, version line, header, length, block
     digest) are logged as a row of type ``gap`` with ``gap_bytes`` and ``gap_reason``, and reading
-    goes on at the next sound record. No content fails the job; an empty file gives no rows.
+    goes on at the next sound record. A file that was compressed as a whole and then cut off keeps
+    its records before the cut. No content fails the job; an empty file gives no rows.
 
     Args:
         max_record_bytes: A record or member that unpacks to more is logged as a gap.
@@ -172,6 +174,15 @@ def _revisits(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Add the ``original`` of each revisit. Only pages that may be revisits enter a shuffle."""
+    keys = ["page_id", "content"]
+    if fits_broadcast(revisits):
+        return pages.join(F.broadcast(revisits), keys, "left")
+    suspects, responses = sieve.split(pages, revisits.select("page_id"), key="page_id")
+    return suspects.join(revisits, keys, "left").unionByName(responses, allowMissingColumns=True)
+
+
 def _record(page: dict, date: str) -> bytes:
     payload, original = page["payload"], page["original"]
     digest, head = sha1_label(payload), _HTTP_HEAD % len(payload)

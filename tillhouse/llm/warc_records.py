@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -45,7 +45,11 @@ class Gap(NamedTuple):
 
 
 class Damage(Exception):
-    """A record or member has failed a check."""
+    """A record or member has failed a check; ``rescued`` are its sound records before a cut."""
+
+    def __init__(self, reason: str, rescued: Sequence[Record] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def sha1_label(content: bytes) -> str:
@@ -67,16 +71,23 @@ def salvage(
 
     After a failed check the search resumes one byte further on, since a damaged length cannot be
     trusted. The gap ends at the next gzip member or version line that passes all checks.
+
+    A member that the file's end cuts off is a gap, but its records before the cut are kept if they
+    pass their own checks. Nothing is unpacked from a member that fails its checksum.
     """
     size = source.seek(0, io.SEEK_END)
-    position, gap = 0, None
+    position, gap, rescued_ids = 0, None, set()
     while position < size:
         try:
             if inflate and _read(source, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 found, end = _member_at(source, position, max_record_bytes)
             else:
                 found, end = _record_at(source, position, size, max_record_bytes)
+                # Where gzip has stored bytes as they are, the search meets rescued records again.
+                found = [one for one in found if one.fields["warc-record-id"] not in rescued_ids]
         except Damage as damage:
+            yield from damage.rescued
+            rescued_ids.update(one.fields["warc-record-id"] for one in damage.rescued)
             gap = gap or Gap(position, 0, str(damage))
             position = _next_start(source, position + 1, size)
             continue
@@ -92,9 +103,7 @@ def _member_at(source: BinaryIO, start: int, limit: int) -> tuple[list[Record |
     """What one gzip member holds. Damage inside a sound member is logged for the whole member."""
     inflater, content = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), io.BytesIO()
     source.seek(start)
-    while not inflater.eof:
-        if not (packed := source.read(_READ_BYTES)):
-            raise Damage("truncated gzip member")
+    while not inflater.eof and (packed := source.read(_READ_BYTES)):
         try:
             content.write(inflater.decompress(packed))
         except zlib.error as error:
@@ -104,6 +113,8 @@ def _member_at(source: BinaryIO, start: int, limit: int) -> tuple[list[Record |
     end = source.tell() - len(inflater.unused_data)
     inside = list(salvage(content, limit, inflate=False))
     records = [item._replace(offset=start) for item in inside if isinstance(item, Record)]
+    if not inflater.eof:
+        raise Damage("truncated gzip member", records)
     gaps = [Gap(start, end - start, item.reason) for item in inside if isinstance(item, Gap)]
     return records + gaps[:1], end
 
