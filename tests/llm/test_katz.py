@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, invented_text, with_clashing_columns
-from tests.support import physical_plan, rows_of
+from tests.support import in_order, physical_plan, rows_of
 from tillhouse.llm import arrays, katz, packets, queries
 from tillhouse.llm.lexicon import Lexicon
 
@@ -85,6 +85,17 @@ def test_scores_equal_the_literal_model(spark, tmp_path, order):
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-9)
 
 
+def test_rows_that_share_an_id_are_each_evaluated_by_their_own_text(spark, tmp_path):
+    model = katz.fit(documents(spark, enumerate(TRAINING)), str(tmp_path / "model"), order=2)
+    rows = [(0, "ke"), (1, "ba ke"), (1, "ba ke"), (1, None), (None, "ba"), (None, "ke ba li")]
+    literal = LiteralModel(TRAINING, 2)
+    expected = [(at, *additive(literal.after[()], text), literal.score(text)) for at, text in rows]
+    found = rows_of(model.evaluate(with_clashing_columns(documents(spark, rows))))
+    for row, wanted in zip(found, in_order(expected), strict=True):
+        assert row[:3] == wanted[:3]
+        assert row[3:] == pytest.approx(wanted[3:], rel=1e-9)
+
+
 def test_the_literal_model_is_normalised():
     model = LiteralModel(TRAINING, 3)
     words = [*model.after[()], UNKNOWN]

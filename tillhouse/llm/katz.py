@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm import arrays, katz_shards, packets, texts
+from tillhouse.llm import arrays, katz_shards, packets, sieve, texts
 from tillhouse.llm.katz_shards import Placement, Shard, Summary, keys_of
 from tillhouse.llm.lexicon import BATCH_BYTES, BOUNDARY, Lexicon, count_tokens, text_bytes
 from tillhouse.llm.packets import Exchange
@@ -87,6 +87,28 @@ class KatzModel:
         levels = [Level.load(spark, folder, n) for n in range(1, order + 1)]
         return cls(Lexicon.of(spark.read.parquet(f"{folder}/tokens")), levels)
 
+    def evaluate(self, docs: DataFrame, copies: int = 1) -> DataFrame:
+        """Per row, the ``score`` of its own text beside :meth:`Lexicon.additive_scores`.
+
+        A null text is empty. Repeated rows and null ids are kept, other columns ignored. Rows that
+        share an id are stored with a number each, and scored under that number.
+        """
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        by_id = self._beside_yardstick(docs, copies)
+        shared = materialized(docs.groupBy("doc_id").count().where("count > 1").drop("count"))
+        if shared.isEmpty():
+            return by_id
+        suspects, _ = sieve.split(docs, shared)
+        shared, is_shared = shared.toDF("shared_id"), F.expr("doc_id <=> shared_id")
+        numbered = materialized(
+            suspects.join(shared, is_shared, "left_semi").selectExpr(
+                "doc_id AS given_id", "monotonically_increasing_id() AS doc_id", "text"
+            )
+        )
+        by_row = self._beside_yardstick(numbered, copies).join(numbered.drop("text"), "doc_id")
+        restored = by_row.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+        return by_id.join(shared, is_shared, "left_anti").unionByName(restored)
+
     def score(self, docs: DataFrame, copies: int = 1) -> DataFrame:
         """Per ``doc_id``, the ``score``: the log10 probability of its whole text, end included.
 
@@ -117,6 +139,11 @@ class KatzModel:
         delivered = _to_documents(summary, copies).deliver(union_all(sums), fields=2)
         return delivered.groupBy("shard").applyInArrow(_totals, "doc_id long, score double")
 
+    def _beside_yardstick(self, docs: DataFrame, copies: int) -> DataFrame:
+        scores = self.score(docs, copies).withColumnRenamed("doc_id", "scored")
+        yardstick = self.lexicon.additive_scores(docs)
+        return yardstick.join(scores, F.expr("doc_id <=> scored")).drop("scored")
+
 
 def fit(
     docs: DataFrame,

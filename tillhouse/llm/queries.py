@@ -62,9 +62,7 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of four fifths of them."""
     docs = read(spark, data_dir, "documents")
     model = katz.fit(docs.where(~held_out(5)), scratch_path(spark, "katz"))
-    scores, baseline = model.score(docs), model.lexicon.additive_scores(docs)
-    same = F.col("doc_id").eqNullSafe(F.col("scored"))
-    return baseline.join(scores.withColumnRenamed("doc_id", "scored"), same).select(
+    return model.evaluate(docs).select(
         "doc_id",
         held_out(5),
         "n_tokens",
