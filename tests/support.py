@@ -81,3 +81,18 @@ def write_file(path: Path, *lines: str) -> None:
 def local_path(location: str) -> Path:
     """A warehouse path as a path on this machine."""
     return Path(location.removeprefix("file:"))
+
+
+def many_sales(spark: SparkSession, count: int = 6000) -> DataFrame:
+    """Raw sales of ten days. A third are customer 1's, and a third nobody's."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id AS sales_id",
+        "id % 3 AS sales_person_id",
+        "CASE id div 7 % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 200 END AS customer_id",
+        "id % 7 AS product_id",
+        "nullif(id % 4, 3) AS quantity",
+        "id % 5 / 8 AS discount",
+        "0D AS total_price",
+        "TIMESTAMP_NTZ '2024-03-01 10:00:00' + make_dt_interval(int(id div 4 % 10)) AS sales_date",
+        "string(nullif(id div 6, 5)) AS transaction_number",
+    )
