@@ -1,34 +1,12 @@
 """Keeping most texts out of a join that concerns only a few documents."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.storage.scratch import materialized
-
-_IDS_PER_WORD = 4
-_BITS_PER_ID = 4
+from tillhouse.storage import sieve
 
 
 def split(
     docs: DataFrame, ids: DataFrame, max_words: int = 1 << 23, key: str = "doc_id"
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in the one column of ``ids``, and those whose is surely not.
-
-    A Bloom filter of at most ``max_words`` 64-bit words is broadcast. The more ids there are beyond
-    what it can tell apart, the more rows fall into the first part; none is ever lost.
-    """
-    words = min(ids.count() // _IDS_PER_WORD + 1, max_words)
-    word, mask = _place(ids[0], words)
-    filled = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    bloom = F.broadcast(materialized(filled))
-    word, mask = _place(docs[key], words)
-    passes = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(mask) == mask)
-    return docs.join(bloom, passes, "left_semi"), docs.join(bloom, passes, "left_anti")
-
-
-def _place(doc_id: Column, words: int) -> tuple[Column, Column]:
-    """An id's word of the filter, and its bits in that word."""
-    name, one, mask = doc_id.cast("string"), F.lit(1).cast("long"), F.lit(0)
-    for draw in range(_BITS_PER_ID):
-        mask = mask.bitwiseOR(F.call_function("shiftleft", one, F.hash(name, F.lit(draw))))
-    return F.pmod(F.xxhash64(name), F.lit(words)), mask
+    """:func:`tillhouse.storage.sieve.split` with a large filter, as texts are dear to shuffle."""
+    return sieve.split(docs, ids, key, max_words)
