@@ -67,3 +67,10 @@ def test_scattered_partitions_are_laid_out_afresh(warehouse, in_place, monkeypat
     send(warehouse, (4, 1, "a"))
     assert in_place[STOCK] == [False] and len(warehouse.read(STOCK).inputFiles()) == 1
     assert rows_of(warehouse.read(STOCK)) == [(item, 1, "a") for item in range(5)]
+
+
+def test_orders_are_added_up_and_laid_out_by_one_shuffle(spark, edge_dir, in_place):
+    name = "customer_totals_incremental"
+    assert_matches_sql(QUERIES[name](spark, edge_dir), edge_dir, statements()[name])
+    assert all(in_place[tables.DAILY_ORDERS])
+    assert physical_plan(sales._daily_orders(clean_sales(many_sales(spark)))).count("Exchange") == 1
