@@ -71,8 +71,8 @@ def gathered(rows: DataFrame, key: str, row_id: str, condition: str = "true") ->
     hot_keys, floods = _hot_values(_sample(rows), [key, row_id])
     rows = rows.where(condition)
     spread = _with_salt(_drained(rows, row_id, floods), key, row_id, _salts(key, hot_keys))
-    distinct = spread.rows.repartition(key, SALT).dropDuplicates([row_id, key, SALT])
-    return Salted(distinct, key, spread.salts)
+    together = sizing.hashed(spread.rows, sizing.task_count(rows), key, SALT)
+    return Salted(together.dropDuplicates([row_id, key, SALT]), key, spread.salts)
 
 
 def without_floods(rows: DataFrame, row_id: str) -> DataFrame:

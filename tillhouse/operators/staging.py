@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import DISCOUNT_TYPE
 from tillhouse.operators import skew
+from tillhouse.storage.sizing import task_count
 
 _IS_DATED = "sales_date IS NOT NULL"
 
@@ -21,6 +22,8 @@ def one_row_per_sale(
     """
     if by_customer and not raw_sales.isStreaming:
         return skew.gathered(raw_sales, "customer_id", "sales_id", condition).rows.drop(skew.SALT)
+    if not raw_sales.isStreaming and (tasks := task_count(raw_sales)):
+        raw_sales = skew.without_floods(raw_sales, "sales_id").repartition(tasks, "sales_id")
     return raw_sales.where(condition).dropDuplicates(["sales_id"])
 
 
