@@ -74,3 +74,16 @@ def test_orders_are_added_up_and_laid_out_by_one_shuffle(spark, edge_dir, in_pla
     assert_matches_sql(QUERIES[name](spark, edge_dir), edge_dir, statements()[name])
     assert all(in_place[tables.DAILY_ORDERS])
     assert physical_plan(sales._daily_orders(clean_sales(many_sales(spark)))).count("Exchange") == 1
+
+
+def test_a_stream_leaves_stored_sales_in_place(spark, warehouse, tmp_path, in_place):
+    first = many_sales(spark, 100)
+    second = first.withColumn("product_id", first.product_id + (first.sales_id < 9).cast("int"))
+    sales.sync_sales(warehouse, clean_sales(first))
+    inbox = str(tmp_path / "inbox")
+    delivered = second.where("sales_id < 9").withColumn("record_loaded_at", F.col("sales_date"))
+    delivered.write.parquet(inbox)
+    arrivals = read_arrivals(spark, inbox, "sales_deliveries")
+    start_sales_upsert(warehouse, arrivals).awaitTermination()
+    assert rows_of(warehouse.read(tables.STG_SALES)) == rows_of(clean_sales(second))
+    assert in_place[tables.STG_SALES] == [True]
