@@ -87,3 +87,9 @@ def test_a_stream_leaves_stored_sales_in_place(spark, warehouse, tmp_path, in_pl
     start_sales_upsert(warehouse, arrivals).awaitTermination()
     assert rows_of(warehouse.read(tables.STG_SALES)) == rows_of(clean_sales(second))
     assert in_place[tables.STG_SALES] == [True]
+
+
+def test_daily_revenue_follows_sales_that_stay_in_place(spark, edge_dir, in_place):
+    name = "daily_revenue_incremental"
+    assert_matches_sql(QUERIES[name](spark, edge_dir), edge_dir, statements()[name])
+    assert any(in_place[tables.STG_SALES])
