@@ -93,3 +93,15 @@ def test_daily_revenue_follows_sales_that_stay_in_place(spark, edge_dir, in_plac
     name = "daily_revenue_incremental"
     assert_matches_sql(QUERIES[name](spark, edge_dir), edge_dir, statements()[name])
     assert any(in_place[tables.STG_SALES])
+
+
+def test_a_drop_leaves_stored_sales_in_place(warehouse, tmp_path, in_place):
+    export, options = edge_cases.write_export(tmp_path / "export"), models.BuildOptions()
+    loads.replace_tables(warehouse, export, ENTITY_TABLES + LOOKUP_TABLES)
+    models.build_staged_sales(warehouse, options)
+    (tmp_path / "raw/1").mkdir(parents=True)
+    (tmp_path / "raw/1/sales.csv").write_text("header\n1,1,1,1,4,0,0,2024-04-01 09:00:00,T1\n")
+    drops.drops_refresh(warehouse, str(tmp_path / "raw"), options)
+    moved = warehouse.read(tables.SALES_SUMMARY).where("sales_id = 1")
+    assert rows_of(moved, "sales_month", "net_revenue") == [(4, 10)]
+    assert in_place[tables.STG_SALES] == [True]
