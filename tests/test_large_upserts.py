@@ -105,3 +105,17 @@ def test_a_drop_leaves_stored_sales_in_place(warehouse, tmp_path, in_place):
     moved = warehouse.read(tables.SALES_SUMMARY).where("sales_id = 1")
     assert rows_of(moved, "sales_month", "net_revenue") == [(4, 10)]
     assert in_place[tables.STG_SALES] == [True]
+
+
+def test_an_interrupted_upsert_loses_no_row_that_stayed_in_place(warehouse, monkeypatch):
+    def interrupted(table, rows):
+        assert table.in_place
+        warehouse.drop_partitions(table, [2])
+        raise InterruptedError
+
+    send(warehouse, (1, 1, "moves"), (2, 2, "stays"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "replace_partitions", interrupted)
+        send(warehouse, (1, 2, "moves"))
+    upserts.complete_pending(warehouse, STOCK)
+    assert rows_of(warehouse.read(STOCK)) == [(1, 2, "moves"), (2, 2, "stays")]
