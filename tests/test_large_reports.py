@@ -10,6 +10,7 @@ from tillhouse.storage import files, sizing
 REPORTS = [
     "category_moving_revenue",
     "employee_monthly_rank",
+    "revenue_trend",
 ]
 
 
