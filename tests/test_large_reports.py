@@ -11,6 +11,7 @@ REPORTS = [
     "category_moving_revenue",
     "employee_monthly_rank",
     "revenue_trend",
+    "category_revenue",
 ]
 
 
