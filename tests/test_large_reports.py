@@ -12,6 +12,7 @@ REPORTS = [
     "employee_monthly_rank",
     "revenue_trend",
     "category_revenue",
+    "hot_products",
 ]
 
 
