@@ -13,6 +13,7 @@ REPORTS = [
     "revenue_trend",
     "category_revenue",
     "hot_products",
+    "region_revenue",
 ]
 
 
