@@ -14,6 +14,7 @@ REPORTS = [
     "category_revenue",
     "hot_products",
     "region_revenue",
+    "top_cities",
 ]
 
 
