@@ -15,6 +15,7 @@ REPORTS = [
     "hot_products",
     "region_revenue",
     "top_cities",
+    "top_products_per_city",
 ]
 
 
