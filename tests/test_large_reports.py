@@ -16,6 +16,7 @@ REPORTS = [
     "region_revenue",
     "top_cities",
     "top_products_per_city",
+    "sales_summary",
 ]
 
 
