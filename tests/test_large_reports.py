@@ -17,6 +17,7 @@ REPORTS = [
     "top_cities",
     "top_products_per_city",
     "sales_summary",
+    "segment_category_revenue",
 ]
 
 
