@@ -18,6 +18,7 @@ REPORTS = [
     "top_products_per_city",
     "sales_summary",
     "segment_category_revenue",
+    "dashboard_refresh",
 ]
 
 
