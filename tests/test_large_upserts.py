@@ -33,6 +33,19 @@ def in_place(monkeypatch) -> dict[Table, list[bool]]:
     return writes
 
 
+@pytest.fixture
+def staged(monkeypatch) -> list[list[tuple]]:
+    """The items and shelves in the staged copy of each upsert."""
+    copies, publish = [], upserts._publish
+
+    def watched(warehouse, table, merged, *others, **options):
+        copies.append(rows_of(merged, "item", "shelf"))
+        publish(warehouse, table, merged, *others, **options)
+
+    monkeypatch.setattr(upserts, "_publish", watched)
+    return copies
+
+
 def send(warehouse, *rows):
     batch = warehouse.spark.createDataFrame(rows, STOCK.columns)
     upserts.upsert(warehouse, STOCK, batch, delete_where=F.col("label") == "gone")
@@ -119,3 +132,11 @@ def test_an_interrupted_upsert_loses_no_row_that_stayed_in_place(warehouse, monk
         send(warehouse, (1, 2, "moves"))
     upserts.complete_pending(warehouse, STOCK)
     assert rows_of(warehouse.read(STOCK)) == [(1, 2, "moves"), (2, 2, "stays")]
+
+
+def test_partitions_that_do_not_change_are_not_staged(warehouse, staged):
+    send(warehouse, (1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, 2, "a"))
+    for _ in range(2):
+        send(warehouse, (1, 1, "b"), (3, 2, "a"))
+    assert staged == [[(1, 1), (1, 1), (2, 1)], []]
+    assert rows_of(warehouse.read(STOCK)) == [(1, 1, "b"), (2, 1, "a"), (3, 2, "a"), (4, 2, "a")]
