@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import edge_cases
-from tests.support import assert_matches_sql, in_order, many_sales, physical_plan, rows_of
+from tests.support import (
+    assert_matches_sql,
+    in_order,
+    local_path,
+    many_sales,
+    physical_plan,
+    rows_of,
+)
 from tillhouse.jobs import drops, loads, models, sales
 from tillhouse.operators.staging import clean_sales
 from tillhouse.plans.catalog import QUERIES
@@ -140,3 +147,36 @@ def test_partitions_that_do_not_change_are_not_staged(warehouse, staged):
         send(warehouse, (1, 1, "b"), (3, 2, "a"))
     assert staged == [[(1, 1), (1, 1), (2, 1)], []]
     assert rows_of(warehouse.read(STOCK)) == [(1, 1, "b"), (2, 1, "a"), (3, 2, "a"), (4, 2, "a")]
+
+
+def test_a_partition_that_only_gains_keys_keeps_its_files(warehouse, staged):
+    stored, batch = [(1, 1, "a"), (2, 2, "a")], [(2, 2, "b"), (3, 3, "b"), (None, 1, "b")]
+    send(warehouse, *stored)
+    kept, seen = {path for path in warehouse.read(STOCK).inputFiles() if "shelf=1" in path}, []
+
+    def follow(change):
+        seen.extend([change.partitions, *map(rows_of, (change.rows, change.before, change.after))])
+
+    rows = warehouse.spark.createDataFrame(batch, STOCK.columns)
+    upserts.upsert(warehouse, STOCK, rows, follower=follow)
+    assert kept and kept < set(warehouse.read(STOCK).inputFiles())
+    assert staged == [[(2, 2), (2, 2), (3, 3), (None, 1)]]
+    assert seen == [[1, 2, 3], stored[:1] + batch, stored[1:], batch]
+    assert rows_of(warehouse.read(STOCK)) == stored[:1] + batch
+
+
+def test_an_interrupted_append_neither_loses_nor_doubles_a_row(warehouse, monkeypatch):
+    def interrupted(table, rows):
+        """One task's file has reached the table, and another's still awaits the commit."""
+        folder, rows = local_path(warehouse.path(table)), rows.drop("shelf")
+        rows.where("label = 'in'").write.parquet(f"{folder}/shelf=1", mode="append")
+        rows.where("label = 'out'").write.parquet(f"{folder}/_temporary/0/task_1_1_m_1/shelf=1")
+        raise InterruptedError
+
+    batch = [(2, 1, "in"), (3, 1, "out"), (None, 1, "in")]
+    send(warehouse, (1, 1, "stays"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "append", interrupted)
+        send(warehouse, *batch)
+    upserts.complete_pending(warehouse, STOCK)
+    assert rows_of(warehouse.read(STOCK)) == [(1, 1, "stays"), *batch]

@@ -1,6 +1,7 @@
 """A warehouse: three layers of Parquet tables under one location, published in Spark's catalog."""
 
 import hashlib
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.literals import quoted
+from tillhouse.session import default_settings
 from tillhouse.storage import files
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.sizing import task_count
@@ -19,6 +21,7 @@ RAW, SILVER, GOLD = "raw", "silver", "gold"
 COMPRESSION = "zstd"
 
 _COMPLETE_MARKER = "_COMPLETE"
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 # Up to this much input, no partition can be too large for one task and one file.
 _SMALL_WRITE_BYTES = 2 * 2**20
@@ -196,7 +199,9 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it and its namespace when absent."""
-        self._insert(table, rows, overwrite=False)
+        # A write also commits the finished tasks of any killed write with its attempt number.
+        with default_settings(self.spark, {_ATTEMPT: str(secrets.randbits(31))}):
+            self._insert(table, rows, overwrite=False)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
