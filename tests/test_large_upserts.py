@@ -180,3 +180,16 @@ def test_an_interrupted_append_neither_loses_nor_doubles_a_row(warehouse, monkey
         send(warehouse, *batch)
     upserts.complete_pending(warehouse, STOCK)
     assert rows_of(warehouse.read(STOCK)) == [(1, 1, "stays"), *batch]
+
+
+def test_an_interrupted_upsert_is_completed_without_a_shuffle(warehouse, in_place, monkeypatch):
+    def interrupted(table, rows):
+        raise InterruptedError
+
+    send(warehouse, (1, 1, "a"), (2, 1, "a"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "replace_partitions", interrupted)
+        send(warehouse, (1, 1, "b"))
+    upserts.complete_pending(warehouse, STOCK)
+    assert in_place[STOCK] == [True]
+    assert rows_of(warehouse.read(STOCK)) == [(1, 1, "b"), (2, 1, "a")]
